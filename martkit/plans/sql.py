@@ -22,7 +22,7 @@ def reference_sql(name: str) -> str:
     body = (_HERE / f"{name}.sql").read_text()
     ctes = []
     for view in _SHARED_VIEWS:
-        if view != name and f" {view} " in body.replace("\n", " "):
+        if view != name and f" {view} " in body.replace("\n", " ") + " ":
             ctes.append(f"{view} AS (\n{_strip(reference_sql(view))}\n)")
     text = _strip(body)
     if not ctes:
