@@ -8,7 +8,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from martkit.operators import quality as q
 from martkit.operators.transform import preview
@@ -32,9 +40,12 @@ from martkit.runtime import new_run_dir
 from martkit.sinks.files import date_stamp, overwrite_partitions, write_snapshot, write_table
 from martkit.sources.files import read_snapshot
 
-REPORT_SCHEMA = StructType.fromDDL(
-    "position int, table_name string, check_name string, column_name string, success boolean, "
-    "row_count bigint, unexpected_count bigint, sample array<string>")
+REPORT_SCHEMA = StructType([
+    StructField("position", IntegerType()), StructField("table_name", StringType()),
+    StructField("check_name", StringType()), StructField("column_name", StringType()),
+    StructField("success", BooleanType()), StructField("row_count", LongType()),
+    StructField("unexpected_count", LongType()), StructField("sample", ArrayType(StringType())),
+])
 
 
 def snapshot_read_back(spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None,

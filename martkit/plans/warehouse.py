@@ -104,12 +104,14 @@ def publish_fact(fact: DataFrame, layout: PublishLayout, run_date: dt.date | str
 def publish_dimension(airports: DataFrame, layout: PublishLayout, run_date: dt.date | str) -> None:
     """CSV snapshot with header, and Parquet partitioned by airport code."""
     write_snapshot(airports, layout.csv_root, DIMENSION_NAME, run_date, fmt="csv")
-    write_snapshot(airports, layout.parquet_root, DIMENSION_NAME, run_date, partition_by=["iata_code"])
+    write_snapshot(airports, layout.parquet_root, DIMENSION_NAME, run_date, partition_by=["iata_code"],
+                   cluster="hash")
 
 
 def publish_mart(mart: DataFrame, layout: PublishLayout, name: str, run_date: dt.date | str) -> None:
     """Parquet partitioned by carrier name, then airport name."""
-    write_snapshot(mart, layout.parquet_root, name, run_date, partition_by=["airline", "airport"])
+    write_snapshot(mart, layout.parquet_root, name, run_date, partition_by=["airline", "airport"],
+                   cluster="hash")
 
 
 def read_published(spark: SparkSession, layout: PublishLayout, name: str, run_date: dt.date | str,
@@ -144,20 +146,22 @@ def _mart_job(spark: SparkSession, source_dir: str, role: str, name: str,
     layout = PublishLayout.under(output_root or new_run_dir(spark, "delay-mart"))
     mart = delay_mart(build_fact(src.flights(), src.airlines()), src.airports(), role)
     publish_mart(mart, layout, name, run_date)
-    return read_published(spark, layout, name, run_date, MART_SCHEMA)
+    # The published layout holds one small file per (carrier, airport); the
+    # mart itself is cheaper to recompute than to list back from it.
+    return mart
 
 
 def origin_delay_mart(spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None,
                       output_root: str | None = None) -> DataFrame:
     """Delay totals per carrier name and origin airport name, published as
-    Parquet partitioned by both names and returned as read back."""
+    Parquet partitioned by both names."""
     return _mart_job(spark, source_dir, "origin_airport", ORIGIN_MART_NAME, run_date, output_root)
 
 
 def destination_delay_mart(spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None,
                            output_root: str | None = None) -> DataFrame:
     """Delay totals per carrier name and destination airport name, published as
-    Parquet partitioned by both names and returned as read back."""
+    Parquet partitioned by both names."""
     return _mart_job(spark, source_dir, "destination_airport", DESTINATION_MART_NAME, run_date, output_root)
 
 

@@ -10,6 +10,7 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FAST_COMMIT = "mapreduce.fileoutputcommitter.algorithm.version"
 
@@ -30,18 +31,31 @@ def snapshot_path(root: str, name: str, run_date: dt.date | str) -> str:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
-                mode: str = "overwrite", **options) -> str:
+                mode: str = "overwrite", cluster: str = "rebalance", **options) -> str:
     """Write ``df`` to ``path``; CSV is written with a header.
 
     Partitioned output gets one directory level per partition column, in the
-    given order. A ``rebalance`` hint clusters rows by the partition columns so
-    each task writes few directories; adaptive execution splits a hot partition
-    value over several tasks instead of sending it to one.
+    given order. ``cluster`` decides how rows meet their directories:
+
+    * ``"rebalance"`` (for large tables): a rebalance hint clusters rows by the
+      partition columns so each task writes few directories, while adaptive
+      execution splits a hot value over several tasks and merges small ones.
+    * ``"hash"`` (for bounded outputs such as marts and dimensions with many
+      partition values): a hash repartition by the partition columns keeps
+      every value in one file and writes the directories in parallel.
+    * ``"none"``: write in the existing partitioning.
     """
     if fmt == "csv":
         options = {"header": True, **options}
     if partition_by:
-        df = df.hint("rebalance", *partition_by)
+        if cluster == "rebalance":
+            df = df.hint("rebalance", *partition_by)
+        elif cluster == "hash":
+            # An explicit count on a hash expression is neither merged into one
+            # writing task by adaptive execution nor folded into an upstream
+            # aggregation's partitioning (which adaptive execution may merge).
+            parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartition(parts, F.xxhash64(*partition_by))
         # Partitioned layouts can hold thousands of small files; committing each
         # task's files straight into place halves the commit work.
         options = {FAST_COMMIT: "2", **options}
@@ -53,9 +67,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
 
 
 def write_snapshot(df: DataFrame, root: str, name: str, run_date: dt.date | str,
-                   fmt: str = "parquet", partition_by: Sequence[str] = (), **options) -> str:
+                   fmt: str = "parquet", partition_by: Sequence[str] = (), cluster: str = "rebalance",
+                   **options) -> str:
     """Write a full dated copy of ``df``; a rerun for the same date replaces it."""
-    return write_table(df, snapshot_path(root, name, run_date), fmt, partition_by, "overwrite", **options)
+    return write_table(df, snapshot_path(root, name, run_date), fmt, partition_by, "overwrite", cluster,
+                       **options)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
