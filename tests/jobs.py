@@ -2,14 +2,15 @@
 
 import importlib
 
-PLAN_MODULES = ["warehouse", "analytics", "checks", "quality_jobs", "rotations", "distributions",
-                "network", "loads", "storage", "models"]
+PLAN_MODULES = ["martkit.plans." + m for m in (
+    "warehouse", "analytics", "checks", "quality_jobs", "rotations", "distributions", "network", "loads",
+    "storage", "models", "incremental_jobs")] + ["martkit.streaming.jobs"]
 
 
 def job(name: str):
     for module in PLAN_MODULES:
         try:
-            mod = importlib.import_module(f"martkit.plans.{module}")
+            mod = importlib.import_module(module)
         except ModuleNotFoundError:
             continue
         if hasattr(mod, name):
