@@ -6,7 +6,9 @@ from martkit.plans.sql import available, reference_sql
 from tests import oracle
 from tests.jobs import job
 
-NAMES = [n for n in available() if n != "fact"]
+# The daily merge replays every day of the year one merge at a time; it is
+# compared with its SQL in test_incremental_streaming on a shorter history.
+NAMES = [n for n in available() if n not in ("fact", "incremental_mart_merge")]
 
 
 @pytest.mark.parametrize("data_set", ["sf0.001", "odd"])
