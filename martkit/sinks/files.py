@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 
 FAST_COMMIT = "mapreduce.fileoutputcommitter.algorithm.version"
 
+# CSV options under which text survives a write and read unchanged: blanks are
+# not trimmed, empty text stays empty (NULL is written as \N), quotes are
+# escaped by doubling, and quoted line breaks are read back. Pass them to both
+# the writer and the reader; Spark's defaults trim text and read '' as NULL.
+LOSSLESS_CSV = {
+    "nullValue": "\\N",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
+}
+
 
 def date_stamp(run_date: dt.date | str) -> str:
     """YYYYMMDD for a date, or for text in YYYY-MM-DD or YYYYMMDD form."""

@@ -51,3 +51,26 @@ def test_overwrite_partitions_keeps_other_partitions(spark, out_dir):
     counts = {r[0]: r[1] for r in spark.read.schema(SCHEMA).parquet(out_dir).groupBy("name").count().collect()}
     assert counts == {"a": 1, "b": 2}
     assert snapshot_path("/w", "T", "2024-01-05") == "/w/T_20240105"
+
+
+def test_lossless_csv_options_keep_text_exact(spark, out_dir):
+    from martkit.sinks import LOSSLESS_CSV
+
+    # Made-up text with blanks, empty text, quotes, a line break and a NULL.
+    rows = [("  padded  ", "", 1), ('say "hi"', "two\nlines", 2), (None, "NA", 3)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    write_snapshot(df, out_dir, "L", "2024-01-01", fmt="csv", **LOSSLESS_CSV)
+    back = read_snapshot(spark, out_dir, "L", "2024-01-01", SCHEMA, fmt="csv", **LOSSLESS_CSV)
+    assert sorted(back.collect(), key=lambda r: r["n"]) == sorted(df.collect(), key=lambda r: r["n"])
+
+
+def test_sliced_jdbc_options():
+    from martkit.sources import jdbc_options
+
+    opts = jdbc_options("jdbc:postgresql://db/warehouse", "flights", {"user": "etl"}, column="flight_number",
+                        lower_bound=1, upper_bound=7000, num_partitions=16, fetch_size=10000)
+    assert opts == {"url": "jdbc:postgresql://db/warehouse", "dbtable": "flights", "user": "etl",
+                    "partitionColumn": "flight_number", "lowerBound": "1", "upperBound": "7000",
+                    "numPartitions": "16", "fetchsize": "10000"}
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:x", "t", column="c")
