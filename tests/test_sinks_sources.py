@@ -67,6 +67,7 @@ def test_lossless_csv_options_keep_text_exact(spark, out_dir):
 def test_sliced_jdbc_options():
     from martkit.sources import jdbc_options
 
+    # Made-up database address and user name.
     opts = jdbc_options("jdbc:postgresql://db/warehouse", "flights", {"user": "etl"}, column="flight_number",
                         lower_bound=1, upper_bound=7000, num_partitions=16, fetch_size=10000)
     assert opts == {"url": "jdbc:postgresql://db/warehouse", "dbtable": "flights", "user": "etl",
