@@ -95,7 +95,7 @@ def _classifier(label: str, extra: tuple[str, ...] = ()) -> Pipeline:
     ])
 
 
-def late_arrival_split(spark: SparkSession, source_dir: str, first_held_out_month: int = 10
+def _late_arrival_split(spark: SparkSession, source_dir: str, first_held_out_month: int = 10
                        ) -> tuple[DataFrame, DataFrame]:
     """Completed flights labelled late (arrival 15+ minutes late), split into
     training months and held-out months."""
@@ -114,7 +114,7 @@ def arrival_delay_classifier(spark: SparkSession, source_dir: str, first_held_ou
     scheduled (carrier, route, weekday, hour, distance); ``"departure"`` also
     uses the departure delay, known once the flight has left.
     """
-    train, held_out = late_arrival_split(spark, source_dir, first_held_out_month)
+    train, held_out = _late_arrival_split(spark, source_dir, first_held_out_month)
     extra = ("f_departure_delay",) if known_at == "departure" else ()
     model = _classifier("late", extra).fit(train)
     scored = model.transform(held_out)
