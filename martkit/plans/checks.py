@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.clock import clock_minutes
@@ -115,11 +115,14 @@ def result_check_suite(spark: SparkSession, source_dir: str, run_date: dt.date |
     src = sources(spark, source_dir)
     run_date = run_date or dt.date.today()
     layout = PublishLayout.under(output_root or new_run_dir(spark, "result-checks"))
-    fact = build_fact(src.flights(), src.airlines())
+    # The rows handed to the writer are counted while they are written, so the
+    # default expectation costs no second build of the fact.
+    written = Observation("written")
+    fact = build_fact(src.flights(), src.airlines()).observe(written, F.count(F.lit(1)).alias("rows"))
     write_snapshot(fact, layout.csv_root, FACT_NAME, run_date, fmt="csv")
     write_snapshot(src.airports(), layout.csv_root, DIMENSION_NAME, run_date, fmt="csv")
     if expected_fact_rows is None:
-        expected_fact_rows = fact.count()
+        expected_fact_rows = written.get["rows"]
     if expected_dimension_rows is None:
         expected_dimension_rows = src.airports().count()
     return run_result_suite(spark, layout.csv_root, run_date, expected_fact_rows, expected_dimension_rows)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -127,13 +127,15 @@ def validated_publish(spark: SparkSession, flights: DataFrame, airlines: DataFra
     report = list(source_rows)
     if all(r["success"] for r in source_rows):
         staging = f"{output_root.rstrip('/')}/_staging/{date_stamp(run_date)}-{uuid.uuid4().hex[:8]}"
-        staged_path = write_table(build_fact(flights, airlines), f"{staging}/fact", "parquet")
+        written = Observation("staged")
+        staged_path = write_table(build_fact(flights, airlines).observe(written, F.count(F.lit(1)).alias("rows")),
+                                  f"{staging}/fact", "parquet")
         staged_fact = spark.read.schema(FACT_SCHEMA).parquet(staged_path)
         stage = PublishLayout.under(staging)
         write_snapshot(staged_fact, stage.csv_root, FACT_NAME, run_date, fmt="csv")
         write_snapshot(airports, stage.csv_root, DIMENSION_NAME, run_date, fmt="csv")
         if expected_fact_rows is None:
-            expected_fact_rows = staged_fact.count()
+            expected_fact_rows = written.get["rows"]
         if expected_dimension_rows is None:
             expected_dimension_rows = airports.count()
         result_rows = run_result_suite(spark, stage.csv_root, run_date, expected_fact_rows,
