@@ -17,6 +17,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.functions.dates import date_from_parts
 from martkit.operators.star import denormalize, lookup, totals
@@ -174,3 +175,20 @@ def airport_dimension(spark: SparkSession, source_dir: str, run_date: dt.date |
     layout = PublishLayout.under(output_root or new_run_dir(spark, "airport-dimension"))
     publish_dimension(src.airports(), layout, run_date)
     return read_published(spark, layout, DIMENSION_NAME, run_date, AIRPORT_SCHEMA)
+
+
+def origin_delay_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay totals per carrier code and origin airport code, with their names.
+
+    The published marts group by name, so codes sharing a name (a merger, a
+    renamed airport) merge into one row there. Keyed by code, this mart keeps
+    them apart; it is aggregated per code pair before the name lookups, so the
+    lookups touch one row per pair instead of one per flight.
+    """
+    src = sources(spark, source_dir)
+    per_codes = clean(src.flights()).groupBy("id_airline", "origin_airport").agg(
+        F.count(F.lit(1)).alias("flights"), *[F.sum(c).cast("bigint").alias("total_" + c) for c in DELAY_CAUSES])
+    named = lookup(per_codes, src.airlines(), "id_airline", "iata_code", columns=["airline"])
+    named = lookup(named, src.airports(), "origin_airport", "iata_code", columns=["airport"])
+    return named.select(F.col("id_airline").alias("airline_code"), "airline", "origin_airport", "airport",
+                        "flights", *["total_" + c for c in DELAY_CAUSES])
