@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from martkit.functions.clock import clock_minutes
 from martkit.operators import quality as q
 from martkit.operators.star import maybe_broadcast
+from martkit.plans.measures import is_completed
 from martkit.plans.tables import (
     AIRLINE_SPEC,
     AIRPORT_SCHEMA,
@@ -29,16 +30,8 @@ from martkit.plans.tables import (
 from martkit.plans.warehouse import DIMENSION_NAME, FACT_NAME, PublishLayout, build_fact
 from martkit.runtime import new_run_dir
 from martkit.schema import check_constraints, upper_case_names
-from martkit.sinks.files import write_snapshot
+from martkit.sinks.files import snapshot_path, write_snapshot
 from martkit.sources.files import read_snapshot, read_table
-from martkit.sinks.files import snapshot_path
-
-
-def completed():
-    """A flight is completed when neither cancelled nor diverted and its
-    arrival delay is known."""
-    return F.coalesce((F.col("cancelled") == 0) & (F.col("diverted") == 0) & F.col("arrival_delay").isNotNull(),
-                      F.lit(False))
 
 
 # ------------------------------------------------------------ suites
@@ -199,7 +192,7 @@ def delay_cause_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows whose five cause delays disagree with their arrival delay."""
     f = sources(spark, source_dir).flights()
     causes = [F.col(c) for c in DELAY_CAUSES]
-    done, late = completed(), F.col("arrival_delay") >= 15
+    done, late = is_completed(), F.col("arrival_delay") >= 15
     any_null = F.greatest(*[c.isNull() for c in causes])
     any_set = F.greatest(*[c.isNotNull() for c in causes])
     total = causes[0] + causes[1] + causes[2] + causes[3] + causes[4]

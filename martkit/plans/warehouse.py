@@ -27,7 +27,6 @@ from martkit.plans.tables import (
     DELAY_CAUSES,
     FACT_COLUMNS,
     FACT_SCHEMA,
-    MART_SCHEMA,
     sources,
 )
 from martkit.runtime import new_run_dir

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from martkit.operators import quality as q
 from martkit.schema import ColumnSpec, TableSpec, check_constraints
