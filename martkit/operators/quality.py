@@ -8,7 +8,8 @@ A check produces one report row::
 Only report rows ever reach the driver. Counting checks on one table share a
 single aggregation pass; uniqueness is a grouped count (partially aggregated
 before the shuffle); membership in a parent table is an anti join against the
-parent's distinct keys, never a list collected to the driver. The sample holds
+parent's distinct keys, never a list collected to the driver; all membership
+checks on one table share a single scan of it. The sample holds
 the smallest distinct offending values, so it does not depend on partitioning;
 each task keeps at most ``sample_size`` candidates before the final merge.
 
@@ -121,6 +122,15 @@ def _sample_of(values: DataFrame, size: int) -> DataFrame:
     return smallest.agg(F.sort_array(F.collect_list("v")).alias("sample"))
 
 
+def _offending_fragments(fragments: list[DataFrame], offending: DataFrame, pos: int, check: Check,
+                         sample_size: int) -> None:
+    """Report fragments of a check from its offending (value ``v``, rows ``n``) pairs."""
+    total = offending.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("u"))
+    fragments.append(total.select(*_fragment(pos, check, None, F.col("u"), None, None)))
+    fragments.append(_sample_of(offending.select("v"), sample_size)
+                     .select(*_fragment(pos, check, None, None, F.col("sample"), None)))
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], first_position: int = 1,
                sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Evaluate every check and return the report, one row per check, in order.
@@ -129,6 +139,7 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], first_p
     """
     fragments: list[DataFrame] = []
     counting: dict[str, list[tuple[int, Check, Column]]] = {}
+    membership: dict[str, list[tuple[int, Check]]] = {}
 
     for offset, check in enumerate(checks):
         pos = first_position + offset
@@ -157,21 +168,36 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], first_p
             sample = _sample_of(df.where(bad).select(c), sample_size)
             fragments.append(sample.select(*_fragment(pos, check, None, None, F.col("sample"), None)))
             continue
-        if check.kind == "unique":
-            repeated = (df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-                        .where(F.col("n") > 1))
-        elif check.kind == "found_in":
-            ptable, pcol = check.parent
-            keys = tables[ptable].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct()
-            per_value = df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-            repeated = per_value.join(maybe_broadcast(keys), F.col("v") == F.col("k"), "left_anti")
-        else:
-            raise ValueError(f"unknown check kind {check.kind!r}")
         counting.setdefault(check.table, []).append((pos, check, F.lit(0)))
-        total = repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("u"))
-        fragments.append(total.select(*_fragment(pos, check, None, F.col("u"), None, None)))
-        fragments.append(_sample_of(repeated.select("v"), sample_size)
-                         .select(*_fragment(pos, check, None, None, F.col("sample"), None)))
+        if check.kind == "found_in":
+            membership.setdefault(check.table, []).append((pos, check))
+            continue
+        if check.kind != "unique":
+            raise ValueError(f"unknown check kind {check.kind!r}")
+        repeated = (df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+                    .where(F.col("n") > 1))
+        _offending_fragments(fragments, repeated, pos, check, sample_size)
+
+    # Membership checks on one child table share one scan: the checked columns
+    # are unpivoted into (position, value), counted per distinct pair and
+    # anti-joined once with the parents' distinct keys tagged by position.
+    for table, items in membership.items():
+        child = tables[table]
+        pairs = child.select(F.explode(F.array(*[
+            F.struct(F.lit(pos).alias("p"), F.col(chk.column).cast("string").alias("v")) for pos, chk in items
+        ])).alias("e")).select("e.*").where(F.col("v").isNotNull())
+        per_value = pairs.groupBy("p", "v").agg(F.count(F.lit(1)).alias("n"))
+        keys = None
+        for pos, chk in items:
+            ptable, pcol = chk.parent
+            part = tables[ptable].select(F.lit(pos).alias("kp"), F.col(pcol).cast("string").alias("k"))
+            keys = part if keys is None else keys.unionByName(part)
+        keys = keys.where(F.col("k").isNotNull()).distinct()
+        unknown = per_value.join(maybe_broadcast(keys), (F.col("p") == F.col("kp")) & (F.col("v") == F.col("k")),
+                                 "left_anti")
+        for pos, chk in items:
+            _offending_fragments(fragments, unknown.where(F.col("p") == pos).select("v", "n"), pos, chk,
+                                 sample_size)
 
     # One aggregation pass per table for row counts and row-level counts.
     for table, items in counting.items():
