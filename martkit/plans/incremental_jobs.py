@@ -10,7 +10,8 @@ from martkit.operators.star import lookup
 from martkit.plans.measures import flight_date
 from martkit.plans.tables import DELAY_CAUSES, MART_SCHEMA, sources
 from martkit.plans.warehouse import clean
-from martkit.runtime import ensure_checkpoint_dir, new_run_dir
+from martkit.runtime import new_run_dir
+from martkit.sinks.files import write_table
 
 # Batch id of the rows without a real flight date, applied after every dated batch.
 UNDATED_BATCH = "undated"
@@ -40,12 +41,15 @@ def merge_daily_batches(spark: SparkSession, per_batch: DataFrame, store: Merged
 def incremental_mart_merge(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Replay the flights as daily batches merged into a stored origin mart.
 
-    The per-day totals are computed in one pass and checkpointed; each day then
-    costs one small merge of at most one row per (carrier, airport).
+    The per-day totals are computed in one pass and written once, one small
+    file per day, so each day's merge reads only that day's totals and the
+    stored mart: at most one row per (carrier, airport) each.
     """
     src = sources(spark, source_dir)
-    ensure_checkpoint_dir(spark)
-    per_batch = daily_origin_totals(src.flights(), src.airlines(), src.airports()).checkpoint()
-    store = MergedTotals(spark, output_root or new_run_dir(spark, "incremental-mart"),
-                         ["airline", "airport"], ["total_" + c for c in DELAY_CAUSES], MART_SCHEMA)
-    return merge_daily_batches(spark, per_batch, store)
+    root = output_root or new_run_dir(spark, "incremental-mart")
+    per_batch = daily_origin_totals(src.flights(), src.airlines(), src.airports())
+    write_table(per_batch, f"{root}/daily_totals", partition_by=["batch_id"], cluster="hash")
+    stored_batches = spark.read.schema(per_batch.schema).parquet(f"{root}/daily_totals")
+    store = MergedTotals(spark, f"{root}/mart", ["airline", "airport"], ["total_" + c for c in DELAY_CAUSES],
+                         MART_SCHEMA)
+    return merge_daily_batches(spark, stored_batches, store)
