@@ -19,26 +19,32 @@ BROADCAST_ROWS_SETTING = "spark.martkit.broadcastMaxRows"
 DEFAULT_BROADCAST_MAX_ROWS = 200_000
 
 
+# Local fallback folders, one per application, for sessions without the setting.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
     """Return the shared folder for persisted intermediate data.
 
     Reads ``spark.checkpoint.dir``. When it is unset and the master is local (as
-    in tests), a fresh folder is created and registered as the checkpoint
-    folder. On a cluster an unset setting is an error, because a machine-local
-    folder would not be visible to other executors.
+    in tests), a fresh folder is created once per application and registered as
+    the checkpoint folder. On a cluster an unset setting is an error, because a
+    machine-local folder would not be visible to other executors.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
+    sc = spark.sparkContext
+    if not (sc.master or "").startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="martkit-work-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    app = sc.applicationId
+    if app not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[app] = tempfile.mkdtemp(prefix="martkit-work-")
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(_LOCAL_ROOTS[app])
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
