@@ -29,34 +29,63 @@ def _prepare_edges(edges: DataFrame) -> DataFrame:
     return edges.repartition("src").checkpoint()
 
 
+def _apply(matrix: DataFrame, y: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, y) of matrix times vector, every node present (0 where no edge arrives)."""
+    spread = (y.join(matrix, y["node"] == matrix["src"])
+              .select(F.col("dst").alias("node"), (F.col("y") * F.col("m")).alias("y")))
+    return nodes.select("node", F.lit(0.0).alias("y")).union(spread).groupBy("node").agg(F.sum("y").alias("y"))
+
+
+def _compose(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The operator that applies ``first`` and then ``second`` (paths via a middle node)."""
+    a, b = first.alias("a"), second.alias("b")
+    return (a.join(b, F.col("a.dst") == F.col("b.src"))
+            .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
+            .agg(F.sum(F.col("a.m") * F.col("b.m")).alias("m")))
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             max_iterations: int = 500) -> DataFrame:
+             max_iterations: int = 500, steps: int = 1) -> DataFrame:
     """PageRank with teleport (1 - damping) / N and the mass of nodes without
     out-edges spread evenly over all N nodes; scores sum to 1.
 
-    Solves y = damping * P y + 1 / N (P: weight-normalised transitions), whose
-    normalised solution y / sum(y) is exactly that PageRank vector. Unlike the
-    textbook iteration it needs no global dangling-mass sum per step, so no
-    per-iteration round trip to the driver. Iterates until the largest change
-    of a normalised score, checked every few iterations, is below
-    ``tolerance`` times the smallest possible score.
+    Solves y = M y + b with M = damping * P (P: weight-normalised transitions)
+    and b = 1 / N; the normalised solution y / sum(y) is exactly that PageRank
+    vector. Unlike the textbook iteration it needs no global dangling-mass sum
+    per step, so no per-iteration round trip to the driver.
+
+    ``steps`` (a power of two) makes each iteration apply M^steps and add
+    (I + M + ... + M^(steps-1)) b, so the same fixed point is reached in
+    1/steps of the iterations. M^steps is denser than M, so use it for graphs
+    whose node count is bounded (such as airports), not for huge sparse ones.
+
+    Iterates until the largest change of a normalised score, checked every few
+    iterations, bounds the remaining error below ``tolerance`` times the
+    smallest possible score.
     """
     spark = edges.sparkSession
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
-    transitions = _prepare_edges(
-        edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("__out")).alias("p")))
+    matrix = _prepare_edges(edges.join(out_weight, "src").select(
+        "src", "dst", (F.col("weight") / F.col("__out") * damping).alias("m")))
     nodes = nodes_of(edges).checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
     base = nodes.select("node", F.lit(1.0 / n).alias("y"))
+    constant, power = base, 1
+    while power < steps:
+        # c_2k = c_k + M^k c_k and M^2k = M^k M^k.
+        shifted = _apply(matrix, constant, nodes)
+        constant = constant.union(shifted).groupBy("node").agg(F.sum("y").alias("y")).checkpoint()
+        matrix = _prepare_edges(_compose(matrix, matrix))
+        power *= 2
     y = base
-    q = damping ** CHECKPOINT_EVERY
+    q = (damping ** power) ** CHECKPOINT_EVERY
     previous = None
     for i in range(1, max_iterations + 1):
-        spread = (y.join(transitions, y["node"] == transitions["src"])
-                  .select(F.col("dst").alias("node"), (F.col("y") * F.col("p") * damping).alias("y")))
-        y = base.union(spread).groupBy("node").agg(F.sum("y").alias("y"))
+        spread = (y.join(matrix, y["node"] == matrix["src"])
+                  .select(F.col("dst").alias("node"), (F.col("y") * F.col("m")).alias("y")))
+        y = constant.union(spread).groupBy("node").agg(F.sum("y").alias("y"))
         if i % CHECKPOINT_EVERY == 0:
             y = y.checkpoint()
             if previous is not None:
@@ -64,8 +93,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
                 totals = paired.agg(F.sum("y").alias("t"), F.sum("prev").alias("pt")).first()
                 delta = paired.agg(F.max(F.abs(F.col("y") / F.lit(totals["t"])
                                                - F.col("prev") / F.lit(totals["pt"])))).first()[0]
-                # A contraction by d per step leaves at most delta * q / (1 - q) of
-                # error after a change of delta over q = d ** CHECKPOINT_EVERY steps.
+                # A contraction by q over CHECKPOINT_EVERY iterations leaves at
+                # most delta * q / (1 - q) of error after a change of delta.
                 if delta * q / (1 - q) <= tolerance * (1 - damping) / n:
                     break
             previous = y.select("node", F.col("y").alias("prev"))

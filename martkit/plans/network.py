@@ -18,8 +18,12 @@ def route_edges(flights: DataFrame) -> DataFrame:
 
 
 def airport_network_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """PageRank of airports in the route network weighted by flight counts."""
-    ranks = pagerank(route_edges(sources(spark, source_dir).flights()))
+    """PageRank of airports in the route network weighted by flight counts.
+
+    The airport count is bounded, so each iteration applies two transition
+    steps at once, halving the number of iterations.
+    """
+    ranks = pagerank(route_edges(sources(spark, source_dir).flights()), steps=2)
     return ranks.select(F.col("node").alias("airport_code"), "score")
 
 

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from martkit.operators.graph import connected_components, hop_distances, pagerank
 
@@ -6,9 +7,10 @@ EDGES = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("c
          ("e", "f", 1.0)]
 
 
-def test_pagerank_matches_dense_solution(spark):
+@pytest.mark.parametrize("steps", [1, 2, 4])
+def test_pagerank_matches_dense_solution(spark, steps):
     edges = spark.createDataFrame(EDGES, "src string, dst string, weight double")
-    got = {r["node"]: r["score"] for r in pagerank(edges).collect()}
+    got = {r["node"]: r["score"] for r in pagerank(edges, steps=steps).collect()}
     nodes = sorted(got)
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
