@@ -71,3 +71,17 @@ def test_carrier_without_flights_passes_sources_but_fails_results(spark, tables,
     assert all(r["success"] for r in rows[:7])
     assert (rows[8]["check_name"], rows[8]["success"], rows[8]["unexpected_count"]) == ("not_null", False, 1)
     assert not os.path.exists(f"{out_dir}/parquet/FlightsAirlinesFact_20240108")
+
+
+def test_same_date_rerun_replaces_only_that_date(spark, tables, out_dir):
+    from martkit.plans.tables import FACT_SCHEMA
+    from martkit.sources import read_snapshot
+
+    flights, airlines, airports = tables
+    validated_publish(spark, flights, airlines, airports, out_dir, "2024-02-01", 3, 2)
+    validated_publish(spark, flights, airlines, airports, out_dir, "2024-02-02", 3, 2)
+    fewer = flights.where("airline = 'AA'")
+    validated_publish(spark, fewer, airlines.where("iata_code = 'AA'"), airports, out_dir, "2024-02-01", 2, 2)
+    day1 = read_snapshot(spark, f"{out_dir}/parquet", "FlightsAirlinesFact", "2024-02-01", FACT_SCHEMA, fmt="parquet")
+    day2 = read_snapshot(spark, f"{out_dir}/csv", "FlightsAirlinesFact", "2024-02-02", FACT_SCHEMA)
+    assert day1.count() == 2 and day2.count() == 3
