@@ -73,7 +73,7 @@ def _schedule_features(flights: DataFrame) -> DataFrame:
         F.coalesce(F.col("airline"), F.lit("?")).alias("f_airline"),
         F.coalesce(F.col("origin_airport"), F.lit("?")).alias("f_origin"),
         F.coalesce(F.col("destination_airport"), F.lit("?")).alias("f_destination"),
-        F.coalesce(clock_hour("scheduled_departure"), F.lit(-1)).cast("double").alias("f_hour"),
+        F.coalesce(clock_hour("scheduled_departure"), F.lit(24)).cast("double").alias("f_hour"),
         F.dayofweek("flight_date").cast("double").alias("f_weekday"),
         F.month("flight_date").cast("double").alias("f_month"),
         F.coalesce(F.col("distance"), F.lit(0)).cast("double").alias("f_distance"),
