@@ -32,8 +32,9 @@ def repeated_keys(df: DataFrame, key: Sequence[str], rows_name: str = "rows",
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per key value: the row that is greatest under ``order``.
 
-    Computed with ``max_by`` over a struct of the row, a plain aggregation with
-    map-side partial results (no sort of each key's rows).
+    Computed with ``max_by`` over a struct of the row. Each task first reduces its
+    own rows to one per key, so a hot key costs one row per task in the shuffle.
+    Spark sorts the rows by key for this, as it does for any aggregate of text.
     """
     ordering = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(order)])
     row = F.struct(*[F.col(c) for c in df.columns])

@@ -10,6 +10,8 @@ executor recomputes at most a few iterations.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,23 +31,8 @@ def _prepare_edges(edges: DataFrame) -> DataFrame:
     return edges.repartition("src").checkpoint()
 
 
-def _apply(matrix: DataFrame, y: DataFrame, nodes: DataFrame) -> DataFrame:
-    """(node, y) of matrix times vector, every node present (0 where no edge arrives)."""
-    spread = (y.join(matrix, y["node"] == matrix["src"])
-              .select(F.col("dst").alias("node"), (F.col("y") * F.col("m")).alias("y")))
-    return nodes.select("node", F.lit(0.0).alias("y")).union(spread).groupBy("node").agg(F.sum("y").alias("y"))
-
-
-def _compose(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The operator that applies ``first`` and then ``second`` (paths via a middle node)."""
-    a, b = first.alias("a"), second.alias("b")
-    return (a.join(b, F.col("a.dst") == F.col("b.src"))
-            .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-            .agg(F.sum(F.col("a.m") * F.col("b.m")).alias("m")))
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             max_iterations: int = 500, steps: int = 1) -> DataFrame:
+             max_iterations: int = 500) -> DataFrame:
     """PageRank with teleport (1 - damping) / N and the mass of nodes without
     out-edges spread evenly over all N nodes; scores sum to 1.
 
@@ -54,14 +41,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     vector. Unlike the textbook iteration it needs no global dangling-mass sum
     per step, so no per-iteration round trip to the driver.
 
-    ``steps`` (a power of two) makes each iteration apply M^steps and add
-    (I + M + ... + M^(steps-1)) b, so the same fixed point is reached in
-    1/steps of the iterations. M^steps is denser than M, so use it for graphs
-    whose node count is bounded (such as airports), not for huge sparse ones.
-
     Iterates until the largest change of a normalised score, checked every few
     iterations, bounds the remaining error below ``tolerance`` times the
-    smallest possible score.
+    smallest possible score; raises if ``max_iterations`` do not suffice.
     """
     spark = edges.sparkSession
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("__out"))
@@ -71,16 +53,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    base = nodes.select("node", F.lit(1.0 / n).alias("y"))
-    constant, power = base, 1
-    while power < steps:
-        # c_2k = c_k + M^k c_k and M^2k = M^k M^k.
-        shifted = _apply(matrix, constant, nodes)
-        constant = constant.union(shifted).groupBy("node").agg(F.sum("y").alias("y")).checkpoint()
-        matrix = _prepare_edges(_compose(matrix, matrix))
-        power *= 2
-    y = base
-    q = (damping ** power) ** CHECKPOINT_EVERY
+    constant = y = nodes.select("node", F.lit(1.0 / n).alias("y"))
+    q = damping ** CHECKPOINT_EVERY
     previous = None
     for i in range(1, max_iterations + 1):
         spread = (y.join(matrix, y["node"] == matrix["src"])
@@ -98,11 +72,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
                 if delta * q / (1 - q) <= tolerance * (1 - damping) / n:
                     break
             previous = y.select("node", F.col("y").alias("prev"))
+    else:
+        raise RuntimeError(f"PageRank did not settle in {max_iterations} iterations")
     total = y.agg(F.sum("y")).first()[0]
     return y.select("node", (F.col("y") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node id of the node's
     connected component, direction ignored. Min-label propagation: each round
     every node takes the smallest label among itself and its neighbours; it
@@ -110,18 +86,17 @@ def connected_components(edges: DataFrame, max_iterations: int = 1000) -> DataFr
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = _prepare_edges(both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     labels = nodes_of(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for i in range(1, max_iterations + 1):
+    while True:
         offered = labels.join(both, labels["node"] == both["src"]).select(F.col("dst").alias("node"), "label")
         new = labels.union(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
-def hop_distances(edges: DataFrame, start: str, max_iterations: int = 10_000) -> DataFrame:
+def hop_distances(edges: DataFrame, start: str) -> DataFrame:
     """(node, hops): fewest directed edges from ``start``; NULL when unreachable.
     Breadth-first search, one frontier expansion per round."""
     directed = _prepare_edges(edges.select("src", "dst").where(
@@ -129,7 +104,7 @@ def hop_distances(edges: DataFrame, start: str, max_iterations: int = 10_000) ->
     spark = edges.sparkSession
     visited = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = visited
-    for hop in range(1, max_iterations + 1):
+    for hop in count(1):
         reached = (frontier.join(directed, frontier["node"] == directed["src"]).select(F.col("dst").alias("node"))
                    .distinct().join(visited, "node", "left_anti"))
         reached = reached.select("node", F.lit(hop).alias("hops")).checkpoint()

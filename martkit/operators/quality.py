@@ -5,13 +5,12 @@ A check produces one report row::
     position int, table_name string, check_name string, column_name string,
     success boolean, row_count bigint, unexpected_count bigint, sample array<string>
 
-Only report rows ever reach the driver. Counting checks on one table share a
-single aggregation pass; uniqueness is a grouped count (partially aggregated
-before the shuffle); membership in a parent table is an anti join against the
-parent's distinct keys, never a list collected to the driver; all membership
-checks on one table share a single scan of it. The sample holds
-the smallest distinct offending values, so it does not depend on partitioning;
-each task keeps at most ``sample_size`` candidates before the final merge.
+Only report rows and a few sample values reach the driver. The checks on one table
+share two scans of it: one counts rows and NULLs, the other counts the rows of each
+value in the checked columns, combined in each task before the shuffle. Membership
+in a parent table is a join of these counts with the parent's distinct keys. The
+sample holds the smallest distinct offending values, so it does not depend on
+partitioning.
 
 Semantics: unique, in-set and found-in ignore NULLs, as SQL constraints do;
 every row of a repeated value counts as unexpected; counting checks pass on an
@@ -22,11 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.operators.star import maybe_broadcast
+from martkit.runtime import ensure_checkpoint_dir
 
 SAMPLE_SIZE = 20
 
@@ -100,133 +101,79 @@ def row_count_equals(table: str, expected: int, name: str | None = None) -> Chec
     return Check("row_count", table, None, name, expected=expected)
 
 
-def _fragment(position: int, check: Check, row_count: Column | None, unexpected: Column | None,
-              sample: Column | None, success: Column | None) -> list[Column]:
-    return [
-        F.lit(position).cast("int").alias("position"),
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.check_name).alias("check_name"),
-        F.lit(check.column).cast("string").alias("column_name"),
-        (success if success is not None else F.lit(None)).cast("boolean").alias("success"),
-        (row_count if row_count is not None else F.lit(None)).cast("bigint").alias("row_count"),
-        (unexpected if unexpected is not None else F.lit(None)).cast("bigint").alias("unexpected_count"),
-        (sample if sample is not None else F.lit(None)).cast("array<string>").alias("sample"),
-    ]
+REPORT_SCHEMA = ("position int, table_name string, check_name string, column_name string, success boolean, "
+                 "row_count bigint, unexpected_count bigint, sample array<string>")
 
 
-def _sample_of(values: DataFrame, size: int) -> DataFrame:
-    """One row holding the ``size`` smallest distinct values of the single
-    column of ``values`` (code-point order for text)."""
-    v = values.columns[0]
-    smallest = values.select(F.col(v).cast("string").alias("v")).distinct().orderBy("v").limit(size)
-    return smallest.agg(F.sort_array(F.collect_list("v")).alias("sample"))
+def _values_found(df: DataFrame, items: Sequence[tuple[int, Check]], tables: Mapping[str, DataFrame],
+                  sample_size: int) -> dict[int, tuple[int, list[str]]]:
+    """By position: how many rows hold an offending value, and the smallest such values.
 
-
-def _offending_fragments(fragments: list[DataFrame], offending: DataFrame, pos: int, check: Check,
-                         sample_size: int) -> None:
-    """Report fragments of a check from its offending (value ``v``, rows ``n``) pairs."""
-    total = offending.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("u"))
-    fragments.append(total.select(*_fragment(pos, check, None, F.col("u"), None, None)))
-    fragments.append(_sample_of(offending.select("v"), sample_size)
-                     .select(*_fragment(pos, check, None, None, F.col("sample"), None)))
+    One scan counts the rows of each value in every checked column. All checks are
+    decided on these counts; membership by one join with the parents' tagged keys.
+    """
+    def entry(pos: int, check: Check) -> Column:
+        c = F.col(check.column)
+        bad = F.lit(False)
+        if check.kind == "in_set":
+            bad = ~c.isin(list(check.values))
+        elif check.kind == "violates":
+            bad = F.coalesce(check.offending(c), F.lit(False))
+        return F.struct(F.lit(pos).alias("p"), c.cast("string").alias("v"), bad.alias("bad"))
+
+    pairs = df.select(F.explode(F.array(*[entry(p, c) for p, c in items])).alias("e")).select("e.*").where("v is not null")
+    counted = pairs.groupBy("p", "v").agg(F.count(F.lit(1)).alias("n"), F.max("bad").alias("bad"))
+    repeated = [p for p, c in items if c.kind == "unique"]
+    offends = F.col("bad") | (F.col("p").isin(repeated) & (F.col("n") > 1))
+    members = [(p, c) for p, c in items if c.kind == "found_in"]
+    if members:
+        keys = reduce(DataFrame.unionByName, [
+            tables[c.parent[0]].select(F.lit(p).alias("kp"), F.col(c.parent[1]).cast("string").alias("k")) for p, c in members])
+        keys = keys.where(F.col("k").isNotNull()).distinct()
+        counted = counted.join(maybe_broadcast(keys), (F.col("p") == F.col("kp")) & (F.col("v") == F.col("k")), "left")
+        offends = offends | (F.col("p").isin([p for p, _ in members]) & F.col("k").isNull())
+    ensure_checkpoint_dir(df.sparkSession)
+    offending = counted.where(offends).select("p", "v", "n").checkpoint()
+    totals = {r["p"]: r["n"] for r in offending.groupBy("p").agg(F.sum("n").alias("n")).collect()}
+    place = F.row_number().over(Window.partitionBy("p").orderBy("v"))
+    samples: dict[int, list[str]] = {}
+    for r in offending.select("p", "v", place.alias("place")).where(F.col("place") <= sample_size).orderBy("p", "place").collect():
+        samples.setdefault(r["p"], []).append(r["v"])
+    return {p: (totals.get(p, 0), samples.get(p, [])) for p, _ in items}
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check], first_position: int = 1,
                sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Evaluate every check and return the report, one row per check, in order.
 
-    The report is a lazy DataFrame; nothing runs until it is collected.
+    The checks run at once. Each table is scanned at most twice, whatever the number
+    of checks on it: for row and NULL counts, and for the values of checked columns.
     """
-    fragments: list[DataFrame] = []
-    counting: dict[str, list[tuple[int, Check, Column]]] = {}
-    membership: dict[str, list[tuple[int, Check]]] = {}
-
-    for offset, check in enumerate(checks):
-        pos = first_position + offset
-        df = tables[check.table]
-        present = check.column is None or check.column in df.columns
-
-        if check.kind == "column_exists":
-            fragments.append(df.sparkSession.range(1).select(
-                *_fragment(pos, check, None, None, F.array(), F.lit(present))))
-            continue
-        if check.kind == "row_count":
-            counting.setdefault(check.table, []).append((pos, check, F.lit(0)))
-            continue
-        if not present:
-            fragments.append(df.sparkSession.range(1).select(
-                *_fragment(pos, check, None, None, F.array(), F.lit(False))))
-            continue
-
-        c = F.col(check.column)
-        if check.kind == "not_null":
-            counting.setdefault(check.table, []).append((pos, check, F.count_if(c.isNull())))
-            continue
-        if check.kind in ("in_set", "violates"):
-            bad = c.isNotNull() & (~c.isin(list(check.values)) if check.kind == "in_set" else check.offending(c))
-            counting.setdefault(check.table, []).append((pos, check, F.count_if(bad)))
-            sample = _sample_of(df.where(bad).select(c), sample_size)
-            fragments.append(sample.select(*_fragment(pos, check, None, None, F.col("sample"), None)))
-            continue
-        counting.setdefault(check.table, []).append((pos, check, F.lit(0)))
-        if check.kind == "found_in":
-            membership.setdefault(check.table, []).append((pos, check))
-            continue
-        if check.kind != "unique":
-            raise ValueError(f"unknown check kind {check.kind!r}")
-        repeated = (df.where(c.isNotNull()).groupBy(c.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") > 1))
-        _offending_fragments(fragments, repeated, pos, check, sample_size)
-
-    # Membership checks on one child table share one scan: the checked columns
-    # are unpivoted into (position, value), counted per distinct pair and
-    # anti-joined once with the parents' distinct keys tagged by position.
-    for table, items in membership.items():
-        child = tables[table]
-        pairs = child.select(F.explode(F.array(*[
-            F.struct(F.lit(pos).alias("p"), F.col(chk.column).cast("string").alias("v")) for pos, chk in items
-        ])).alias("e")).select("e.*").where(F.col("v").isNotNull())
-        per_value = pairs.groupBy("p", "v").agg(F.count(F.lit(1)).alias("n"))
-        keys = None
-        for pos, chk in items:
-            ptable, pcol = chk.parent
-            part = tables[ptable].select(F.lit(pos).alias("kp"), F.col(pcol).cast("string").alias("k"))
-            keys = part if keys is None else keys.unionByName(part)
-        keys = keys.where(F.col("k").isNotNull()).distinct()
-        unknown = per_value.join(maybe_broadcast(keys), (F.col("p") == F.col("kp")) & (F.col("v") == F.col("k")),
-                                 "left_anti")
-        for pos, chk in items:
-            _offending_fragments(fragments, unknown.where(F.col("p") == pos).select("v", "n"), pos, chk,
-                                 sample_size)
-
-    # One aggregation pass per table for row counts and row-level counts.
-    for table, items in counting.items():
-        stats = tables[table].agg(F.count(F.lit(1)).alias("__rows"),
-                                  *[expr.alias(f"__u{pos}") for pos, _, expr in items])
-        for pos, check, _ in items:
-            if check.kind == "row_count":
-                ok = F.col("__rows") == F.lit(check.expected)
-                fragments.append(stats.select(*_fragment(pos, check, F.col("__rows"), None, F.array(), ok)))
-            elif check.kind in ("unique", "found_in"):
-                fragments.append(stats.select(*_fragment(pos, check, F.col("__rows"), None, None, None)))
+    by_table: dict[str, list[tuple[int, Check]]] = {}
+    for position, check in enumerate(checks, start=first_position):
+        by_table.setdefault(check.table, []).append((position, check))
+    report = []
+    for name, items in by_table.items():
+        df = tables[name]
+        usable = [(p, c) for p, c in items if c.kind != "column_exists" and (c.column is None or c.column in df.columns)]
+        nulls = [F.count_if(F.col(c.column).isNull()).alias(f"nulls{p}") for p, c in usable if c.kind == "not_null"]
+        stats = df.agg(F.count(F.lit(1)).alias("rows"), *nulls).first() if usable else None
+        valued = [(p, c) for p, c in usable if c.kind in ("unique", "in_set", "found_in", "violates")]
+        found = _values_found(df, valued, tables, sample_size) if valued else {}
+        for position, check in items:
+            rows, unexpected, sample = None, None, []
+            if (position, check) not in usable:
+                success = check.kind == "column_exists" and check.column in df.columns
+            elif check.kind == "row_count":
+                rows = stats["rows"]
+                success = rows == check.expected
             else:
-                fragments.append(stats.select(*_fragment(pos, check, F.col("__rows"), F.col(f"__u{pos}"),
-                                                         None, None)))
-
-    merged = fragments[0]
-    for f in fragments[1:]:
-        merged = merged.unionByName(f)
-    report = merged.groupBy("position").agg(
-        F.max("table_name").alias("table_name"),
-        F.max("check_name").alias("check_name"),
-        F.max("column_name").alias("column_name"),
-        F.max("success").alias("success"),
-        F.max("row_count").alias("row_count"),
-        F.max("unexpected_count").alias("unexpected_count"),
-        F.coalesce(F.max("sample"), F.array().cast("array<string>")).alias("sample"),
-    )
-    success = F.coalesce(F.col("success"), F.col("unexpected_count") == 0)
-    return report.withColumn("success", success).select(*REPORT_COLUMNS).orderBy("position")
+                rows = stats["rows"]
+                unexpected, sample = found.get(position) or (stats[f"nulls{position}"], [])
+                success = unexpected == 0
+            report.append((position, check.table, check.check_name, check.column, success, rows, unexpected, sample))
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(sorted(report), REPORT_SCHEMA)
 
 
 def failures(report: DataFrame) -> list[dict]:

@@ -1,9 +1,9 @@
 """Reproducible row sampling.
 
 Each row gets a uniform number from a hash of the seed and the row's position
-in its source file (file path and row index), so the choice is independent of
+in its source file (file name and row index), so the choice is independent of
 the row's values, identical copies of a row are drawn independently, and the
-same input and seed select the same rows however the data is partitioned.
+same files and seed select the same rows wherever the files lie.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ _SCALE = float(1 << 53)
 
 def position_uniform(seed: int) -> Column:
     """Uniform [0, 1) number per row of a file-backed DataFrame, from the
-    hidden file metadata (``_metadata.file_path`` and ``row_index``)."""
-    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    hidden file metadata (``_metadata.file_name`` and ``row_index``)."""
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(_SCALE)
 
 

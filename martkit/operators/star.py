@@ -46,14 +46,12 @@ def denormalize(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     Returns every fact row with its matching dimension rows (or NULLs), plus
     every dimension row that matches no fact row, with NULL fact columns.
 
-    For a small dimension this is computed without shuffling the fact: a
-    broadcast left join, plus the dimension rows anti-joined against the fact's
-    distinct keys (a one-column, partially aggregated scan). Larger dimensions
-    use Spark's shuffled full outer join.
+    This is a left join plus the dimension rows anti-joined against the fact's
+    distinct keys (a one-column, partially aggregated scan). Spark can broadcast the
+    dimension of a left join, or split a popular key between tasks; a full outer
+    join allows neither.
     """
-    if not is_broadcastable(dim, max_rows):
-        return fact.join(dim, fact[fact_key] == dim[dim_key], "full")
-    matched = fact.join(F.broadcast(dim), fact[fact_key] == dim[dim_key], "left")
+    matched = fact.join(maybe_broadcast(dim, max_rows), fact[fact_key] == dim[dim_key], "left")
     used_keys = fact.select(F.col(fact_key).alias("__used_key")).where(F.col("__used_key").isNotNull()).distinct()
     idle = dim.join(used_keys, dim[dim_key] == used_keys["__used_key"], "left_anti")
     return matched.unionByName(idle, allowMissingColumns=True)

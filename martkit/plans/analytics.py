@@ -67,7 +67,7 @@ def delay_cause_share(spark: SparkSession, source_dir: str) -> DataFrame:
     src = sources(spark, source_dir)
     per_code = src.flights().where(F.col("airline").isNotNull()).groupBy("airline").agg(
         *[F.sum(c).alias(c) for c in DELAY_CAUSES])
-    joined = src.airlines().join(maybe_broadcast(per_code.withColumnRenamed("airline", "code")),
+    joined = src.airlines().join(per_code.withColumnRenamed("airline", "code"),
                                  F.col("iata_code") == F.col("code"), "left")
     sums = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in DELAY_CAUSES}
     total = sums[DELAY_CAUSES[0]]
@@ -278,7 +278,7 @@ def airline_league_table(spark: SparkSession, source_dir: str) -> DataFrame:
     done = src.flights().where(is_completed() & F.col("airline").isNotNull())
     per_code = done.groupBy(F.col("airline").alias("code")).agg(
         F.count(F.lit(1)).alias("completed"), F.count_if(F.col("arrival_delay") < 15).alias("on_time"))
-    joined = src.airlines().join(maybe_broadcast(per_code), F.col("iata_code") == F.col("code"), "inner")
+    joined = src.airlines().join(per_code, F.col("iata_code") == F.col("code"), "inner")
     rate = ratio(F.col("on_time"), F.col("completed"))
     ranked = joined.withColumn("on_time_rate", rate)
     return ranked.select("iata_code", "airline", "completed", "on_time_rate",

@@ -11,9 +11,11 @@ Each runs as a few aggregation passes; only report rows reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.functions.clock import clock_minutes
 from martkit.operators import quality as q
@@ -27,7 +29,15 @@ from martkit.plans.tables import (
     FACT_SCHEMA,
     sources,
 )
-from martkit.plans.warehouse import DIMENSION_NAME, FACT_NAME, PublishLayout, build_fact
+from martkit.plans.warehouse import (
+    DIMENSION_NAME,
+    FACT_NAME,
+    PublishLayout,
+    build_fact,
+    destination_mart,
+    fact_totals,
+    origin_mart,
+)
 from martkit.runtime import new_run_dir
 from martkit.schema import check_constraints, upper_case_names
 from martkit.sinks.files import snapshot_path, write_snapshot
@@ -68,11 +78,12 @@ def result_checks(expected_fact_rows: int, expected_dimension_rows: int) -> list
 
 
 def read_back_csv(spark: SparkSession, root: str, name: str, run_date, schema) -> DataFrame:
-    """Read a dated CSV snapshot with the writer's types, keeping only the
-    columns the files' own header declares (so a dropped column is noticed)."""
+    """Read a dated CSV snapshot with the writer's types, column by column as the
+    files' own header names them, so a dropped column is noticed and shifts no other."""
     header = read_table(spark, snapshot_path(root, name, run_date), "csv").columns
-    typed = read_snapshot(spark, root, name, run_date, schema=schema, fmt="csv")
-    return typed.select(*[c for c in schema.fieldNames() if c in header])
+    types = {f.name: f.dataType for f in schema.fields}
+    found = StructType([StructField(c, types.get(c, StringType())) for c in header])
+    return read_snapshot(spark, root, name, run_date, schema=found, fmt="csv")
 
 
 def run_result_suite(spark: SparkSession, csv_root: str, run_date, expected_fact_rows: int,
@@ -85,21 +96,21 @@ def run_result_suite(spark: SparkSession, csv_root: str, run_date, expected_fact
                         result_checks(expected_fact_rows, expected_dimension_rows), first_position)
 
 
-def source_check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report of the seven source checks; every check is reported.
-
-    Use :func:`martkit.operators.quality.require` on the report to stop a run
-    after reporting when any check failed.
-    """
+def source_check_suite(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Report of the seven source checks; every check is reported. With
+    ``raise_on_failure``, :class:`martkit.operators.quality.CheckFailed` is raised
+    once after all of them when any failed."""
     src = sources(spark, source_dir)
-    return run_source_suite(src.flights(), src.airlines(), src.airports())
+    report = run_source_suite(src.flights(), src.airlines(), src.airports())
+    return q.require(report) if raise_on_failure else report
 
 
 def result_check_suite(spark: SparkSession, source_dir: str, run_date: dt.date | str | None = None,
                        expected_fact_rows: int | None = None, expected_dimension_rows: int | None = None,
-                       output_root: str | None = None) -> DataFrame:
+                       output_root: str | None = None, raise_on_failure: bool = False) -> DataFrame:
     """Write the fact and dimension as dated CSV snapshots, read them back and
-    run the seven result checks on the copies.
+    run the seven result checks on the copies. With ``raise_on_failure``, failed
+    checks raise once after all ran.
 
     Without explicit expectations, the expected counts are those of the
     freshly built fact and of the airport source, so the check catches rows
@@ -118,7 +129,8 @@ def result_check_suite(spark: SparkSession, source_dir: str, run_date: dt.date |
         expected_fact_rows = written.get["rows"]
     if expected_dimension_rows is None:
         expected_dimension_rows = src.airports().count()
-    return run_result_suite(spark, layout.csv_root, run_date, expected_fact_rows, expected_dimension_rows)
+    report = run_result_suite(spark, layout.csv_root, run_date, expected_fact_rows, expected_dimension_rows)
+    return q.require(report) if raise_on_failure else report
 
 
 # ------------------------------------------------------------ declared constraints
@@ -247,37 +259,47 @@ def airport_code_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def delay_totals_by_role(fact: DataFrame, airports: DataFrame) -> DataFrame:
-    """Per delay cause: total over the fact, and over the origin and destination
-    marts, in one pass over the fact.
+    """Per delay cause: its total over the fact and over the rows of both marts, so a
+    fault in the marts or a fan-out from repeated airport keys shows."""
+    def totals_of(df: DataFrame, prefix: str, name: str) -> DataFrame:
+        sums = df.agg(*[F.coalesce(F.sum(F.col(prefix + c).cast("bigint")), F.lit(0)).alias(c) for c in DELAY_CAUSES])
+        return sums.unpivot([], DELAY_CAUSES, "measure", name)
 
-    A mart total equals the sum over fact rows of the cause times the number of
-    airport rows the row pairs with (1 when none match), so repeated airport
-    keys show up as fan-out without building the marts.
-    """
-    per_code = airports.where(F.col("iata_code").isNotNull()).groupBy("iata_code").agg(
-        F.count(F.lit(1)).alias("copies"))
-    small = maybe_broadcast(per_code)
-    o = small.select(F.col("iata_code").alias("o_code"), F.col("copies").alias("o_copies"))
-    d = small.select(F.col("iata_code").alias("d_code"), F.col("copies").alias("d_copies"))
-    paired = (fact.join(o, fact["origin_airport"] == o["o_code"], "left")
-              .join(d, fact["destination_airport"] == d["d_code"], "left"))
-    om, dm = F.coalesce(F.col("o_copies"), F.lit(1)), F.coalesce(F.col("d_copies"), F.lit(1))
-    sums = []
-    for c in DELAY_CAUSES:
-        sums += [F.sum(F.col(c).cast("bigint")).alias(f"f_{c}"), F.sum(F.col(c) * om).alias(f"o_{c}"),
-                 F.sum(F.col(c) * dm).alias(f"d_{c}")]
-    stats = paired.agg(*sums)
-    rows = stats.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("measure"),
-                 F.coalesce(F.col(f"f_{c}"), F.lit(0)).cast("bigint").alias("fact_total"),
-                 F.coalesce(F.col(f"o_{c}"), F.lit(0)).cast("bigint").alias("origin_total"),
-                 F.coalesce(F.col(f"d_{c}"), F.lit(0)).cast("bigint").alias("destination_total"))
-        for c in DELAY_CAUSES])).alias("r")).select("r.*")
-    return rows.withColumn("matches", (F.col("fact_total") == F.col("origin_total"))
-                           & (F.col("fact_total") == F.col("destination_total")))
+    joined = (totals_of(fact, "", "fact_total")
+              .join(totals_of(origin_mart(fact, airports), "total_", "origin_total"), "measure")
+              .join(totals_of(destination_mart(fact, airports), "total_", "destination_total"), "measure"))
+    return joined.withColumn("matches", (F.col("fact_total") == F.col("origin_total"))
+                             & (F.col("fact_total") == F.col("destination_total")))
 
 
 def fact_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reconcile each delay total between the fact and both marts."""
+    """Reconcile each delay total between the fact and both marts. The fact is first
+    totalled by carrier and route, in one scan of the flights."""
+    src = sources(spark, source_dir)
+    totals = fact_totals(src.flights(), src.airlines(), ["origin_airport", "destination_airport"])
+    return delay_totals_by_role(totals, src.airports())
+
+
+def repeated_lookup_keys(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
+    """Codes that a list holds more than once, by the flights column that looks them
+    up (role), and the flight rows that the lookup would add."""
+    lists = {"airline": (airlines, "AIRLINE"), "origin_airport": (airports, "AIRPORT"), "destination_airport": (airports, "AIRPORT")}
+    repeated = reduce(DataFrame.unionByName, [
+        table.where(F.col("IATA_CODE").isNotNull()).groupBy(F.lit(role).alias("role"), F.col("IATA_CODE").alias("iata_code"))
+        .agg(F.count("*").alias("list_rows"), F.count_distinct(name).alias("distinct_names")).where("list_rows > 1")
+        for role, (table, name) in lists.items()])
+    codes = F.explode(F.array(*[F.struct(F.lit(role).alias("role"), F.col(role).alias("iata_code")) for role in lists]))
+    used = flights.select(codes.alias("c")).groupBy("c.role", "c.iata_code").agg(F.count("*").alias("n"))
+    found = repeated.join(used, ["role", "iata_code"], "left").withColumn("flight_rows", F.coalesce("n", F.lit(0)))
+    return found.select("role", "iata_code", "list_rows", "distinct_names", "flight_rows",
+                        (F.col("flight_rows") * (F.col("list_rows") - 1)).alias("extra_rows"))
+
+
+def lookup_key_gate(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+    """Repeated codes in the landed lists. With ``raise_on_failure`` any such code stops
+    the run before a build."""
     src = sources(spark, source_dir)
-    return delay_totals_by_role(build_fact(src.flights(), src.airlines()), src.airports())
+    found = repeated_lookup_keys(src.flights(), src.landed_airlines(), src.landed_airports())
+    if raise_on_failure and (first := found.first()):
+        raise ValueError(f"{first['role']} code {first['iata_code']} is listed {first['list_rows']} times")
+    return found

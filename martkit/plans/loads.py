@@ -28,9 +28,36 @@ LANDING_NAMES = {"landed_airlines": "Airlines", "landed_airports": "Airports", "
 MISSING_TEXT = "NA"
 
 
-def land_csv(spark: SparkSession, csv_path: str, root: str, name: str, run_date: dt.date | str) -> str:
-    """Copy a CSV drop with a header to a dated Parquet snapshot, all text."""
-    return write_snapshot(read_csv_text(spark, csv_path), root, name, run_date)
+def land_csv(spark: SparkSession, csv_path: str, root: str, name: str, run_date: dt.date | str, **options) -> str:
+    """Copy a CSV drop (one file or a folder of files, each with a header) to a dated
+    Parquet snapshot, all text. ``options`` are the CSV options of its writer."""
+    return write_snapshot(read_csv_text(spark, csv_path, **options), root, name, run_date)
+
+
+def column_figures(text: DataFrame, name: str) -> DataFrame:
+    """Rows, filled values and distinct values of each column, empty text counted as NULL."""
+    places = text.sparkSession.createDataFrame(
+        [(name, c, i) for i, c in enumerate(text.columns, start=1)], "table_name string, column_name string, position int")
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("position"), F.nullif(F.col(c), F.lit("")).alias("v"))
+                                 for i, c in enumerate(text.columns, start=1)]))
+    counted = text.select(values.alias("e")).groupBy("e.position", "e.v").agg(F.count("*").alias("n"))
+    figures = counted.groupBy("position").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(F.col("v").isNotNull(), F.col("n")).otherwise(0)).alias("filled_count"),
+        F.count("v").alias("distinct_count"))
+    return places.join(figures, "position", "left").fillna(0).select(
+        "table_name", "column_name", "position", "row_count", "filled_count", "distinct_count")
+
+
+def land_drops(spark: SparkSession, drops: dict[str, str], root: str, run_date: dt.date | str | None = None,
+               **options) -> DataFrame:
+    """Land the CSV drops (table name to path) as dated snapshots below ``root``, and
+    describe every column of the snapshots as read back."""
+    run_date = run_date or dt.date.today()
+    landed = []
+    for table, path in drops.items():
+        snapshot = land_csv(spark, path, root, LANDING_NAMES[table], run_date, **options)
+        landed.append(column_figures(spark.read.parquet(snapshot), table))
+    return stack(landed)
 
 
 def land_table(text: DataFrame, root: str, name: str, run_date: dt.date | str) -> DataFrame:

@@ -7,7 +7,7 @@ indexed with an extra bucket for codes not seen in training.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -20,6 +20,7 @@ from martkit.functions.clock import clock_hour
 from martkit.operators.star import lookup
 from martkit.plans.measures import flight_date, is_completed, is_not_cancelled, ratio
 from martkit.plans.tables import DELAY_CAUSES, sources
+from martkit.runtime import ensure_checkpoint_dir, new_run_dir
 
 # Scheduled hours are grouped into six blocks of four hours for delay profiles.
 HOUR_BLOCKS = 6
@@ -95,6 +96,15 @@ def _classifier(label: str, extra: tuple[str, ...] = ()) -> Pipeline:
     ])
 
 
+def _fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
+    """The trained pipeline as stored and loaded again. A model fresh from training
+    keeps its training summary, which ties it to the session; the stored one holds
+    the coefficients alone and can be sent to executors in any session."""
+    path = new_run_dir(rows.sparkSession, "model")
+    pipeline.fit(rows).write().save(path)
+    return PipelineModel.load(path)
+
+
 def _late_arrival_split(spark: SparkSession, source_dir: str, first_held_out_month: int = 10
                        ) -> tuple[DataFrame, DataFrame]:
     """Completed flights labelled late (arrival 15+ minutes late), split into
@@ -116,7 +126,7 @@ def arrival_delay_classifier(spark: SparkSession, source_dir: str, first_held_ou
     """
     train, held_out = _late_arrival_split(spark, source_dir, first_held_out_month)
     extra = ("f_departure_delay",) if known_at == "departure" else ()
-    model = _classifier("late", extra).fit(train)
+    model = _fitted(_classifier("late", extra), train)
     scored = model.transform(held_out)
     return scored.select("year", "month", "day", "airline", "flight_number", "origin_airport",
                          "destination_airport", "scheduled_departure", F.col("late").cast("int").alias("late"),
@@ -135,7 +145,7 @@ def cancellation_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     carrier, route, date and scheduled hour."""
     rows = _schedule_features(sources(spark, source_dir).flights()).where(F.col("cancelled").isNotNull()).withColumn(
         "is_cancelled", (F.col("cancelled") == 1).cast("double"))
-    model = _classifier("is_cancelled").fit(rows)
+    model = _fitted(_classifier("is_cancelled"), rows)
     return model.transform(rows).select(
         "year", "month", "day", "airline", "flight_number", "origin_airport", "destination_airport",
         "scheduled_departure", vector_to_array("probability")[1].alias("cancel_probability"))
@@ -149,11 +159,15 @@ def daily_departure_delay(flights: DataFrame) -> DataFrame:
 
 
 def forecast_next_week(daily: DataFrame, horizon: int = 7, recent_days: int = 28) -> DataFrame:
-    """Forecast of each airport's daily mean delay for the ``horizon`` days after
-    its last day: the mean of its last ``recent_days`` days plus its day-of-week
-    effect (mean deviation of that weekday from the airport's overall mean)."""
+    """Forecast of each airport's daily mean delay for the ``horizon`` days after the
+    table's last day: the mean of the last ``recent_days`` days plus the airport's
+    day-of-week effect (mean deviation of that weekday from its overall mean).
+    Airports without a flight in the last ``recent_days`` days have no forecast."""
+    ensure_checkpoint_dir(daily.sparkSession)
+    daily = daily.checkpoint()
+    last_day = daily.agg(F.max("flight_date")).first()[0]
     per = Window.partitionBy("origin_airport")
-    d = (daily.withColumn("last_day", F.max("flight_date").over(per))
+    d = (daily.withColumn("last_day", F.lit(last_day).cast("date"))
          .withColumn("overall", F.avg("mean_delay").over(per))
          .withColumn("weekday", F.dayofweek("flight_date")))
     level = d.where(F.datediff("last_day", "flight_date") < recent_days).groupBy("origin_airport").agg(

@@ -6,24 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.graph import connected_components, hop_distances, pagerank
-from martkit.operators.sketches import top_k_counts
 from martkit.plans.tables import sources
+from martkit.runtime import ensure_checkpoint_dir
 
 
 def route_edges(flights: DataFrame) -> DataFrame:
-    """(src, dst, weight): flights per directed route (origin to destination)."""
-    return (flights.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
-            .groupBy(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst"))
-            .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    """(src, dst, weight): flights per directed route (origin to destination), counted
+    in one scan and stored, because every graph job reads them again and again."""
+    ensure_checkpoint_dir(flights.sparkSession)
+    return (flights.groupBy(F.col("origin_airport").alias("src"), F.col("destination_airport").alias("dst"))
+            .agg(F.count(F.lit(1)).cast("double").alias("weight")).where("src is not null and dst is not null").checkpoint())
 
 
 def airport_network_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """PageRank of airports in the route network weighted by flight counts.
-
-    The airport count is bounded, so each iteration applies two transition
-    steps at once, halving the number of iterations.
-    """
-    ranks = pagerank(route_edges(sources(spark, source_dir).flights()), steps=2)
+    """PageRank of airports in the route network weighted by flight counts."""
+    ranks = pagerank(route_edges(sources(spark, source_dir).flights()))
     return ranks.select(F.col("node").alias("airport_code"), "score")
 
 
@@ -36,17 +33,16 @@ def route_network_components(spark: SparkSession, source_dir: str) -> DataFrame:
                                                 F.col("component").alias("component_id"), "component_size")
 
 
-def busiest_origin(flights: DataFrame) -> str | None:
+def busiest_origin(edges: DataFrame) -> str | None:
     """The origin airport with the most flights (ties to the smallest code)."""
-    top = top_k_counts(flights.where(F.col("origin_airport").isNotNull()), ["origin_airport"], 1).first()
-    return None if top is None else top["origin_airport"]
+    top = edges.groupBy("src").agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), "src").first()
+    return None if top is None else top["src"]
 
 
 def hub_hop_distance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fewest legs from the busiest hub to every airport (NULL if unreachable)."""
-    flights = sources(spark, source_dir).flights()
-    hub = busiest_origin(flights)
-    edges = route_edges(flights)
+    edges = route_edges(sources(spark, source_dir).flights())
+    hub = busiest_origin(edges)
     if hub is None:
         return spark.createDataFrame([], "airport_code string, hub string, hops int")
     hops = hop_distances(edges, hub)

@@ -37,7 +37,14 @@ from martkit.plans.warehouse import (
     read_published,
 )
 from martkit.runtime import new_run_dir
-from martkit.sinks.files import date_stamp, overwrite_partitions, write_snapshot, write_table
+from martkit.sinks.files import (
+    date_stamp,
+    overwrite_partitions,
+    snapshot_path,
+    swap_into_place,
+    write_snapshot,
+    write_table,
+)
 from martkit.sources.files import read_snapshot
 
 REPORT_SCHEMA = StructType([
@@ -110,22 +117,28 @@ def validated_publish(spark: SparkSession, flights: DataFrame, airlines: DataFra
                       expected_dimension_rows: int | None = None, raise_on_failure: bool = True) -> DataFrame:
     """The daily run: check sources, build, stage, check staged results, publish.
 
-    1. Source checks (positions 1-7). Any failure stops the run before
-       anything is written.
+    1. Source checks (positions 1-7), and carrier and airport codes must not
+       repeat, because each copy would multiply its flights (positions 15 and 16,
+       reported only when they fail). Any failure stops the run before anything
+       is written.
     2. The fact is built once and staged as Parquet, which also cuts its
        lineage: every later output reads the staged copy.
     3. Fact and dimension are staged as dated CSV snapshots, read back from
        storage and checked (positions 8-14).
-    4. Only when every check passed are the six outputs published under
-       ``output_root``, stamped with ``run_date``; a rerun for the same date
-       replaces them and other dates are untouched.
+    4. Only when every check passed are the six outputs written, stamped with
+       ``run_date``, and then moved into place under ``output_root``. A rerun for
+       the same date moves the earlier outputs to its own folder under ``_staging``;
+       a run that fails leaves them as they were. Remove old folders there as your
+       retention rules allow.
 
     Returns the report. With ``raise_on_failure`` a failed check raises
     :class:`martkit.operators.quality.CheckFailed` after every check ran.
     """
     source_rows = run_source_suite(flights, airlines, airports).collect()
-    report = list(source_rows)
-    if all(r["success"] for r in source_rows):
+    repeated = q.run_checks({"airlines": airlines, "airports": airports},
+                            [q.unique("airlines", "iata_code"), q.unique("airports", "iata_code")], first_position=15)
+    report = [*source_rows, *(r for r in repeated.collect() if not r["success"])]
+    if all(r["success"] for r in report):
         staging = f"{output_root.rstrip('/')}/_staging/{date_stamp(run_date)}-{uuid.uuid4().hex[:8]}"
         written = Observation("staged")
         staged_path = write_table(build_fact(flights, airlines).observe(written, F.count(F.lit(1)).alias("rows")),
@@ -142,11 +155,17 @@ def validated_publish(spark: SparkSession, flights: DataFrame, airlines: DataFra
                                        expected_dimension_rows, first_position=8).collect()
         report += result_rows
         if all(r["success"] for r in result_rows):
-            final = PublishLayout.under(output_root)
-            publish_fact(staged_fact, final, run_date)
-            publish_dimension(airports, final, run_date)
-            publish_mart(origin_mart(staged_fact, airports), final, ORIGIN_MART_NAME, run_date)
-            publish_mart(destination_mart(staged_fact, airports), final, DESTINATION_MART_NAME, run_date)
+            ready = PublishLayout.under(f"{staging}/ready")
+            publish_fact(staged_fact, ready, run_date)
+            publish_dimension(airports, ready, run_date)
+            publish_mart(origin_mart(staged_fact, airports), ready, ORIGIN_MART_NAME, run_date)
+            publish_mart(destination_mart(staged_fact, airports), ready, DESTINATION_MART_NAME, run_date)
+            final, replaced = PublishLayout.under(output_root), PublishLayout.under(f"{staging}/replaced")
+            for kind, names in (("csv_root", [FACT_NAME, DIMENSION_NAME]),
+                                ("parquet_root", [FACT_NAME, DIMENSION_NAME, ORIGIN_MART_NAME, DESTINATION_MART_NAME])):
+                for name in names:
+                    swap_into_place(spark, *[snapshot_path(getattr(where, kind), name, run_date)
+                                             for where in (ready, final, replaced)])
     failed = [r.asDict() for r in report if not r["success"]]
     if failed and raise_on_failure:
         raise q.CheckFailed(failed)

@@ -29,7 +29,7 @@ from martkit.plans.tables import (
     FACT_SCHEMA,
     sources,
 )
-from martkit.runtime import new_run_dir
+from martkit.runtime import ensure_checkpoint_dir, new_run_dir
 from martkit.sinks.files import write_snapshot
 from martkit.sources.files import read_snapshot
 
@@ -87,6 +87,18 @@ def delay_mart(fact: DataFrame, airports: DataFrame, role: str) -> DataFrame:
     return totals(paired, ["airline", "airport"], DELAY_CAUSES)
 
 
+def fact_totals(flights: DataFrame, airlines: DataFrame, roles: list[str]) -> DataFrame:
+    """The fact's delay causes totalled per carrier code and the airport columns in
+    ``roles``, with the carrier's name. Its marts equal those of the whole fact.
+
+    The flights are scanned once: the totals are stored before carriers without
+    flights are added to them.
+    """
+    ensure_checkpoint_dir(flights.sparkSession)
+    per_code = clean(flights).groupBy("id_airline", *roles).agg(*[F.sum(c).cast("bigint").alias(c) for c in DELAY_CAUSES])
+    return denormalize(per_code.checkpoint(), airlines, "id_airline", "iata_code")
+
+
 def origin_mart(fact: DataFrame, airports: DataFrame) -> DataFrame:
     return delay_mart(fact, airports, "origin_airport")
 
@@ -96,9 +108,11 @@ def destination_mart(fact: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def publish_fact(fact: DataFrame, layout: PublishLayout, run_date: dt.date | str) -> None:
-    """CSV snapshot with header, and Parquet partitioned by carrier name."""
-    write_snapshot(fact, layout.csv_root, FACT_NAME, run_date, fmt="csv")
+    """Parquet partitioned by carrier name, and from that copy a CSV snapshot with
+    header, so the fact is built once."""
     write_snapshot(fact, layout.parquet_root, FACT_NAME, run_date, partition_by=["airline"])
+    stored = read_published(fact.sparkSession, layout, FACT_NAME, run_date, FACT_SCHEMA)
+    write_snapshot(stored, layout.csv_root, FACT_NAME, run_date, fmt="csv")
 
 
 def publish_dimension(airports: DataFrame, layout: PublishLayout, run_date: dt.date | str) -> None:
@@ -144,10 +158,9 @@ def _mart_job(spark: SparkSession, source_dir: str, role: str, name: str,
     src = sources(spark, source_dir)
     run_date = run_date or dt.date.today()
     layout = PublishLayout.under(output_root or new_run_dir(spark, "delay-mart"))
-    mart = delay_mart(build_fact(src.flights(), src.airlines()), src.airports(), role)
+    # The mart is small; stored once, it is both published and returned.
+    mart = delay_mart(fact_totals(src.flights(), src.airlines(), [role]), src.airports(), role).checkpoint()
     publish_mart(mart, layout, name, run_date)
-    # The published layout holds one small file per (carrier, airport); the
-    # mart itself is cheaper to recompute than to list back from it.
     return mart
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FAST_COMMIT = "mapreduce.fileoutputcommitter.algorithm.version"
@@ -42,6 +42,21 @@ def snapshot_path(root: str, name: str, run_date: dt.date | str) -> str:
     return f"{root.rstrip('/')}/{name}_{date_stamp(run_date)}"
 
 
+def swap_into_place(spark: SparkSession, ready: str, final: str, replaced: str) -> None:
+    """Move a finished table to ``final``. An earlier table there moves to ``replaced``
+    first, so a reader meets the old table or the new one, never part of either."""
+    jvm = spark.sparkContext._jvm
+    new, old, aside = (jvm.org.apache.hadoop.fs.Path(p) for p in (ready, final, replaced))
+    store = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(old.getParent())
+    if store.exists(old):
+        store.mkdirs(aside.getParent())
+        if not store.rename(old, aside):
+            raise OSError(f"could not set {final} aside")
+    if not store.rename(new, old):
+        raise OSError(f"could not move {ready} to {final}")
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
                 mode: str = "overwrite", cluster: str = "rebalance", **options) -> str:
     """Write ``df`` to ``path``; CSV is written with a header.
@@ -68,9 +83,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
             # aggregation's partitioning (which adaptive execution may merge).
             parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             df = df.repartition(parts, F.xxhash64(*partition_by))
-        # Partitioned layouts can hold thousands of small files; committing each
-        # task's files straight into place halves the commit work.
-        options = {FAST_COMMIT: "2", **options}
+        if cluster == "hash":
+            # Layouts with thousands of small files commit each task's files
+            # straight into place, which halves the commit work.
+            options = {FAST_COMMIT: "2", **options}
     writer = df.write.mode(mode).options(**options).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

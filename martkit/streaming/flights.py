@@ -26,12 +26,11 @@ from martkit.plans.checks import REFERENCE_COLUMNS
 from martkit.plans.warehouse import clean
 
 
-def flight_stream(spark: SparkSession, folder: str, file_pattern: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
-    """Flight rows arriving as Parquet files in ``folder`` whose names match
-    ``file_pattern``, a few files per batch."""
+def flight_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Flight rows arriving as Parquet files, a few files per batch. ``path`` is a
+    file, a folder of part files, or a pattern that matches several of them."""
     return (spark.readStream.schema(FLIGHT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .option("pathGlobFilter", file_pattern).parquet(folder))
+            .format("parquet").load(path))
 
 
 def _replace_table(path: str):

@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.plans.tables import sources
-
-# Flight files in the source folder: the extract itself and any later drops
-# named flights_<suffix>.parquet.
-FLIGHT_FILES = "flights*.parquet"
 from martkit.runtime import new_run_dir
 from martkit.streaming.flights import (
     flight_stream,
@@ -23,6 +19,10 @@ from martkit.streaming.flights import (
     run_reference_violations,
 )
 
+# The flights table, one file or a folder of part files, and any later drops beside
+# it named flights_<suffix>.parquet.
+FLIGHT_FILES = "flights*.parquet"
+
 
 def _folders(spark: SparkSession, label: str, output_root: str | None) -> tuple[str, str]:
     root = output_root or new_run_dir(spark, label)
@@ -33,7 +33,7 @@ def streaming_origin_mart(spark: SparkSession, source_dir: str, output_root: str
     """The origin delay mart kept current as flight rows stream in."""
     src = sources(spark, source_dir)
     store, checkpoint = _folders(spark, "stream-origin-mart", output_root)
-    return run_origin_mart(spark, flight_stream(spark, src.root, FLIGHT_FILES), src.airlines(), src.airports(),
+    return run_origin_mart(spark, flight_stream(spark, f"{src.root}/{FLIGHT_FILES}"), src.airlines(), src.airports(),
                            store, checkpoint)
 
 
@@ -42,7 +42,7 @@ def streaming_reference_violations(spark: SparkSession, source_dir: str,
     """Streamed rows per unknown carrier or airport code."""
     src = sources(spark, source_dir)
     store, checkpoint = _folders(spark, "stream-violations", output_root)
-    return run_reference_violations(spark, flight_stream(spark, src.root, FLIGHT_FILES), src.airlines(),
+    return run_reference_violations(spark, flight_stream(spark, f"{src.root}/{FLIGHT_FILES}"), src.airlines(),
                                     src.airports(), store, checkpoint)
 
 
@@ -50,7 +50,7 @@ def streaming_flight_dedup(spark: SparkSession, source_dir: str, output_root: st
     """Each distinct streamed flight row, appended once."""
     src = sources(spark, source_dir)
     store, checkpoint = _folders(spark, "stream-dedup", output_root)
-    return run_dedup(spark, flight_stream(spark, src.root, FLIGHT_FILES), store, checkpoint)
+    return run_dedup(spark, flight_stream(spark, f"{src.root}/{FLIGHT_FILES}"), store, checkpoint)
 
 
 def streaming_daily_counts_watermark(spark: SparkSession, source_dir: str, lateness: str = "3 days",
@@ -58,4 +58,4 @@ def streaming_daily_counts_watermark(spark: SparkSession, source_dir: str, laten
     """Departures per origin airport and day, each day emitted once closed."""
     src = sources(spark, source_dir)
     store, checkpoint = _folders(spark, "stream-daily-counts", output_root)
-    return run_daily_counts(spark, flight_stream(spark, src.root, FLIGHT_FILES), store, checkpoint, lateness)
+    return run_daily_counts(spark, flight_stream(spark, f"{src.root}/{FLIGHT_FILES}"), store, checkpoint, lateness)

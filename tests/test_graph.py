@@ -7,10 +7,9 @@ EDGES = [("a", "b", 3.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0), ("c
          ("e", "f", 1.0)]
 
 
-@pytest.mark.parametrize("steps", [1, 2, 4])
-def test_pagerank_matches_dense_solution(spark, steps):
+def test_pagerank_matches_dense_solution(spark):
     edges = spark.createDataFrame(EDGES, "src string, dst string, weight double")
-    got = {r["node"]: r["score"] for r in pagerank(edges, steps=steps).collect()}
+    got = {r["node"]: r["score"] for r in pagerank(edges).collect()}
     nodes = sorted(got)
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)
@@ -25,6 +24,12 @@ def test_pagerank_matches_dense_solution(spark, steps):
     assert max(abs(got[k] - x[idx[k]]) / x[idx[k]] for k in nodes) < 1e-4
 
 
+def test_pagerank_raises_when_it_has_not_settled(spark):
+    edges = spark.createDataFrame(EDGES, "src string, dst string, weight double")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        pagerank(edges, max_iterations=5)
+
+
 def test_components_and_hops(spark):
     edges = spark.createDataFrame(EDGES, "src string, dst string, weight double")
     comp = {r["node"]: r["component"] for r in connected_components(edges).collect()}

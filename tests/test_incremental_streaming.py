@@ -1,14 +1,16 @@
 """Incremental and streaming upkeep: replays and restarts change nothing."""
 
-import datetime as dt
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.incremental import MergedTotals
 from martkit.plans.incremental_jobs import daily_origin_totals, merge_daily_batches
-from martkit.plans.tables import DELAY_CAUSES, FLIGHT_COLUMNS, MART_SCHEMA
+from martkit.plans.tables import DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_SCHEMA, MART_SCHEMA
 from martkit.plans.warehouse import clean
 from martkit.operators.star import lookup
+from martkit.streaming import jobs
 from martkit.streaming.flights import flight_stream, run_dedup, run_origin_mart
 from tests import oracle
 
@@ -57,4 +59,20 @@ def test_streams_resume_after_restart(spark, data_root, out_dir):
     dedup = run_dedup(spark, flight_stream(spark, arriving), f"{out_dir}/dedup", f"{out_dir}/ck2").collect()
     assert oracle.mismatch(mart, flights_only_mart(everything, airlines, airports).collect()) is None
     assert oracle.mismatch(dedup, everything.distinct().collect()) is None
-    assert dt.date.today() is not None
+
+
+@pytest.mark.parametrize("layout", ["file", "folder"])
+def test_streams_read_the_flights_table_in_either_layout(spark, data_root, out_dir, layout):
+    src = f"{data_root}/odd"
+    for name in ("airlines", "airports"):
+        shutil.copy(f"{src}/{name}.parquet", f"{out_dir}/{name}.parquet")
+    if layout == "folder":
+        spark.read.parquet(f"{src}/flights.parquet").repartition(3).write.parquet(f"{out_dir}/flights.parquet")
+    else:
+        shutil.copy(f"{src}/flights.parquet", f"{out_dir}/flights.parquet")
+    given = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{out_dir}/flights.parquet")
+    assert oracle.mismatch(jobs.streaming_flight_dedup(spark, out_dir).collect(), given.distinct().collect()) is None
+    airlines, airports = (spark.read.parquet(f"{src}/{n}.parquet") for n in ("airlines", "airports"))
+    mart = jobs.streaming_origin_mart(spark, out_dir).collect()
+    assert oracle.mismatch(mart, flights_only_mart(given, airlines, airports).collect()) is None
+    assert jobs.streaming_reference_violations(spark, out_dir).count() > 0

@@ -2,17 +2,19 @@
 error bounds or a brute-force answer on the small data sets."""
 
 import math
+import shutil
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from martkit.plans import distributions, loads, network, quality_jobs
-from martkit.plans.tables import FLIGHT_COLUMNS
+from martkit.plans.tables import FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from martkit.streaming.jobs import streaming_daily_counts_watermark
 from tests import oracle
 
-KEY = ["year", "month", "day", "airline", "flight_number", "origin_airport"]
+KEY = ["year", "month", "day", "airline", "flight_number", "origin_airport", "destination_airport",
+       "scheduled_departure"]
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,25 @@ def test_latest_record_keeps_one_row_per_key(spark, data_root, flights_pd):
     assert oracle.mismatch(got.collect(), [tuple(r) for r in last[FLIGHT_COLUMNS].itertuples(index=False)]) is None
 
 
+def test_latest_record_keeps_different_flights_that_share_a_number(spark, out_dir):
+    # Made up: two legs of one flight number on one day, the first re-sent with another delay.
+    row = dict.fromkeys(FLIGHT_COLUMNS) | {"year": 2024, "month": 1, "day": 2, "airline": "AA", "flight_number": 7,
+                                           "origin_airport": "AAA", "destination_airport": "BBB", "scheduled_departure": 900}
+    rows = [row | {"arrival_delay": 5}, row | {"destination_airport": "CCC", "scheduled_departure": 1500},
+            row | {"arrival_delay": 9}, row | {"arrival_delay": 9}]
+    spark.createDataFrame([tuple(r.values()) for r in rows], FLIGHT_SCHEMA).coalesce(1).write.parquet(f"{out_dir}/flights.parquet")
+    got = quality_jobs.latest_flight_record(spark, out_dir).collect()
+    assert len(got) == 2
+    assert {(r["destination_airport"], r["arrival_delay"]) for r in got} == {("BBB", 9), ("CCC", None)}
+
+
+def test_sample_does_not_depend_on_the_folder(spark, data_root, out_dir):
+    shutil.copytree(f"{data_root}/odd", f"{out_dir}/elsewhere")
+    here = distributions.stratified_flight_sample(spark, f"{data_root}/odd", 0.01, 7).collect()
+    there = distributions.stratified_flight_sample(spark, f"{out_dir}/elsewhere", 0.01, 7).collect()
+    assert here and oracle.mismatch(here, there) is None
+
+
 def test_schema_drift_on_landed_header(spark, data_root):
     rows = loads.schema_drift_check(spark, f"{data_root}/odd").collect()
     assert len(rows) == 31 and all(r["expected"] and r["present"] for r in rows)

@@ -1,7 +1,9 @@
 """Models: held-out accuracy and well-formed outputs on the small data sets."""
 
+import datetime as dt
 import math
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from martkit.plans import models
@@ -26,6 +28,26 @@ def test_cancellation_probabilities_cover_every_dated_flight(spark, data_root):
     assert stats[2] > 0.99 * dated.count()
 
 
+def test_models_score_in_a_session_that_observed_a_write(spark, data_root):
+    seen = Observation("rows")
+    spark.range(5).observe(seen, F.count("*").alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 5
+    source = f"{data_root}/sf0.001"
+    assert models.cancellation_risk_model(spark, source).toPandas()["cancel_probability"].between(0, 1).all()
+    assert len(models.arrival_delay_classifier(spark, source).collect()) > 0
+
+
+def test_forecast_starts_after_the_tables_last_day_and_skips_idle_airports(spark):
+    days = [("AAA", dt.date(2024, 3, 1) + dt.timedelta(i), float(i % 7)) for i in range(60)]
+    daily = spark.createDataFrame([*days, ("OLD", dt.date(2024, 3, 1), 3.0)], "origin_airport string, flight_date date, mean_delay double")
+    got = models.forecast_next_week(daily).collect()
+    assert {r["airport_code"] for r in got} == {"AAA"}
+    assert min(r["forecast_date"] for r in got) == max(d for _, d, _ in days) + dt.timedelta(1)
+    # A purely weekly pattern is forecast exactly, up to the uneven number of weekdays.
+    truth = {d: v for _, d, v in days}
+    assert all(abs(r["forecast_mean_departure_delay"] - truth[r["forecast_date"] - dt.timedelta(7)]) < 0.2 for r in got)
+
+
 def test_clusters_cover_every_origin(spark, data_root):
     source = f"{data_root}/sf0.001"
     clusters = models.airport_delay_clusters(spark, source, k=4)
@@ -34,7 +56,7 @@ def test_clusters_cover_every_origin(spark, data_root):
     assert {r[0] for r in clusters.select("cluster").distinct().collect()} <= set(range(4))
 
 
-def test_forecast_beats_a_flat_mean_on_a_held_out_week(spark, data_root):
+def test_forecast_stays_near_a_flat_mean_on_a_held_out_week(spark, data_root):
     flights = spark.read.parquet(f"{data_root}/sf0.01/flights.parquet")
     daily = models.daily_departure_delay(flights)
     cut = daily.agg(F.max("flight_date")).first()[0]

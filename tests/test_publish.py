@@ -5,8 +5,12 @@ import os
 import pytest
 
 from martkit.operators.quality import CheckFailed
+from martkit.plans import storage
+from martkit.plans.checks import run_result_suite
 from martkit.plans.storage import read_dimension, validated_publish
-from martkit.plans.tables import AIRLINE_SCHEMA, AIRPORT_SCHEMA, FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from martkit.plans.tables import AIRLINE_SCHEMA, AIRPORT_SCHEMA, FACT_SCHEMA, FLIGHT_COLUMNS, FLIGHT_SCHEMA
+from martkit.plans.warehouse import DIMENSION_NAME, FACT_NAME, PublishLayout, build_fact, read_published
+from martkit.sinks import write_snapshot
 
 
 def flight(airline, origin, dest, year=2024, month=1, day=1, **kw):
@@ -55,6 +59,37 @@ def test_failed_source_check_writes_nothing_and_keeps_earlier_outputs(spark, tab
         validated_publish(spark, orphan, airlines, airports, out_dir, "2024-01-06")
 
 
+def test_repeated_carrier_code_stops_the_run(spark, tables, out_dir):
+    flights, airlines, airports = tables
+    twice = airlines.unionByName(spark.createDataFrame([("AA", "Alpha Renamed")], AIRLINE_SCHEMA))
+    rows = validated_publish(spark, flights, twice, airports, out_dir, "2024-01-05", raise_on_failure=False).collect()
+    assert [(r["table_name"], r["column_name"], r["sample"]) for r in rows if not r["success"]] == [("airlines", "iata_code", ["AA"])]
+    assert os.listdir(out_dir) == []
+
+
+def test_failure_during_a_rerun_keeps_the_earlier_copy(spark, tables, out_dir, monkeypatch):
+    flights, airlines, airports = tables
+    validated_publish(spark, flights, airlines, airports, out_dir, "2024-01-05")
+
+    def stop(*_):
+        raise OSError("made-up failure while writing a mart")
+
+    monkeypatch.setattr(storage, "publish_mart", stop)
+    with pytest.raises(OSError, match="made-up"):
+        validated_publish(spark, flights.limit(1), airlines.limit(1), airports, out_dir, "2024-01-05")
+    layout = PublishLayout.under(out_dir)
+    assert read_published(spark, layout, FACT_NAME, "2024-01-05", FACT_SCHEMA).count() == 3
+
+
+def test_result_checks_follow_the_files_own_header(spark, tables, out_dir):
+    flights, airlines, airports = tables
+    layout = PublishLayout.under(out_dir)
+    write_snapshot(build_fact(flights, airlines).drop("flight_number"), layout.csv_root, FACT_NAME, "2024-01-05", fmt="csv")
+    write_snapshot(airports.drop("city"), layout.csv_root, DIMENSION_NAME, "2024-01-05", fmt="csv")
+    rows = run_result_suite(spark, layout.csv_root, "2024-01-05", 3, 2).collect()
+    assert [r["position"] for r in rows if not r["success"]] == [1, 2]
+
+
 def test_wrong_dimension_count_fails_the_result_checks(spark, tables, out_dir):
     flights, airlines, airports = tables
     rows = validated_publish(spark, flights, airlines, airports, out_dir, "2024-01-07", 3, 3,
