@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flights", "airlines", "airports", "landed_flights", "landed_airlines", "landed_airports"]
+TABLES = ["flights", "airlines", "airports", "landed_flights", "landed_airlines", "landed_airports", "daily_flights"]
 
 
 def data_dir(name: str) -> str:
