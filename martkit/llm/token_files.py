@@ -13,7 +13,7 @@ Documents follow in ascending doc_id, each with an end mark.
 from __future__ import annotations
 
 import os
-import zlib
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,6 +108,14 @@ def unpack(packed: bytes, n_ids: int, first: int = 0, last: int | None = None) -
     return ids[first - wanted.start * BLOCK_IDS:last - wanted.start * BLOCK_IDS]
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """A word without its final comma or full stop, in lower case if it is plain ASCII,
+    and that mark. The tokenizer cuts marks from letters and ignores case."""
+    mark = word[-1:] if word[-1:] in (",", ".") and word[:-1].isalpha() else ""
+    stem = word[:-1] if mark else word
+    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), mark
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across spaces, so
     each distinct word is encoded once and remembered."""
@@ -119,6 +127,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[str, bytes] = {}
 
+    def _learn(self, words: list[str]) -> None:
+        stems = {word: _stem(word) for word in words if word not in self.known}
+        new = [part for part in dict.fromkeys(part for pair in stems.values() for part in pair) if part not in self.known]
+        for part, result in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[part] = struct.pack(f"<{len(result.ids)}I", *result.ids)
+        for word, (stem, mark) in stems.items():
+            self.known[word] = self.known[stem] + self.known[mark]
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
@@ -126,13 +142,22 @@ class WordEncoder:
         if None in found:
             if len(self.known) > _REMEMBERED:
                 self.known.clear()
-            new = [w for w in dict.fromkeys(words) if w not in self.known]
-            for word, result in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(result.ids, "<u4").tobytes()
+            self._learn(words)
             found = list(map(self.known.get, words))
         return b"".join(found)
 
 
+_LOADED: dict[int, WordEncoder] = {}
+
+
+def _loaded(tokenizer_json: str) -> WordEncoder:
+    """One encoder for each tokenizer and worker process, kept from task to task."""
+    key = hash(tokenizer_json)
+    if key not in _LOADED:
+        _LOADED[key] = WordEncoder(tokenizer_json)
+    return _LOADED[key]
+
+
 def tokenizer_text(path: str | None = None) -> str:
     """A tokenizer file's content, by default that in the folder TOKENIZER_DIR. The
     driver reads it and sends it along, so executors need no copy."""
@@ -149,7 +174,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json)
+        encoder = _loaded(tokenizer_json)
         part, number, before = TaskContext.get().partitionId(), 0, 0
         doc_ids, texts, held = [], [], 0
 
