@@ -79,5 +79,6 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     kept = let(F.split("row.text", "\n", -1), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop")), lambda i: lines[i]), "\n"))
     text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept)
+    found = joined.select("row", text.alias("kept"), F.coalesce(F.size("drop"), F.lit(0)).alias("dropped"))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_dropped")]
-    return joined.select(*others, text.alias("text"), F.coalesce(F.size("drop"), F.lit(0)).alias("n_dropped"))
+    return found.select(*others, F.col("kept").alias("text"), F.col("dropped").alias("n_dropped"))

@@ -79,9 +79,10 @@ def labelled_samples(docs: DataFrame, documents: int = 200) -> DataFrame:
     encodings, give random strings.
     """
     some = docs.select("doc_id", "text").where("text is not null").orderBy("doc_id", "text").limit(documents)
-    digest = F.sha2(F.concat(F.lit("sample"), F.col("doc_id").cast("string")), 256)
+    draws = some.select(F.explode(F.sequence(F.lit(1), F.lit(10))).alias("draw"), "doc_id")
+    digest = F.sha2(F.concat_ws(" ", "draw", "doc_id"), 256)
     encoded = F.base64(F.unhex(digest))
-    random = some.select(F.explode(F.array(
+    random = draws.select(F.explode(F.array(
         digest, F.upper(digest), encoded, encoded, encoded, F.translate(encoded, "+/=", "-_"))).alias("token"))
     clean = F.regexp_replace(F.regexp_replace("text", ASSIGNED, " "), f"{ACCESS_KEY}|{HEX}", " ")
     separators = F.array(*map(F.lit, ["", "_", "-", "/", "="]))
