@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm.native import WORD, let, stored
+from martkit.runtime import is_broadcastable
 
 LEADING = 2
 FIELD_SHARE = 5
@@ -24,6 +25,8 @@ FIELD_SHARE = 5
 # each document, reach this sum: short lines agree by chance.
 MIN_DOCUMENTS = 3
 MIN_WORDS = 150
+# Up to so many keys of 8 bytes are sent to all executors; more are joined by a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 
 _VARIABLE = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
 
@@ -56,7 +59,14 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     keyed = stored(lines.where(F.col("line").rlike(WORD)).select(
         F.struct("doc_id", "text_hash", "line_no").alias("at"), F.regexp_count("line", F.lit(WORD)).alias("n_words"),
         template_keys(F.col("line")).alias("keys")), "template-keys")
-    members = keyed.select("at", "n_words", F.explode("keys").alias("key"))
+    # Nearly all keys occur once. Counting them alone keeps the large shuffle to two
+    # numbers a row; only lines that may recur are looked at with their places.
+    often = stored(keyed.select("n_words", F.explode("keys").alias("key")).groupBy("key").agg(
+        F.count("*").alias("lines"), F.sum("n_words").alias("words")).where(
+        (F.col("lines") >= MIN_DOCUMENTS) & (F.col("words") >= MIN_WORDS)).select("key"), "template-candidates")
+    if is_broadcastable(often, MAX_BROADCAST_KEYS):
+        often = F.broadcast(often)
+    members = stored(keyed.select("at", "n_words", F.explode("keys").alias("key")).join(often, "key"), "template-members")
     by_document = members.groupBy("key", "at.doc_id", "at.text_hash").agg(F.min("at").alias("at"), F.max("n_words").alias("n_words"))
     templates = by_document.groupBy("key").agg(
         F.count("*").alias("documents"), F.min("at").alias("first"), F.max("n_words").alias("n_words"))
