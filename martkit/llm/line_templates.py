@@ -31,8 +31,8 @@ MAX_BROADCAST_KEYS = 1_000_000
 _VARIABLE = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
 
 
-def template_keys(line: Column) -> Column:
-    """Hashes of the templates to which a line belongs."""
+def line_templates(line: Column) -> Column:
+    """(n_words, keys): a line's words and the hashes of the templates it belongs to."""
     def keys(tokens: Column) -> Column:
         size = F.size(tokens)
         width = F.floor(size / FIELD_SHARE).cast("int")
@@ -42,7 +42,7 @@ def template_keys(line: Column) -> Column:
             return F.xxhash64(size, start, F.slice(tokens, 1, start), F.slice(tokens, start + width + 1, size))
 
         fields = F.transform(F.sequence(F.lit(LEADING), F.greatest(size - 1, F.lit(LEADING)), F.greatest(width, F.lit(1))), open_at)
-        return F.when(width > 0, F.concat(whole, fields)).otherwise(whole)
+        return F.struct(size.alias("n_words"), F.when(width > 0, F.concat(whole, fields)).otherwise(whole).alias("keys"))
 
     general = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _VARIABLE, "0")).otherwise(line)
     return let(F.regexp_extract_all(general, F.lit(WORD), F.lit(0)), keys)
@@ -57,8 +57,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     lines = docs.where("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     keyed = stored(lines.where(F.col("line").rlike(WORD)).select(
-        F.struct("doc_id", "text_hash", "line_no").alias("at"), F.regexp_count("line", F.lit(WORD)).alias("n_words"),
-        template_keys(F.col("line")).alias("keys")), "template-keys")
+        F.struct("doc_id", "text_hash", "line_no").alias("at"), line_templates(F.col("line")).alias("line")), "template-keys").select("at", "line.*")
     # Nearly all keys occur once. Counting them alone keeps the large shuffle to two
     # numbers a row; only lines that may recur are looked at with their places.
     often = stored(keyed.select("n_words", F.explode("keys").alias("key")).groupBy("key").agg(
