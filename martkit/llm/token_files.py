@@ -13,8 +13,9 @@ Documents follow in ascending doc_id, each with an end mark.
 from __future__ import annotations
 
 import os
-import struct
+from array import array
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -109,29 +110,50 @@ def unpack(packed: bytes, n_ids: int, first: int = 0, last: int | None = None) -
 
 
 def _stem(word: str) -> tuple[str, str]:
-    """A word without its final comma or full stop, in lower case if it is plain ASCII,
-    and that mark. The tokenizer cuts marks from letters and ignores case."""
-    mark = word[-1:] if word[-1:] in (",", ".") and word[:-1].isalpha() else ""
-    stem = word[:-1] if mark else word
-    return (stem.lower() if stem.isascii() and stem.isalpha() else stem), mark
+    """A word without the marks behind its letters, in lower case if it is plain ASCII,
+    and those marks. The tokenizer cuts marks from letters and ignores case."""
+    stem = word.rstrip(punctuation)
+    if not stem.isalpha():
+        return word, ""
+    return (stem.lower() if stem.isascii() else stem), word[len(stem):]
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins characters across spaces, so
-    each distinct word is encoded once and remembered."""
+    each distinct word is encoded once and remembered.
+
+    It must also ignore case and keep runs of letters whole, as word-level BPE does:
+    then a word of plain letters is a single piece, which goes to the tokenizer's
+    model at once. Other words take all of the tokenizer's steps.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
+        # What the model sees for each Latin letter.
+        letters = filter(str.isalpha, map(chr, range(256)))
+        self.letters = {ord(c): self._pieces(c)[0][0] for c in letters}
+
+    def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))
 
     def _learn(self, words: list[str]) -> None:
         stems = {word: _stem(word) for word in words if word not in self.known}
-        new = [part for part in dict.fromkeys(part for pair in stems.values() for part in pair) if part not in self.known]
-        for part, result in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[part] = struct.pack(f"<{len(result.ids)}I", *result.ids)
+        others = []
+        for part in dict.fromkeys(part for pair in stems.values() for part in pair):
+            if part in self.known:
+                continue
+            if part.isalpha() and max(part) <= "\xff":
+                piece = part if part.isascii() and part.islower() else part.translate(self.letters)
+                self.known[part] = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+            else:
+                others.append(part)
+        for part, result in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = array("I", result.ids).tobytes()
         for word, (stem, mark) in stems.items():
             self.known[word] = self.known[stem] + self.known[mark]
 
