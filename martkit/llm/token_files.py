@@ -109,11 +109,17 @@ def unpack(packed: bytes, n_ids: int, first: int = 0, last: int | None = None) -
     return ids[first - wanted.start * BLOCK_IDS:last - wanted.start * BLOCK_IDS]
 
 
+def _is_plain(word: str) -> bool:
+    """Whether a word has Latin-1 letters alone. Some others come apart into a letter and
+    an accent when the tokenizer lowers or composes them, and the accent joins marks."""
+    return word.isalpha() and (word.isascii() or max(word) <= "\xff")
+
+
 def _stem(word: str) -> tuple[str, str]:
-    """A word without the marks behind its letters, in lower case if it is plain ASCII,
-    and those marks. The tokenizer cuts marks from letters and ignores case."""
+    """A plain word without the marks behind it, in lower case if it is ASCII, and those
+    marks. The tokenizer cuts marks from letters and ignores case."""
     stem = word.rstrip(punctuation)
-    if not stem.isalpha():
+    if not _is_plain(stem):
         return word, ""
     return (stem.lower() if stem.isascii() else stem), word[len(stem):]
 
@@ -147,7 +153,7 @@ class WordEncoder:
         for part in dict.fromkeys(part for pair in stems.values() for part in pair):
             if part in self.known:
                 continue
-            if part.isalpha() and max(part) <= "\xff":
+            if _is_plain(part):
                 piece = part if part.isascii() and part.islower() else part.translate(self.letters)
                 self.known[part] = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
             else:

@@ -49,6 +49,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, out_dir):
         start += len(ids)
 
 
+def test_remembered_words_join_to_the_tokenizers_ids():
+    # Letters of several scripts and cases, a combining accent, digits, marks and spaces.
+    characters = "aestDÉéßÿµªİΣςжk\u0301\u017f7²'.,!&$<|>- \n\t\u00a0"
+    encoder, rng = token_files.WordEncoder(token_files.tokenizer_text()), random.Random(4)
+    made_up = ["".join(rng.choices(characters, k=rng.randrange(40))) for _ in range(5000)]
+    for text in [*made_up, "DON'T stop, café's dogs'!! <|endoftext|> end<|endoftext|>."]:
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, text
+
+
 def test_main_text_leaves_out_everything_else():
     article = "<h1>Title &amp; more</h1><p>First <b>bold</b>\n text, long enough to count as the core of a page.<p>Short.<ul><li>one<li>two</ul>"
     other = ('<nav><a href="/">Home</a></nav><header>Site</header><div class="cookie-notice">We use cookies, read this long text.</div>'
