@@ -1,93 +1,196 @@
-"""Drop lines that recur across documents, whatever their variable fields hold.
+"""Drop lines and passages that recur across documents, whatever their variable fields hold.
 
 Boilerplate such as notices, licences and repeated passages differs between
 documents only in a name, a date or a number. As a log parser does, a tree of fixed
 depth sorts lines by their number of tokens and their leading tokens; tokens with
 digits count as variable. Below a leaf, a template leaves one further field open,
-up to a fifth of the line wide, so every line belongs to a few templates, one for
-each place where the field can lie. Two lines that differ only there share one.
+up to a fifth of the line wide. Two lines that differ only there share a template.
 
-Counting documents for each template needs no comparison of lines with each other,
-and a template that a third of all documents hold is counted in parts.
+A passage may also be broken into short lines, or stand within longer ones. So
+consecutive lines that recur together are added up, and runs of words that recur are
+found apart from lines.
+
+Counting documents for each key needs no comparison of texts with each other, and a
+key that a third of all documents hold is counted in parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructType
 
-from martkit.llm.native import WORD, let, stored
+from martkit.llm.native import stored
+from martkit.llm.passages import PASSAGE, Words, without
 from martkit.runtime import is_broadcastable
 
-LEADING = 2
-FIELD_SHARE = 5
-# A template recurs from three documents on, and only if its words, counted once for
-# each document, reach this sum: short lines agree by chance.
+# Lines of a template recur in two documents if they make up a passage, alone or with
+# their neighbours. Shorter ones agree by chance, so they need three documents, and
+# this many words, counted once for each document.
 MIN_DOCUMENTS = 3
 MIN_WORDS = 150
 # Up to so many keys of 8 bytes are sent to all executors; more are joined by a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
 
-_VARIABLE = "[^\\x20\\x09-\\x0D]*[0-9][^\\x20\\x09-\\x0D]*"
-
-
-def line_templates(line: Column) -> Column:
-    """(n_words, keys): a line's words and the hashes of the templates it belongs to."""
-    def keys(tokens: Column) -> Column:
-        size = F.size(tokens)
-        width = F.floor(size / FIELD_SHARE).cast("int")
-        whole = F.array(F.xxhash64(size, tokens))
-
-        def open_at(start: Column) -> Column:
-            return F.xxhash64(size, start, F.slice(tokens, 1, start), F.slice(tokens, start + width + 1, size))
-
-        fields = F.transform(F.sequence(F.lit(LEADING), F.greatest(size - 1, F.lit(LEADING)), F.greatest(width, F.lit(1))), open_at)
-        return F.struct(size.alias("n_words"), F.when(width > 0, F.concat(whole, fields)).otherwise(whole).alias("keys"))
-
-    general = F.when(line.rlike("[0-9]"), F.regexp_replace(line, _VARIABLE, "0")).otherwise(line)
-    return let(F.regexp_extract_all(general, F.lit(WORD), F.lit(0)), keys)
+_DOCUMENT = ("doc_id", "text_hash")
+# So many texts are hashed in one go: enough to keep the fixed cost low.
+_PART = 100
+
+
+class _Texts:
+    """The words of several texts, with the text, the line and the word in it of each."""
+
+    def __init__(self, texts: list[str]):
+        encoded = [text.encode() for text in texts]
+        self.words = Words(b"\n".join(encoded))
+        begins = np.cumsum([0, *(len(text) + 1 for text in encoded[:-1])])
+        self.of_word = np.searchsorted(begins, self.words.start, side="right") - 1
+        self.of_line = self.of_word[self.words.first]
+        self.first_word = np.searchsorted(self.of_word, np.arange(len(texts)))
+        self.first_line = np.searchsorted(self.of_line, np.arange(len(texts)))
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(word, key, anchor) of the passages that lie within one text."""
+        key, anchor = self.words.passages()
+        word = np.flatnonzero(self.of_word[:len(key)] == self.of_word[len(self.of_word) - len(key):])
+        return word, key[word], anchor[word]
+
+
+def _rows_of(docs: DataFrame, numbers: dict, of_texts: Callable[..., tuple]) -> DataFrame:
+    """Rows for documents (doc_id, text_hash, text and what else ``of_texts`` takes):
+    ``of_texts`` gives the place of each row's document, and an array for each of ``numbers``."""
+    schema = StructType([docs.schema[name] for name in _DOCUMENT])
+    for name, kind in numbers.items():
+        schema = schema.add(name, kind)
+    types = [pa.int32() if isinstance(kind, IntegerType) else pa.int64() for kind in numbers.values()]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, _PART):
+                batch = whole.slice(at, _PART)
+                of, *arrays = of_texts(*(column.to_pylist() for column in batch.columns[2:]))
+                of = pa.array(of)
+                yield pa.RecordBatch.from_arrays(
+                    [*(column.take(of) for column in batch.columns[:2]), *(pa.array(v, t) for v, t in zip(arrays, types))],
+                    names=[*_DOCUMENT, *numbers])
+
+    return docs.mapInArrow(rows, schema)
+
+
+def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """(text, line, n_words, key): the templates of each line, counted among those with
+    words, and the anchors of each text's passages, with line -1."""
+    parts = _Texts(texts)
+    line, key = parts.words.templates()
+    of = parts.of_line[line]
+    word, _, anchor = parts.passages()
+    in_text = parts.of_word[word]
+    new = np.ones(len(word), bool)
+    new[1:] = (anchor[1:] != anchor[:-1]) | (in_text[1:] != in_text[:-1])
+    none = np.zeros(new.sum(), np.int64)
+    return (np.concatenate([of, in_text[new]]), np.concatenate([line - parts.first_line[of], none - 1]),
+            np.concatenate([parts.words.size[line], none]), np.concatenate([key, anchor[new]]))
+
+
+def _passages_at(texts: list[str], anchors: list[list[int]], lines: list[list[int] | None]) -> tuple[np.ndarray, ...]:
+    """(text, word, key): the passages that have one of the anchors, but for those
+    within the given lines, which go anyway."""
+    parts = _Texts(texts)
+    word, key, anchor = parts.passages()
+    stays = np.ones(len(parts.words.size), bool)
+    for first, of_text in zip(parts.first_line, lines):
+        stays[first + np.asarray(of_text or [], int)] = False
+    before = np.concatenate([[0], np.cumsum(np.repeat(stays, parts.words.size))])
+    wanted = np.isin(anchor, np.concatenate([np.asarray(a, np.int64) for a in anchors])) & (before[word + PASSAGE] > before[word])
+    word, key = word[wanted], key[wanted]
+    of = parts.of_word[word]
+    return of, word - parts.first_word[of], key
+
+
+def _joined(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(F.broadcast(keys) if is_broadcastable(keys, MAX_BROADCAST_KEYS) else keys, "key")
+
+
+def _recurring_lines(members: DataFrame) -> DataFrame:
+    """(at, line): lines whose template recurs and stands in an earlier document or line."""
+    by_document = members.groupBy("key", "at").agg(F.min("line").alias("line"), F.max("n_words").alias("n_words"))
+    templates = by_document.groupBy("key").agg(
+        F.count("*").alias("documents"), F.min(F.struct("at", "line")).alias("first"), F.max("n_words").alias("n_words"))
+    n = F.col("n_words")
+    alone = (n >= PASSAGE) | (F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") * n >= MIN_WORDS)
+    recurring = stored(templates.where("documents > 1").select("key", "first", alone.alias("alone")), "templates")
+    later = members.join(recurring, "key").where(F.struct("at", "line") > F.col("first")).groupBy("at", "line", "first").agg(
+        F.max("n_words").alias("n_words"), F.max("alone").alias("alone"))
+    # The others count with those that follow each other both here and in the document
+    # where they stand first. Lines that go anyway join them but add no words.
+    together = ["at", "first.at", F.col("line") - F.col("first.line")]
+    place = F.col("line") - F.row_number().over(Window.partitionBy(*together).orderBy("line"))
+    words = F.sum(F.when(F.col("alone"), 0).otherwise(n)).over(Window.partitionBy(*together, "run"))
+    runs = later.withColumn("run", place).withColumn("words", words)
+    return runs.where(F.col("alone") | (F.col("words") >= PASSAGE)).select("at", "line")
+
+
+def _recurring_passages(docs: DataFrame, anchors: DataFrame, lines: DataFrame) -> DataFrame:
+    """(at, word): where passages start that stand in an earlier document, without those
+    in ``lines`` (at, line)."""
+    wanted = stored(anchors.withColumn("line", F.lit(None).cast("int")).unionByName(lines.withColumn("key", F.lit(None).cast("long")))
+                    .groupBy("at").agg(F.collect_set("key").alias("anchors"), F.collect_set("line").alias("lines"))
+                    .where(F.size("anchors") > 0), "passage-anchors")
+    same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
+    texts = docs.join(wanted, same).select(*_DOCUMENT, "text", "anchors", "lines")
+    places = stored(_rows_of(texts, {"word": IntegerType(), "key": LongType()}, _passages_at).select(
+        F.struct(*_DOCUMENT).alias("at"), "word", "key"), "passages")
+    firsts = stored(places.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where(
+        F.col("first") < F.col("last")).select("key", "first"), "passage-firsts")
+    return _joined(places, firsts).where(F.col("at") > F.col("first")).select("at", "word")
+
+
+def recurring_parts(docs: DataFrame) -> DataFrame:
+    """(at, lines, words): for each document (doc_id, text_hash), the lines to drop,
+    counted among those with words, and the words where passages to drop start.
+
+    The first line of a template and the first copy of a passage, by doc_id, always
+    stay, so no content disappears.
+    """
+    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    keyed = stored(_rows_of(texts, {"line": IntegerType(), "n_words": IntegerType(), "key": LongType()}, text_keys), "template-keys")
+    # Nearly all keys occur once. Counting them alone keeps the large shuffle to two
+    # numbers a row; only what may recur is looked at with its place.
+    often = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "template-candidates")
+    members = stored(_joined(keyed, often).select(F.struct(*_DOCUMENT).alias("at"), "line", "n_words", "key"), "template-members")
+    lines = stored(_recurring_lines(members.where("line >= 0")).distinct(), "recurring-lines")
+    passages = _recurring_passages(texts, members.where("line < 0").select("at", "key"), lines)
+    return lines.withColumn("word", F.lit(None).cast("int")).unionByName(
+        passages.withColumn("line", F.lit(None).cast("int"))).groupBy("at").agg(
+        F.collect_set("line").alias("lines"), F.collect_set("word").alias("words"))
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, drop): the lines of each document, counted from 0, whose
-    template recurs and stands in an earlier document or line.
+def _cut(text: Column, lines: Column, words: Column) -> Column:
+    @F.pandas_udf("text string, dropped int")
+    def cut(texts: pd.Series, lines: pd.Series, words: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([(None, 0) if text is None else without(text, np.asarray(a, int), np.asarray(b, int))
+                             for text, a, b in zip(texts, lines, words)], columns=["text", "dropped"])
 
-    The first line of a template, by doc_id, always stays, so no content disappears.
-    """
-    lines = docs.where("text is not null").select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    keyed = stored(lines.where(F.col("line").rlike(WORD)).select(
-        F.struct("doc_id", "text_hash", "line_no").alias("at"), line_templates(F.col("line")).alias("line")), "template-keys").select("at", "line.*")
-    # Nearly all keys occur once. Counting them alone keeps the large shuffle to two
-    # numbers a row; only lines that may recur are looked at with their places.
-    often = stored(keyed.select("n_words", F.explode("keys").alias("key")).groupBy("key").agg(
-        F.count("*").alias("lines"), F.sum("n_words").alias("words")).where(
-        (F.col("lines") >= MIN_DOCUMENTS) & (F.col("words") >= MIN_WORDS)).select("key"), "template-candidates")
-    if is_broadcastable(often, MAX_BROADCAST_KEYS):
-        often = F.broadcast(often)
-    members = stored(keyed.select("at", "n_words", F.explode("keys").alias("key")).join(often, "key"), "template-members")
-    by_document = members.groupBy("key", "at.doc_id", "at.text_hash").agg(F.min("at").alias("at"), F.max("n_words").alias("n_words"))
-    templates = by_document.groupBy("key").agg(
-        F.count("*").alias("documents"), F.min("at").alias("first"), F.max("n_words").alias("n_words"))
-    recurring = stored(templates.where(
-        (F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") * F.col("n_words") >= MIN_WORDS)).select("key", "first"), "templates")
-    return (members.join(recurring, "key").where(F.col("at") > F.col("first"))
-            .groupBy("at.doc_id", "at.text_hash").agg(F.collect_set("at.line_no").alias("drop")))
+    return cut(text, lines, words)
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) without recurring lines, plus
-    ``n_dropped``, the number of lines dropped. An existing column of that name is
+    """``docs`` (doc_id, text and any other columns) without recurring lines and
+    passages, plus ``n_dropped``, the number of lines dropped. A line that holds more
+    than a recurring passage stays without it. An existing column of that name is
     replaced. NULL and empty texts stay as they are; a text may become empty. Rows
     that share doc_id and text count as one document.
     """
-    drops = recurring_lines(docs.select("doc_id", "text")).select(F.struct("doc_id", "text_hash").alias("of"), "drop")
+    parts = stored(recurring_parts(docs.select("doc_id", "text")), "recurring-parts")
     rows = docs.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("of.doc_id")) & (F.xxhash64("row.text") == F.col("of.text_hash"))
-    joined = rows.join(drops, same, "left")
-    kept = let(F.split("row.text", "\n", -1), lambda lines: F.array_join(F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drop")), lambda i: lines[i]), "\n"))
-    text = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept)
-    found = joined.select("row", text.alias("kept"), F.coalesce(F.size("drop"), F.lit(0)).alias("dropped"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("at.doc_id")) & (F.xxhash64("row.text") == F.col("at.text_hash"))
+    touched = F.col("lines").isNotNull()
+    found = rows.join(parts, same, "left").withColumn("cut", _cut(F.when(touched, F.col("row.text")), F.col("lines"), F.col("words")))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_dropped")]
-    return found.select(*others, F.col("kept").alias("text"), F.col("dropped").alias("n_dropped"))
+    return found.select(*others, F.when(touched, F.col("cut.text")).otherwise(F.col("row.text")).alias("text"),
+                        F.coalesce("cut.dropped", F.lit(0)).alias("n_dropped"))

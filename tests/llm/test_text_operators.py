@@ -125,6 +125,28 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def words_apart(seed: int, count: int) -> list[str]:
+    """Made-up words that no other seed gives."""
+    rng = random.Random(seed)
+    return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(count)]
+
+
+def test_passages_in_two_documents_go_whatever_their_line_breaks(spark):
+    passage, own = words_apart(0, 60), [" ".join(words_apart(i, 20)) for i in range(1, 9)]
+
+    def broken(width: int) -> str:
+        return "\n".join(" ".join(passage[i:i + width]) for i in range(0, 60, width))
+
+    named = [" ".join(words_apart(50 + i, 12)) for i in range(5)]
+    letters = [[line.replace(line.split()[5], name) for line in named] for name in ("anna", "bert")]
+    texts = [f"{own[0]}\n{broken(60)}", f"{own[1]}\n{broken(60)}\nend", f"{own[2]}\n{broken(12)}\n", f"{own[3]} {broken(60)} {own[4]}",
+             "\n".join([own[5], *letters[0]]), "\n".join([own[6], *letters[1]]), " ".join(passage[:50]), f"{own[7]}\n{letters[0][0]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: (f"{own[1]}\nend", 1), 2: (f"{own[2]}\n", 5), 3: (f"{own[3]} {own[4]}", 0),
+                   4: (texts[4], 0), 5: (own[6], 5), 6: (texts[6], 0), 7: (texts[7], 0)}
+
+
 def test_mix_meets_targets_and_repeats_exactly(spark):
     sized = spark.createDataFrame([(i, ["big", "mid", "small", None][min(i % 9, 3)] if i % 2 else "big", i % 50) for i in range(3000)],
                                   "doc_id long, source string, size long")
