@@ -3,8 +3,9 @@
 Boilerplate such as notices, licences and repeated passages differs between
 documents only in a name, a date or a number. As a log parser does, a tree of fixed
 depth sorts lines by their number of tokens and their leading tokens; tokens with
-digits count as variable. Below a leaf, a template leaves one further field open,
-up to a fifth of the line wide. Two lines that differ only there share a template.
+digits count as variable. Below a leaf, a template leaves one further field open. The
+fields overlap, so every variable part of up to a fifth of the line lies within one,
+and two lines that differ only there share a template.
 
 A passage may also be broken into short lines, or stand within longer ones. So
 consecutive lines that recur together are added up, and runs of words that recur are

@@ -62,7 +62,8 @@ class Words:
         """(line, key) for the templates of each line: the whole line, and the line with
         one field left open at each place.
 
-        A field is up to a fifth of the line wide.
+        A variable part may be up to a fifth of the line long. Fields start that far
+        apart and are nearly twice as long, so every such part lies within one of them.
         """
         first, size = self.first, self.size
         place = np.arange(len(self.hash)) - np.repeat(first, size)
@@ -73,7 +74,7 @@ class Words:
         fields = np.where(longest > 0, (size - 1 - LEADING) // np.maximum(longest, 1) + 1, 0)
         line = np.repeat(np.arange(len(size)), fields)
         start = LEADING + (np.arange(len(line)) - np.repeat(np.cumsum(fields) - fields, fields)) * longest[line]
-        end = np.minimum(start + longest[line], size[line])
+        end = np.minimum(start + 2 * longest[line] - 1, size[line])
         rest = whole[line] - (sums[first[line] + end] - sums[first[line] + start])
         kinds = _mix(size.astype(np.uint64) * _A)
         return (np.concatenate([np.arange(len(size)), line]),

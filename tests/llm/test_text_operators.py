@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import line_templates, mixing, quality, secret_scan, simhash
 from martkit.llm.native import WORD, sums_before
+from martkit.llm.passages import Words
 
 DOCS = "doc_id long, lang string, source string, text string"
 PROSE = ("morning light fell over quiet hills while two farmers walked slowly towards the old stone bridge and talked "
@@ -147,6 +148,14 @@ def test_passages_in_two_documents_go_whatever_their_line_breaks(spark):
                    4: (texts[4], 0), 5: (own[6], 5), 6: (texts[6], 0), 7: (texts[7], 0)}
 
 
+@pytest.mark.parametrize("size", [5, 11, 15, 19, 40])
+def test_a_variable_part_may_stand_anywhere_after_the_leading_words(size):
+    line, part = words_apart(0, size), size // 5
+    for at in range(2, size - part + 1):
+        keys = [set(Words(" ".join([*line[:at], *words_apart(i, part), *line[at + part:]]).encode()).templates()[1].tolist()) for i in (1, 2)]
+        assert keys[0] & keys[1], at
+
+
 def test_mix_meets_targets_and_repeats_exactly(spark):
     sized = spark.createDataFrame([(i, ["big", "mid", "small", None][min(i % 9, 3)] if i % 2 else "big", i % 50) for i in range(3000)],
                                   "doc_id long, source string, size long")
