@@ -41,10 +41,10 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class _Block:
     """A block element with its texts and child blocks in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "tags", "links", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "parts", "tags", "links", "chars", "link_chars", "other", "marked")
 
-    def __init__(self, tag: str, parent: _Block | None):
-        self.tag, self.parent, self.parts = tag, parent, []
+    def __init__(self, tag: str, parent: _Block | None, other: bool = False, marked: bool = False):
+        self.tag, self.parent, self.parts, self.other, self.marked = tag, parent, [], other, marked
         self.tags, self.links, self.chars, self.link_chars = 1, 0, 0, 0
 
     def within(self, *tags: str) -> bool:
@@ -54,26 +54,22 @@ class _Block:
         return block is not None
 
 
-def _is_other(tag: str, attributes: str, inside: _Block) -> bool:
-    """Whether an element is something else than article text."""
-    if tag in OTHER_TAGS:
-        return True
-    if tag == "header":
-        return not inside.within("article", "main")
+def _is_other(tag: str, inside: _Block) -> bool:
+    """Whether an element is something else than article text by its tag."""
+    return tag in OTHER_TAGS or tag == "header" and not inside.within("article", "main")
+
+
+def _is_marked(tag: str, attributes: str) -> bool:
+    """Whether an element's names suggest something else than article text."""
     if tag in ("body", "main", "article") or "=" not in attributes:
         return False
     return any(word.lower() in OTHER_WORDS for names in _NAMES.findall(attributes) for word in _WORDS.findall(names))
 
 
 def _skip(html: str, tag: str, start: int) -> int:
-    """Where a left-out element ends; elements of the same name may nest in it."""
-    marks = re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I)
-    depth = 1
-    for mark in marks.finditer(html, start):
-        depth += -1 if mark[1] else tag not in HIDDEN
-        if depth == 0:
-            return mark.end()
-    return len(html)
+    """Where a hidden element ends."""
+    mark = re.compile(rf"</{re.escape(tag)}(?=[\s/>]|\Z)[^>]*+(?:>|\Z)", re.I).search(html, start)
+    return mark.end() if mark else len(html)
 
 
 def _parse(html: str) -> list[_Block]:
@@ -97,11 +93,9 @@ def _parse(html: str) -> list[_Block]:
         if not tag:
             continue
         closing = bool(mark[1])
-        if tag in HIDDEN or tag in BLOCKS and not closing and _is_other(tag, mark[3], current):
+        if tag in HIDDEN:
             if not closing and not mark[3].endswith("/"):
                 at = _skip(html, tag, at)
-            if tag in BLOCKS:
-                current.parts.append(None)
         elif tag == "body":
             continue
         elif tag in BLOCKS:
@@ -113,7 +107,7 @@ def _parse(html: str) -> list[_Block]:
             if block is not top and block.tag in ends:
                 current = block.parent
             if not closing:
-                block = _Block(tag, current)
+                block = _Block(tag, current, _is_other(tag, current), _is_marked(tag, mark[3]))
                 current.parts.append(block)
                 blocks.append(block)
                 if tag != "hr":
@@ -127,6 +121,18 @@ def _parse(html: str) -> list[_Block]:
                 current.parts.append(" ")
 
 
+def _without_others(blocks: list[_Block]) -> list[_Block]:
+    """The blocks that may be article text, taken out of their parents' parts."""
+    gone = set()
+    for block in blocks:
+        if block.parent in gone or block.other or block.marked:
+            gone.add(block)
+    kept = [block for block in blocks if block not in gone]
+    for block in kept:
+        block.parts = [None if part in gone else part for part in block.parts]
+    return kept
+
+
 def _is_link_list(block: _Block) -> bool:
     return block.links >= 3 and 3 * block.link_chars >= 2 * block.chars
 
@@ -137,7 +143,7 @@ def main_text(html: str | None) -> str:
     Character references are decoded and white space within a block becomes one
     space. NULL, empty pages and pages without text give an empty text.
     """
-    blocks = _parse(html or "")
+    blocks = _without_others(_parse(html or ""))
     sums = {}
     density = {}
     for block in reversed(blocks):  # children come before their parents

@@ -73,6 +73,18 @@ def test_main_text_leaves_out_everything_else():
     assert main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def paragraphs(letter: str, count: int, size: int) -> list[str]:
+    return [letter * size + str(i) for i in range(count)]
+
+
+@pytest.mark.parametrize("page", [
+    "<p class='notice'>Sale<p>{}<p>{}", "<ul><li class='ad'>Sale<li>{}<li>{}</ul>", "<div><p class='ad'>Sale</div><p>{}<p>{}",
+    "<dl><dt class='ad'>Sale<dd>{}<dd>{}</dl>", "<table><tr class='ad'><td>Sale<tr><td>{}<tr><td>{}</table>"])
+def test_left_out_elements_may_lack_their_end_tag(page):
+    texts = paragraphs("a", 2, 100)
+    assert main_text("<body>" + page.format(*texts)).split() == texts
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((40, 24))
