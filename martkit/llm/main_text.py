@@ -7,7 +7,7 @@ there up to the body gives the threshold: its least dense element is where other
 content begins, so everything below that element on the path is the main text.
 
 Elements that are no article text by their tag or their class names are left out
-before anything is counted.
+before anything is counted, unless they only wrap the article.
 """
 
 from __future__ import annotations
@@ -122,10 +122,27 @@ def _parse(html: str) -> list[_Block]:
 
 
 def _without_others(blocks: list[_Block]) -> list[_Block]:
-    """The blocks that may be article text, taken out of their parents' parts."""
-    gone = set()
+    """The blocks that may be article text, taken out of their parents' parts.
+
+    A block that only its names mark stays if it holds a main element, the page's first
+    article or an h1, or most of the text of a page that has none of these.
+    """
+    gone, text, signs, articles = set(), {}, {}, 0
+    for block in blocks:
+        if block.parent in gone or block.other:
+            gone.add(block)
+            continue
+        articles += block.tag == "article"
+        text[block] = block.chars - block.link_chars
+        signs[block] = block.tag in ("main", "h1") or block.tag == "article" and articles == 1
+    for block in reversed(blocks[1:]):
+        if block not in gone:
+            text[block.parent] += text[block]
+            signs[block.parent] |= signs[block]
+    top = blocks[0]
     for block in blocks:
-        if block.parent in gone or block.other or block.marked:
+        if block.parent in gone or block.marked and block not in gone and not (
+                signs[block] or not signs[top] and 2 * text[block] > text[top]):
             gone.add(block)
     kept = [block for block in blocks if block not in gone]
     for block in kept:

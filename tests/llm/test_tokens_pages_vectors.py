@@ -85,6 +85,15 @@ def test_left_out_elements_may_lack_their_end_tag(page):
     assert main_text("<body>" + page.format(*texts)).split() == texts
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "site has-sidebar", "post no-comments"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_with_telling_names_keep_their_article(name, inner):
+    texts = paragraphs("a", 3, 200)
+    side = '<div class="sidebar"><p>' + "s" * 90 + "</div>"
+    page = f"<body><div class='{name}'><{inner}><p>{'<p>'.join(texts)}</{inner}>{side}</div>"
+    assert main_text(page).split() == texts
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((40, 24))
