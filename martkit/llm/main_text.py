@@ -5,6 +5,8 @@ tag it holds. Articles are dense, menus and link lists are not. The element whos
 parts have the largest sum of densities is the core of the article. The path from
 there up to the body gives the threshold: its least dense element is where other
 content begins, so everything below that element on the path is the main text.
+Where blocks beside it have paragraphs as dense as that element, the article is split
+between them, and the lowest element that holds them all is taken.
 
 Elements that are no article text by their tag or their class names are left out
 before anything is counted, unless they only wrap the article.
@@ -41,11 +43,12 @@ _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 class _Block:
     """A block element with its texts and child blocks in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "tags", "links", "chars", "link_chars", "other", "marked")
+    __slots__ = ("tag", "parent", "parts", "tags", "links", "chars", "link_chars", "other", "marked", "text_chars", "text_tags")
 
     def __init__(self, tag: str, parent: _Block | None, other: bool = False, marked: bool = False):
         self.tag, self.parent, self.parts, self.other, self.marked = tag, parent, [], other, marked
         self.tags, self.links, self.chars, self.link_chars = 1, 0, 0, 0
+        self.text_chars, self.text_tags = 0, 0  # of the blocks with text of their own
 
     def within(self, *tags: str) -> bool:
         block = self
@@ -165,10 +168,12 @@ def main_text(html: str | None) -> str:
     density = {}
     for block in reversed(blocks):  # children come before their parents
         own = block.chars - block.link_chars
+        if own:
+            block.text_chars, block.text_tags = block.text_chars + own, block.text_tags + block.tags
         children = [part for part in block.parts if isinstance(part, _Block)]
         sums[block] = own + sum(density[child] for child in children)
         for child in children:
-            for name in ("tags", "links", "chars", "link_chars"):
+            for name in ("tags", "links", "chars", "link_chars", "text_chars", "text_tags"):
                 setattr(block, name, getattr(block, name) + getattr(child, name))
         density[block] = (block.chars - block.link_chars) / block.tags
     core = max(blocks, key=sums.__getitem__)
@@ -176,7 +181,14 @@ def main_text(html: str | None) -> str:
     while path[-1].parent is not None:
         path.append(path[-1].parent)
     least = min(range(len(path)), key=lambda i: (density[path[i]], -i))
-    chosen = path[max(0, least - 1)]
+    cover = max(0, least - 1)
+    for i in range(cover + 1, len(path)):
+        if path[i - 1].tag in ("article", "main"):
+            break
+        beside = [part for part in path[i].parts if isinstance(part, _Block) and part is not path[i - 1]]
+        if any(part.text_chars and part.text_chars >= density[path[least]] * part.text_tags for part in beside):
+            cover = i
+    chosen = path[cover]
 
     texts, run = [], []
     todo = [chosen]

@@ -94,6 +94,14 @@ def test_wrappers_with_telling_names_keep_their_article(name, inner):
     assert main_text(page).split() == texts
 
 
+def test_an_article_split_into_blocks_stays_whole():
+    first, second = paragraphs("a", 3, 300), paragraphs("b", 2, 200)
+    parts = "".join(f"<section><p>{'</p><p>'.join(texts)}</p></section>" for texts in (first, second))
+    assert main_text(f"<body>{parts}</body>").split() == first + second
+    outside = "<div>" + "o" * 900 + "</div>"
+    assert main_text(f"<body><article>{parts}</article>{outside}</body>").split()[:5] == first + second
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((40, 24))
