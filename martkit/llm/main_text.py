@@ -153,8 +153,11 @@ def _without_others(blocks: list[_Block]) -> list[_Block]:
     return kept
 
 
-def _is_link_list(block: _Block) -> bool:
-    return block.links >= 3 and 3 * block.link_chars >= 2 * block.chars
+def _is_menu(block: _Block) -> bool:
+    """Whether a block that stands before all text is a menu. Elsewhere, and anywhere in
+    an article, lists of links are sources or references."""
+    return (block.tag != "p" and block.links >= 3 and 3 * block.link_chars >= 2 * block.chars
+            and not block.within("article", "main"))
 
 
 def main_text(html: str | None) -> str:
@@ -190,7 +193,7 @@ def main_text(html: str | None) -> str:
             cover = i
     chosen = path[cover]
 
-    texts, run = [], []
+    texts, run, started = [], [], False
     todo = [chosen]
     while todo:
         part = todo.pop()
@@ -199,7 +202,8 @@ def main_text(html: str | None) -> str:
             continue
         texts.append("".join(run))
         run = []
-        if part is not None and (part is chosen or not _is_link_list(part)):
+        started = started or bool(texts[-1].strip())
+        if part is not None and (part is chosen or started or not _is_menu(part)):
             todo += [None, *reversed(part.parts)]
     texts.append("".join(run))
     cleaned = (" ".join(unescape(text).split()) for text in texts)

@@ -102,6 +102,15 @@ def test_an_article_split_into_blocks_stays_whole():
     assert main_text(f"<body><article>{parts}</article>{outside}</body>").split()[:5] == first + second
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_link_rich_parts_of_an_article_stay(tag):
+    links = [f"<a href='/{i}'>source{i}</a>" for i in range(4)]
+    menu = f"<ul><li>{'<li>'.join(links)}</ul>".replace("source", "menu")
+    body = f"<p>{'a' * 300}</p><p>See {' '.join(links)}</p><ul><li>{'<li>'.join(links)}</ul>"
+    found = main_text(f"<body>{menu if tag == 'div' else ''}<{tag}>{body}</{tag}>").split()
+    assert found == ["a" * 300, "See", *[f"source{i}" for i in range(4)] * 2]
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((40, 24))
