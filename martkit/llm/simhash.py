@@ -128,26 +128,47 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return store.join(look_up, (store["key"] == look_up["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b")
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, group) for distinct fingerprints: the smallest one that links reach."""
+    parts = connected_components(link_fingerprints(prints, max_bits))
+    return prints.join(parts, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs`` (doc_id, text).
 
     Documents are in one component when a chain of links joins them; component_id is
-    the smallest doc_id in it. Texts without words, NULL included, have fingerprint
-    0 and link like any other. Copies share a fingerprint and are compared once.
+    the smallest doc_id in it, NULL if it has none. Texts without words, NULL included,
+    have fingerprint 0 and link like any other. Copies share a fingerprint and are
+    compared once.
     """
     prints = stored(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
     firsts = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
-    links = link_fingerprints(firsts, max_bits)
-    named = (links.join(firsts.withColumnsRenamed({"fingerprint": "a", "first": "node_a"}), "a")
-             .join(firsts.withColumnsRenamed({"fingerprint": "b", "first": "node_b"}), "b"))
-    parts = connected_components(named.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
-    homes = firsts.join(parts, F.col("first") == F.col("node"), "left").select(
-        F.col("fingerprint").alias("of_print"), F.coalesce("component", "first").alias("component_id"))
+    groups = stored(firsts.join(_groups(firsts.select("fingerprint"), max_bits), "fingerprint"), "simhash-groups")
+    ids = groups.groupBy("group").agg(F.min("first").alias("component_id"))
+    homes = groups.join(ids, "group").select(F.col("fingerprint").alias("of_print"), "component_id")
     return prints.join(homes, F.col("fingerprint") == F.col("of_print"), "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents (doc_id, text and any other columns) without near-duplicates: of
-    each component the one with the smallest doc_id stays, unchanged."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    each component one row stays, unchanged. It is the one with the smallest doc_id;
+    rows without doc_id come last, and a hash of the text decides between equal ids."""
+    text_hash = F.xxhash64("text")
+    prints = stored(docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text")).alias("fingerprint"))
+                    .groupBy("fingerprint", "doc_id", "text_hash").agg(F.count("*").alias("copies")), "simhash")
+    distinct = stored(prints.select("fingerprint").distinct(), "simhash-distinct")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies")
+    first = stored(prints.join(_groups(distinct, MAX_BITS), "fingerprint").groupBy("group").agg(F.min(order).alias("first"))
+                   .select("first"), "simhash-first")
+
+    def rows(firsts: DataFrame) -> DataFrame:
+        same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (text_hash == F.col("first.text_hash"))
+        return docs.join(firsts, same, "left_semi")
+
+    repeated = first.where("first.copies > 1")
+    if repeated.isEmpty():
+        return rows(first)
+    # Whole rows that occur more than once are few; only they are dealt out again.
+    return rows(first.where("first.copies = 1")).unionByName(rows(repeated).dropDuplicates(["doc_id", "text"]))

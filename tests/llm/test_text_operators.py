@@ -126,6 +126,13 @@ def test_recurring_lines_go_but_for_the_first(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
+    a, b, c, d = (prose(i, 300) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, c), (7, d), (None, d), (8, c)]
+    got = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
+
+
 def words_apart(seed: int, count: int) -> list[str]:
     """Made-up words that no other seed gives."""
     rng = random.Random(seed)
