@@ -36,6 +36,7 @@ MEASURES = {
 }
 SPREADS = 4.0
 MIN_GROUP = 200
+CORPUS_LEVEL = 2  # after a source and its language
 
 _LEAST = 1e-3
 _GROWTH = 1.04
@@ -99,8 +100,8 @@ def thresholds(measured: DataFrame) -> DataFrame:
     """(lang, source, limits): the highest value of each measure a group allows.
 
     Documents that fail the fixed rules do not count. A group with fewer than
-    MIN_GROUP others takes its limits from its language, then from all documents;
-    a corpus smaller than that has no limits (NULL).
+    MIN_GROUP others takes its limits from its language, then from all documents,
+    however few. Without any such document there are no limits (NULL).
     """
     each = F.array(*[F.struct(F.lit(name).alias("measure"), _bucket(F.expr(share)).alias("bucket"))
                      for name, (share, _) in MEASURES.items()])
@@ -118,7 +119,7 @@ def thresholds(measured: DataFrame) -> DataFrame:
         quantile(0.5).alias("mid"), quantile(0.75).alias("high"), F.max("all").alias("documents"))
     least = reduce(lambda rest, m: F.when(F.col("measure") == m[0], m[1][1]).otherwise(rest), MEASURES.items(), F.lit(None))
     limited = found.withColumn("limit", F.col("mid") + F.greatest(least, SPREADS * (F.col("high") - F.col("mid"))))
-    limits = limited.where(F.col("documents") >= MIN_GROUP).groupBy("key").agg(
+    limits = limited.where((F.col("documents") >= MIN_GROUP) | (F.col("key.level") == CORPUS_LEVEL)).groupBy("key").agg(
         *[F.max(F.when(F.col("measure") == name, F.col("limit"))).alias(name) for name in MEASURES])
 
     groups = measured.select("lang", "source").distinct()

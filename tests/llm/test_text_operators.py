@@ -133,6 +133,13 @@ def test_one_row_of_each_group_stays_without_or_with_repeated_ids(spark):
     assert sorted(map(tuple, got), key=str) == sorted([(None, a), (None, b), (7, c), (7, d)], key=str)
 
 
+def test_small_corpora_have_limits_too(spark):
+    rows = [(i, "en", "news", prose(i, 80)) for i in range(60)]
+    junk = [(100 + i, "en", "news", prose(i, 80).replace(" ", "### ")) for i in range(3)]  # made up
+    kept = quality.keep_good(spark.createDataFrame([*rows, *junk], DOCS))
+    assert {r["doc_id"] for r in kept.collect()} == {r[0] for r in rows}
+
+
 def words_apart(seed: int, count: int) -> list[str]:
     """Made-up words that no other seed gives."""
     rng = random.Random(seed)
