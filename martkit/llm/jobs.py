@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import byte_bpe, line_templates, main_text, mixing, quality, secret_scan, simhash, token_files, vectors
+from martkit.llm import (
+    byte_bpe,
+    infill,
+    line_templates,
+    main_text,
+    mixing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    token_files,
+    vectors,
+)
 from martkit.llm.native import share_code, stored, word_count
 from martkit.runtime import new_run_dir
 from martkit.sources.tables import TableSource
@@ -90,3 +102,29 @@ def distinct_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return line_templates.drop_recurring_lines(docs).select("doc_id", "n_dropped", "text")
+
+
+def document_shards(spark: SparkSession, source_dir: str, shards: int = 24) -> DataFrame:
+    """The shard of every document and its place there, and the shard it would move to
+    if there were one more."""
+    docs = _table(spark, source_dir, "documents")
+    placed = docs.select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("key").alias("law"),
+        sharding.shard_of(F.col("doc_id"), [1] * shards).alias("shard"),
+        sharding.shard_of(F.col("doc_id"), [1] * (shards + 1)).alias("grown_shard"))
+    return sharding.numbered(placed).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def infill_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, as digests, and restored again."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, source_dir, "documents").select("doc_id", text.alias("text"), infill.draws(F.col("doc_id")).alias("drawn"))
+    formed = docs.withColumn("form", infill.form_of(F.col("text"), F.col("drawn")))
+    arranged = F.when(F.col("form") != infill.PLAIN, F.col("text"))
+    parts = infill.cut(arranged, F.col("drawn")[0], F.col("drawn")[1])
+    output = formed.withColumn("parts", parts).withColumn("output", infill.arranged(F.col("text"), F.col("form"), F.col("parts")))
+    return output.select(
+        "doc_id", F.length("text").cast("long").alias("n"), "form", "parts.prefix_chars", "parts.middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
