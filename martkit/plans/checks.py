@@ -13,14 +13,15 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from martkit.functions.clock import clock_minutes
 from martkit.operators import quality as q
 from martkit.operators.star import maybe_broadcast
-from martkit.plans.measures import is_completed
+from martkit.operators.stored_checks import check_loads, running_report, store_results
+from martkit.plans.measures import flight_date, is_completed
 from martkit.plans.tables import (
     AIRLINE_SPEC,
     AIRPORT_SCHEMA,
@@ -86,6 +87,13 @@ def read_back_csv(spark: SparkSession, root: str, name: str, run_date, schema) -
     return read_snapshot(spark, root, name, run_date, schema=found, fmt="csv")
 
 
+def expected_rows(flights: DataFrame, airlines: DataFrame) -> int:
+    """Rows a fact should have: one for each flight, and one for each listed carrier
+    whose code no flight has."""
+    used = flights.select(F.col("airline").alias("used")).where("used is not null").distinct()
+    return flights.count() + airlines.join(used, F.col("iata_code") == F.col("used"), "left_anti").count()
+
+
 def run_result_suite(spark: SparkSession, csv_root: str, run_date, expected_fact_rows: int,
                      expected_dimension_rows: int, first_position: int = 1) -> DataFrame:
     """Checks on the fact and dimension CSV snapshots as read back from storage.
@@ -112,27 +120,41 @@ def result_check_suite(spark: SparkSession, source_dir: str, run_date: dt.date |
     run the seven result checks on the copies. With ``raise_on_failure``, failed
     checks raise once after all ran.
 
-    Without explicit expectations, the expected counts are those of the
-    freshly built fact and of the airport source, so the check catches rows
-    lost or added between build and storage.
+    Without explicit expectations, the fact should have a row for each flight and each
+    carrier without flights, and the dimension one for each airport. So the check finds
+    rows that were lost, and those that a repeated carrier code added.
     """
     src = sources(spark, source_dir)
     run_date = run_date or dt.date.today()
     layout = PublishLayout.under(output_root or new_run_dir(spark, "result-checks"))
-    # The rows handed to the writer are counted while they are written, so the
-    # default expectation costs no second build of the fact.
-    written = Observation("written")
-    fact = build_fact(src.flights(), src.airlines()).observe(written, F.count(F.lit(1)).alias("rows"))
-    write_snapshot(fact, layout.csv_root, FACT_NAME, run_date, fmt="csv")
+    write_snapshot(build_fact(src.flights(), src.airlines()), layout.csv_root, FACT_NAME, run_date, fmt="csv")
     write_snapshot(src.airports(), layout.csv_root, DIMENSION_NAME, run_date, fmt="csv")
     if expected_fact_rows is None:
-        expected_fact_rows = written.get["rows"]
+        expected_fact_rows = expected_rows(src.flights(), src.airlines())
     if expected_dimension_rows is None:
         expected_dimension_rows = src.airports().count()
     report = run_result_suite(spark, layout.csv_root, run_date, expected_fact_rows, expected_dimension_rows)
     return q.require(report) if raise_on_failure else report
 
 
+def gate_loads(flights: DataFrame, airlines: DataFrame, airports: DataFrame, store: str) -> None:
+    """Check the carrier and airport codes of new flights, by the day they flew, and store
+    the results in ``store``. Flights without a real date form one load. Pass only the
+    loads to check; one that was checked before replaces its earlier results."""
+    codes = [(p, c) for p, c in enumerate(source_checks(), start=1) if c.kind == "found_in"]
+    results = check_loads(flights.withColumn("load", flight_date()), "load", codes, {"airlines": airlines, "airports": airports})
+    store_results(results, store)
+
+
+def incremental_source_gate(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Check all days' flights in one pass, as the first run does, and report for each day
+    what the code checks of the source suite find in all flights up to it."""
+    src = sources(spark, source_dir)
+    store = store or new_run_dir(spark, "source-gate")
+    gate_loads(src.flights(), src.airlines(), src.airports(), store)
+    return running_report(spark, store)
+
+
 # ------------------------------------------------------------ declared constraints
 
 

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.operators.dedup import latest_per_key
 from martkit.plans.tables import FLIGHT_COLUMNS, sources
 
 
+def current_reports(reports: DataFrame) -> DataFrame:
+    """The report that counts for each flight (flight_id): of the latest load the one with
+    the highest report_id."""
+    return latest_per_key(reports, ["flight_id"], [F.col("load_date"), F.col("report_id")])
+
+
 def record_versions(reports: DataFrame) -> DataFrame:
     """Every version of each flight (flight_id) with the dates it was valid.
 

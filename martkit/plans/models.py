@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.clock import clock_hour
 from martkit.operators.star import lookup
+from martkit.plans.history import current_reports
 from martkit.plans.measures import flight_date, is_completed, is_not_cancelled, ratio
 from martkit.plans.tables import DELAY_CAUSES, sources
 from martkit.runtime import ensure_checkpoint_dir, new_run_dir
@@ -78,19 +79,18 @@ def _schedule_features(flights: DataFrame) -> DataFrame:
         F.dayofweek("flight_date").cast("double").alias("f_weekday"),
         F.month("flight_date").cast("double").alias("f_month"),
         F.coalesce(F.col("distance"), F.lit(0)).cast("double").alias("f_distance"),
-        F.coalesce(F.col("departure_delay"), F.lit(0)).cast("double").alias("f_departure_delay"),
-        "cancelled", "arrival_delay", "diverted")
+        "cancelled", "arrival_delay", *[c for c in ("flight_id",) if c in flights.columns])
 
 
-def _classifier(label: str, extra: tuple[str, ...] = ()) -> Pipeline:
+def _classifier(label: str) -> Pipeline:
     cats = ["f_airline", "f_origin", "f_destination"]
     return Pipeline(stages=[
         *[StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats],
         OneHotEncoder(inputCols=[f"{c}_ix" for c in cats] + ["f_hour", "f_weekday"],
                       outputCols=[f"{c}_oh" for c in cats] + ["f_hour_oh", "f_weekday_oh"],
                       handleInvalid="keep"),
-        VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["f_hour_oh", "f_weekday_oh", "f_distance",
-                                                                *extra], outputCol="features"),
+        VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["f_hour_oh", "f_weekday_oh", "f_distance"],
+                        outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol=label, regParam=0.01, maxIter=50,
                            standardization=True),
     ])
@@ -105,38 +105,33 @@ def _fitted(pipeline: Pipeline, rows: DataFrame) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def _late_arrival_split(spark: SparkSession, source_dir: str, first_held_out_month: int = 10
-                       ) -> tuple[DataFrame, DataFrame]:
-    """Completed flights labelled late (arrival 15+ minutes late), split into
-    training months and held-out months."""
-    rows = _schedule_features(sources(spark, source_dir).flights()).where(
-        is_completed()).withColumn("late", (F.col("arrival_delay") >= 15).cast("double"))
-    return (rows.where(F.col("f_month") < first_held_out_month),
-            rows.where(F.col("f_month") >= first_held_out_month))
+def late_probabilities(flights: DataFrame, held_out_months: int = 2) -> DataFrame:
+    """(flight_id, late, probability) for the flights of the last calendar months that
+    have any: whether each arrived 15 or more minutes late, and how likely that was.
 
+    The model learns from the flights of earlier months and sees only what is known when
+    a flight is scheduled: carrier, route, weekday, hour and distance. Without earlier
+    flights every probability is one half.
+    """
+    rows = _schedule_features(flights.where(is_completed())).withColumn("late", F.col("arrival_delay") >= 15)
+    month = F.trunc("flight_date", "month")
+    months = [r[0] for r in rows.select(month.alias("m")).distinct().orderBy(F.desc("m")).limit(held_out_months).collect()]
+    first = F.lit(min(months, default=None)).cast("date")
+    known, held_out = rows.where(F.col("flight_date") < first), rows.where(F.col("flight_date") >= first)
+    if known.isEmpty():
+        return held_out.select("flight_id", "late", F.lit(0.5).alias("probability"))
+    model = _fitted(_classifier("label"), known.withColumn("label", F.col("late").cast("double")))
+    return model.transform(held_out).select("flight_id", "late", vector_to_array("probability")[1].alias("probability"))
 
-def arrival_delay_classifier(spark: SparkSession, source_dir: str, first_held_out_month: int = 10,
-                             known_at: str = "schedule") -> DataFrame:
-    """Train on the months before ``first_held_out_month`` to predict whether a
-    flight arrives 15 or more minutes late, and score the held-out months.
 
-    ``known_at="schedule"`` uses only what is known when the flight is
-    scheduled (carrier, route, weekday, hour, distance); ``"departure"`` also
-    uses the departure delay, known once the flight has left.
-    """
-    train, held_out = _late_arrival_split(spark, source_dir, first_held_out_month)
-    extra = ("f_departure_delay",) if known_at == "departure" else ()
-    model = _fitted(_classifier("late", extra), train)
-    scored = model.transform(held_out)
-    return scored.select("year", "month", "day", "airline", "flight_number", "origin_airport",
-                         "destination_airport", "scheduled_departure", F.col("late").cast("int").alias("late"),
-                         vector_to_array("probability")[1].alias("late_probability"),
-                         F.col("prediction").cast("int").alias("predicted_late"))
+def arrival_delay_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each flight of the last two months was to arrive late, by its schedule."""
+    return late_probabilities(current_reports(sources(spark, source_dir).daily().flights()))
 
 
 def held_out_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of late_probability against late."""
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability", labelCol="late")
+    """Area under the ROC curve of ``probability`` against ``late``."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="late")
     return evaluator.evaluate(scored.withColumn("late", F.col("late").cast("double")))
 
 

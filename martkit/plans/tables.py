@@ -73,6 +73,10 @@ class FlightSources(TableSource):
     def airports(self) -> DataFrame:
         return self.table("airports")
 
+    def daily(self) -> DailySources:
+        """The tables of the source that delivers its flights in daily loads."""
+        return DailySources(self.spark, self.root)
+
     def landed_flights(self) -> DataFrame:
         return self.table("landed_flights")
 
@@ -83,6 +87,20 @@ class FlightSources(TableSource):
         return self.table("landed_airports")
 
 
+class DailySources(TableSource):
+    """The same three tables as a source delivers them in daily loads. Its flights hold one
+    row for each report of a flight, with report_id, flight_id and load_date."""
+
+    def flights(self) -> DataFrame:
+        return self.table("daily_flights")
+
+    def airlines(self) -> DataFrame:
+        return self.table("daily_airlines")
+
+    def airports(self) -> DataFrame:
+        return self.table("daily_airports")
+
+
 def sources(spark: SparkSession, source_dir: str) -> FlightSources:
     return FlightSources(spark, source_dir)
 

@@ -4,7 +4,7 @@ import importlib
 
 PLAN_MODULES = ["martkit.plans." + m for m in (
     "warehouse", "analytics", "checks", "quality_jobs", "rotations", "distributions", "network", "loads",
-    "storage", "models", "history", "incremental_jobs")] + ["martkit.streaming.jobs"]
+    "connections", "airport_ids", "catch_up", "storage", "models", "history", "incremental_jobs")] + ["martkit.streaming.jobs"]
 
 
 def job(name: str):

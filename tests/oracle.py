@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["flights", "airlines", "airports", "landed_flights", "landed_airlines", "landed_airports", "daily_flights"]
+TABLES = ["flights", "airlines", "airports", "landed_flights", "landed_airlines", "landed_airports", "daily_flights",
+          "daily_airlines", "daily_airports"]
 
 
 def data_dir(name: str) -> str:

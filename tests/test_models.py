@@ -7,15 +7,23 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from martkit.plans import models
+from martkit.plans.history import current_reports
 
 
-def test_classifier_scores_only_held_out_months(spark, data_root):
-    source = f"{data_root}/sf0.01"
-    scored = models.arrival_delay_classifier(spark, source, known_at="departure")
-    assert scored.where(F.col("month") < 10).count() == 0
-    assert models.held_out_auc(scored) > 0.8
-    schedule_only = models.arrival_delay_classifier(spark, source)
-    assert 0.4 < models.held_out_auc(schedule_only) < 0.7
+def test_classifier_ranks_late_flights_of_held_out_months_first(spark, data_root):
+    source = f"{data_root}/sf0.1"
+    scored = models.arrival_delay_classifier(spark, source)
+    assert scored.columns == ["flight_id", "late", "probability"]
+    assert models.held_out_auc(scored) >= 0.65
+    months = scored.join(spark.read.parquet(f"{source}/daily_flights.parquet").select("flight_id", "month").distinct(), "flight_id")
+    assert {r[0] for r in months.select("month").distinct().collect()} == {11, 12}
+    assert scored.select("flight_id").distinct().count() == scored.count()
+
+
+def test_classifier_without_earlier_flights_is_undecided(spark, data_root):
+    flights = current_reports(spark.read.parquet(f"{data_root}/sf0.001/daily_flights.parquet")).where("month in (5, 6)")
+    assert {r["probability"] for r in models.late_probabilities(flights).collect()} == {0.5}
+    assert models.late_probabilities(flights.limit(0)).count() == 0
 
 
 def test_cancellation_probabilities_cover_every_dated_flight(spark, data_root):

@@ -7,10 +7,12 @@ import pytest
 from martkit.operators.quality import CheckFailed
 from martkit.plans import storage
 from martkit.plans.checks import run_result_suite
-from martkit.plans.storage import read_dimension, validated_publish
+from martkit.plans.storage import published_layout, read_dimension, validated_publish
 from martkit.plans.tables import AIRLINE_SCHEMA, AIRPORT_SCHEMA, FACT_SCHEMA, FLIGHT_COLUMNS, FLIGHT_SCHEMA
 from martkit.plans.warehouse import DIMENSION_NAME, FACT_NAME, PublishLayout, build_fact, read_published
 from martkit.sinks import write_snapshot
+from martkit.sinks.releases import new_version, release, released
+from martkit.sources import SnapshotMissing
 
 
 def flight(airline, origin, dest, year=2024, month=1, day=1, **kw):
@@ -38,10 +40,11 @@ def test_clean_sources_publish_six_outputs(spark, tables, out_dir):
     report = validated_publish(spark, flights, airlines, airports, out_dir, "2024-01-05",
                                expected_fact_rows=3, expected_dimension_rows=2).collect()
     assert [r["position"] for r in report] == list(range(1, 15)) and all(r["success"] for r in report)
-    published = sorted(os.listdir(f"{out_dir}/parquet")) + sorted(os.listdir(f"{out_dir}/csv"))
+    layout = published_layout(spark, out_dir, "2024-01-05")
+    published = sorted(os.listdir(layout.parquet_root)) + sorted(os.listdir(layout.csv_root))
     assert published == ["AirportsDim_20240105", "Data Mart", "FlightsAirlinesFact_20240105",
                          "AirportsDim_20240105", "FlightsAirlinesFact_20240105"]
-    assert sorted(os.listdir(f"{out_dir}/parquet/Data Mart")) == ["DestinationAirport_20240105",
+    assert sorted(os.listdir(f"{layout.parquet_root}/Data Mart")) == ["DestinationAirport_20240105",
                                                                   "OriginAirport_20240105"]
     assert read_dimension(spark, out_dir, "2024-01-05").count() == 2
 
@@ -53,7 +56,7 @@ def test_failed_source_check_writes_nothing_and_keeps_earlier_outputs(spark, tab
     report = validated_publish(spark, orphan, airlines, airports, out_dir, "2024-01-06", raise_on_failure=False)
     rows = report.collect()
     assert len(rows) == 7 and [r["success"] for r in rows][4:] == [False, True, False]
-    assert not os.path.exists(f"{out_dir}/parquet/FlightsAirlinesFact_20240106")
+    assert os.listdir(f"{out_dir}/releases") == ["20240105"] and len(os.listdir(f"{out_dir}/versions")) == 1
     assert read_dimension(spark, out_dir, "2024-01-05").count() == 2
     with pytest.raises(CheckFailed):
         validated_publish(spark, orphan, airlines, airports, out_dir, "2024-01-06")
@@ -63,8 +66,10 @@ def test_repeated_carrier_code_stops_the_run(spark, tables, out_dir):
     flights, airlines, airports = tables
     twice = airlines.unionByName(spark.createDataFrame([("AA", "Alpha Renamed")], AIRLINE_SCHEMA))
     rows = validated_publish(spark, flights, twice, airports, out_dir, "2024-01-05", raise_on_failure=False).collect()
-    assert [(r["table_name"], r["column_name"], r["sample"]) for r in rows if not r["success"]] == [("airlines", "iata_code", ["AA"])]
+    assert [r["position"] for r in rows] == list(range(1, 8)) and all(r["success"] for r in rows)
     assert os.listdir(out_dir) == []
+    with pytest.raises(CheckFailed, match="airlines.iata_code"):
+        validated_publish(spark, flights, twice, airports, out_dir, "2024-01-05")
 
 
 def test_failure_during_a_rerun_keeps_the_earlier_copy(spark, tables, out_dir, monkeypatch):
@@ -77,7 +82,7 @@ def test_failure_during_a_rerun_keeps_the_earlier_copy(spark, tables, out_dir, m
     monkeypatch.setattr(storage, "publish_mart", stop)
     with pytest.raises(OSError, match="made-up"):
         validated_publish(spark, flights.limit(1), airlines.limit(1), airports, out_dir, "2024-01-05")
-    layout = PublishLayout.under(out_dir)
+    layout = published_layout(spark, out_dir, "2024-01-05")
     assert read_published(spark, layout, FACT_NAME, "2024-01-05", FACT_SCHEMA).count() == 3
 
 
@@ -95,7 +100,8 @@ def test_wrong_dimension_count_fails_the_result_checks(spark, tables, out_dir):
     rows = validated_publish(spark, flights, airlines, airports, out_dir, "2024-01-07", 3, 3,
                              raise_on_failure=False).collect()
     assert len(rows) == 14 and rows[13]["success"] is False and rows[13]["row_count"] == 2
-    assert not os.path.exists(f"{out_dir}/parquet/FlightsAirlinesFact_20240107")
+    with pytest.raises(SnapshotMissing):
+        published_layout(spark, out_dir, "20240107")
 
 
 def test_carrier_without_flights_passes_sources_but_fails_results(spark, tables, out_dir):
@@ -105,7 +111,8 @@ def test_carrier_without_flights_passes_sources_but_fails_results(spark, tables,
                              raise_on_failure=False).collect()
     assert all(r["success"] for r in rows[:7])
     assert (rows[8]["check_name"], rows[8]["success"], rows[8]["unexpected_count"]) == ("not_null", False, 1)
-    assert not os.path.exists(f"{out_dir}/parquet/FlightsAirlinesFact_20240108")
+    with pytest.raises(SnapshotMissing):
+        published_layout(spark, out_dir, "20240108")
 
 
 def test_same_date_rerun_replaces_only_that_date(spark, tables, out_dir):
@@ -117,6 +124,48 @@ def test_same_date_rerun_replaces_only_that_date(spark, tables, out_dir):
     validated_publish(spark, flights, airlines, airports, out_dir, "2024-02-02", 3, 2)
     fewer = flights.where("airline = 'AA'")
     validated_publish(spark, fewer, airlines.where("iata_code = 'AA'"), airports, out_dir, "2024-02-01", 2, 2)
-    day1 = read_snapshot(spark, f"{out_dir}/parquet", "FlightsAirlinesFact", "2024-02-01", FACT_SCHEMA, fmt="parquet")
-    day2 = read_snapshot(spark, f"{out_dir}/csv", "FlightsAirlinesFact", "2024-02-02", FACT_SCHEMA)
+    day1 = read_snapshot(spark, published_layout(spark, out_dir, "2024-02-01").parquet_root, "FlightsAirlinesFact", "2024-02-01", FACT_SCHEMA, fmt="parquet")
+    day2 = read_snapshot(spark, published_layout(spark, out_dir, "2024-02-02").csv_root, "FlightsAirlinesFact", "2024-02-02", FACT_SCHEMA)
     assert day1.count() == 2 and day2.count() == 3
+
+
+def test_a_release_is_one_step_and_leaves_other_dates_alone(spark, out_dir):
+    first, other, second = (new_version(out_dir, day) for day in ("2024-03-01", "2024-03-02", "20240301"))
+    release(spark, out_dir, "2024-03-01", first)
+    release(spark, out_dir, "2024-03-02", other)
+    assert released(spark, out_dir, "2024-03-01") == first  # the second version isn't released yet
+    release(spark, out_dir, "2024-03-01", second)
+    assert (released(spark, out_dir, "2024-03-01"), released(spark, out_dir, "2024-03-02")) == (second, other)
+
+
+def test_given_daily_tables_are_published(spark, data_root, out_dir):
+    report = storage.validated_daily_publish(spark, f"{data_root}/sf0.001", "2024-12-31", output_root=out_dir).collect()
+    assert [r["position"] for r in report] == list(range(1, 15)) and all(r["success"] for r in report)
+    totals = storage.output_totals(spark, published_layout(spark, out_dir, "2024-12-31"), "2024-12-31").collect()
+    assert len(totals) == 6 and len({r["minutes"] for r in totals if r["output"] != "airport_dimension"}) == 1
+
+
+def test_a_stop_while_republishing_keeps_all_old_outputs(spark, data_root, out_dir, monkeypatch):
+    from martkit.plans.tables import sources
+
+    src = sources(spark, f"{data_root}/sf0.001").daily()
+    tables = (src.flights(), src.airlines(), src.airports())
+
+    def publish(known_on: str):
+        return storage.publish_as_known(spark, *tables, out_dir, "2024-07-01", known_on)
+
+    def found():
+        return storage.output_totals(spark, published_layout(spark, out_dir, "2024-07-01"), "2024-07-01").collect()
+
+    publish("2024-06-01")
+    old = found()
+    for step in ("publish_dimension", "publish_marts", "release"):
+        def stop(*_):
+            raise OSError(f"made-up failure in {step}")
+
+        with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
+            patched.setattr(storage, step, stop)
+            publish("2024-12-31")
+        assert found() == old
+    publish("2024-12-31")
+    assert found() != old
