@@ -1,11 +1,12 @@
 """Drop lines and passages that recur across documents, whatever their variable fields hold.
 
-Boilerplate such as notices, licences and repeated passages differs between
-documents only in a name, a date or a number. As a log parser does, a tree of fixed
-depth sorts lines by their number of tokens and their leading tokens; tokens with
-digits count as variable. Below a leaf, a template leaves one further field open. The
-fields overlap, so every variable part of up to a fifth of the line lies within one,
-and two lines that differ only there share a template.
+Boilerplate such as notices, licences and repeated passages differs between documents only
+in names, dates or numbers. As a log parser does, a tree of fixed depth sorts lines by
+their number of words and their leading words. Most lines stand alone in their leaf and go
+no further. In a leaf with different lines, the words at each place are counted: those that
+are as common as the line's other words are fixed, all others variable, however many there
+are. The fixed words are the line's template, if they make up half of it. So tables of
+unlike numbers have no template, and lines that agree word for word always share one.
 
 A passage may also be broken into short lines, or stand within longer ones. So
 consecutive lines that recur together are added up, and runs of words that recur are
@@ -18,6 +19,7 @@ key that a third of all documents hold is counted in parts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -28,15 +30,12 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 
 from martkit.llm.native import stored
 from martkit.llm.passages import PASSAGE, Words, without
-from martkit.runtime import is_broadcastable
 
 # Lines of a template recur in two documents if they make up a passage, alone or with
 # their neighbours. Shorter ones agree by chance, so they need three documents, and
 # this many words, counted once for each document.
 MIN_DOCUMENTS = 3
 MIN_WORDS = 150
-# Up to so many keys of 8 bytes are sent to all executors; more are joined by a shuffle.
-MAX_BROADCAST_KEYS = 1_000_000
 
 _DOCUMENT = ("doc_id", "text_hash")
 # So many texts are hashed in one go: enough to keep the fixed cost low.
@@ -84,37 +83,36 @@ def _rows_of(docs: DataFrame, numbers: dict, of_texts: Callable[..., tuple]) ->
 
 
 def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """(text, line, n_words, key): the templates of each line, counted among those with
-    words, and the anchors of each text's passages, with line -1."""
+    """(text, line, n_words, key, whole): the leaf and the whole of each line, counted among
+    those with words, and the anchors of each text's passages, with line -1."""
     parts = _Texts(texts)
-    line, key = parts.words.templates()
-    of = parts.of_line[line]
+    leaf, whole = parts.words.lines()
     word, _, anchor = parts.passages()
     in_text = parts.of_word[word]
     new = np.ones(len(word), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (in_text[1:] != in_text[:-1])
     none = np.zeros(new.sum(), np.int64)
-    return (np.concatenate([of, in_text[new]]), np.concatenate([line - parts.first_line[of], none - 1]),
-            np.concatenate([parts.words.size[line], none]), np.concatenate([key, anchor[new]]))
+    line = np.arange(len(leaf)) - parts.first_line[parts.of_line]
+    return (np.concatenate([parts.of_line, in_text[new]]), np.concatenate([line, none - 1]),
+            np.concatenate([parts.words.size, none]), np.concatenate([leaf, anchor[new]]), np.concatenate([whole, none]))
 
 
-def _passages_at(texts: list[str], anchors: list[list[int]], lines: list[list[int] | None]) -> tuple[np.ndarray, ...]:
-    """(text, word, key): the passages that have one of the anchors, but for those
-    within the given lines, which go anyway."""
+def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]], asked: list[list[int]]) -> tuple[np.ndarray, ...]:
+    """(text, line, word, key): each word of the ``asked`` lines, and with line -1 the
+    passages that have one of the anchors, but for those within lines that are ``gone``."""
     parts = _Texts(texts)
     word, key, anchor = parts.passages()
     stays = np.ones(len(parts.words.size), bool)
-    for first, of_text in zip(parts.first_line, lines):
-        stays[first + np.asarray(of_text or [], int)] = False
+    for first, lines in zip(parts.first_line, gone):
+        stays[first + np.asarray(lines, int)] = False
     before = np.concatenate([[0], np.cumsum(np.repeat(stays, parts.words.size))])
     wanted = np.isin(anchor, np.concatenate([np.asarray(a, np.int64) for a in anchors])) & (before[word + PASSAGE] > before[word])
     word, key = word[wanted], key[wanted]
     of = parts.of_word[word]
-    return of, word - parts.first_word[of], key
-
-
-def _joined(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return rows.join(F.broadcast(keys) if is_broadcastable(keys, MAX_BROADCAST_KEYS) else keys, "key")
+    line, at_place = parts.words.words_at(np.concatenate([first + np.asarray(lines, int) for first, lines in zip(parts.first_line, asked)]))
+    in_text = parts.of_line[line]
+    return (np.concatenate([of, in_text]), np.concatenate([np.full(len(of), -1), line - parts.first_line[in_text]]),
+            np.concatenate([word - parts.first_word[of], parts.words.size[line]]), np.concatenate([key, at_place]))
 
 
 def _recurring_lines(members: DataFrame) -> DataFrame:
@@ -136,19 +134,27 @@ def _recurring_lines(members: DataFrame) -> DataFrame:
     return runs.where(F.col("alone") | (F.col("words") >= PASSAGE)).select("at", "line")
 
 
-def _recurring_passages(docs: DataFrame, anchors: DataFrame, lines: DataFrame) -> DataFrame:
-    """(at, word): where passages start that stand in an earlier document, without those
-    in ``lines`` (at, line)."""
-    wanted = stored(anchors.withColumn("line", F.lit(None).cast("int")).unionByName(lines.withColumn("key", F.lit(None).cast("long")))
-                    .groupBy("at").agg(F.collect_set("key").alias("anchors"), F.collect_set("line").alias("lines"))
-                    .where(F.size("anchors") > 0), "passage-anchors")
-    same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
-    texts = docs.join(wanted, same).select(*_DOCUMENT, "text", "anchors", "lines")
-    places = stored(_rows_of(texts, {"word": IntegerType(), "key": LongType()}, _passages_at).select(
-        F.struct(*_DOCUMENT).alias("at"), "word", "key"), "passages")
-    firsts = stored(places.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where(
-        F.col("first") < F.col("last")).select("key", "first"), "passage-firsts")
-    return _joined(places, firsts).where(F.col("at") > F.col("first")).select("at", "word")
+def _templates(words: DataFrame) -> DataFrame:
+    """(at, line, template) of the lines whose words are given, ``size`` of them a line
+    (at, line, size, key), if at least half of them are fixed.
+
+    A line's usual count is one that half of its words reach. Words that are half as common
+    are fixed too, because a notice may have a few wordings.
+    """
+    common = words.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    lines = words.join(common, "key").groupBy("at", "line").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("words"), F.first("size").alias("size"))
+    half = F.ceil(F.col("size") / 2).cast("int")
+    usual = F.element_at("words", half)["n"]
+    fixed = F.filter("words", lambda word: word["n"] * 2 >= usual)
+    return lines.where(F.size("words") >= half).select("at", "line", F.xxhash64(F.sort_array(fixed["key"])).alias("template"))
+
+
+def _recurring_passages(places: DataFrame) -> DataFrame:
+    """(at, word): those of the passages (at, word, key) that stand in an earlier document."""
+    firsts = places.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where(
+        F.col("first") < F.col("last")).select("key", "first")
+    return places.join(firsts, "key").where(F.col("at") > F.col("first")).select("at", "word")
 
 
 def recurring_parts(docs: DataFrame) -> DataFrame:
@@ -158,16 +164,33 @@ def recurring_parts(docs: DataFrame) -> DataFrame:
     The first line of a template and the first copy of a passage, by doc_id, always
     stay, so no content disappears.
     """
-    texts = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    keyed = stored(_rows_of(texts, {"line": IntegerType(), "n_words": IntegerType(), "key": LongType()}, text_keys), "template-keys")
-    # Nearly all keys occur once. Counting them alone keeps the large shuffle to two
-    # numbers a row; only what may recur is looked at with its place.
-    often = stored(keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "template-candidates")
-    members = stored(_joined(keyed, often).select(F.struct(*_DOCUMENT).alias("at"), "line", "n_words", "key"), "template-members")
-    lines = stored(_recurring_lines(members.where("line >= 0")).distinct(), "recurring-lines")
-    passages = _recurring_passages(texts, members.where("line < 0").select("at", "key"), lines)
-    return lines.withColumn("word", F.lit(None).cast("int")).unionByName(
-        passages.withColumn("line", F.lit(None).cast("int"))).groupBy("at").agg(
+    texts = docs.where("text is not null").select("doc_id", F.hash("text").alias("text_hash"), "text")
+    keyed = stored(_rows_of(texts, {"line": IntegerType(), "n_words": IntegerType(), "key": LongType(), "whole": LongType()},
+                            text_keys), "template-keys")
+    # Nearly all keys occur once, and only the others are looked at with their places. A
+    # leaf is mixed if it holds different lines.
+    often = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1").select("key", "mixed")
+    members = stored(keyed.join(often, "key").select(F.struct(*_DOCUMENT).alias("at"), "line", "n_words", "key", "whole", "mixed"),
+                     "template-members")
+    of_lines = members.where("line >= 0")
+    equal = stored(_recurring_lines(of_lines.select("at", "line", "n_words", F.col("whole").alias("key"))).distinct(), "recurring-lines")
+
+    # One line of each wording is looked at word by word.
+    wordings = stored(of_lines.where("mixed").groupBy("key", "whole").agg(F.min(F.struct("at", "line")).alias("place")), "wordings")
+    asked = [members.where("line < 0").select("at", F.col("key").alias("anchor")), equal.select("at", F.col("line").alias("gone")),
+             wordings.select("place.at", F.col("place.line").alias("asked"))]
+    wanted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), asked).groupBy("at").agg(
+        *[F.collect_set(c).alias(c) for c in ("anchor", "gone", "asked")]).where("size(anchor) + size(asked) > 0")
+    same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
+    found = stored(_rows_of(texts.join(wanted, same).select(*_DOCUMENT, "text", "anchor", "gone", "asked"), {
+        "line": IntegerType(), "word": IntegerType(), "key": LongType()}, _looked_up).select(
+        F.struct(*_DOCUMENT).alias("at"), "line", "word", "key"), "template-words")
+    templates = _templates(found.where("line >= 0").withColumnRenamed("word", "size")).select(
+        F.struct("at", "line").alias("of"), "template")
+    alike = of_lines.join(wordings.join(templates, F.col("place") == F.col("of")).select("key", "whole", "template"), ["key", "whole"])
+    lines = equal.union(_recurring_lines(alike.select("at", "line", "n_words", F.col("template").alias("key"))))
+    passages = _recurring_passages(found.where("line < 0"))
+    return lines.unionByName(passages, allowMissingColumns=True).groupBy("at").agg(
         F.collect_set("line").alias("lines"), F.collect_set("word").alias("words"))
 
 
@@ -189,7 +212,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     """
     parts = stored(recurring_parts(docs.select("doc_id", "text")), "recurring-parts")
     rows = docs.select(F.struct("*").alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("at.doc_id")) & (F.xxhash64("row.text") == F.col("at.text_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("at.doc_id")) & (F.hash("row.text") == F.col("at.text_hash"))
     touched = F.col("lines").isNotNull()
     found = rows.join(parts, same, "left").withColumn("cut", _cut(F.when(touched, F.col("row.text")), F.col("lines"), F.col("words")))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("text", "n_dropped")]

@@ -14,6 +14,7 @@ whole, and a source with a third of all rows is just more blocks.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -102,10 +103,43 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     return nodes.select("shard", "quotas")
 
 
-def place(sized: DataFrame, block_words: int = 100_000, shard_words: int = 2_000_000, seed: int = 0) -> DataFrame:
+@dataclass(frozen=True)
+class Plan:
+    """Which documents each shard takes, in tables with a row for each source or block."""
+
+    seed: int
+    sources: DataFrame
+    homes: DataFrame
+    cuts: DataFrame
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """``docs`` (doc_id, source and any other columns) plus source_size, target and
+        ``shards``, as in ``place``. Columns of these names are replaced."""
+        own = [c for c in docs.columns if c not in ("source_size", "target", "shards")]
+        rows = _in_blocks(docs.select("doc_id", "source", F.struct(*own).alias("row")), self.sources, self.seed)
+        taken = F.filter("homes", lambda h: F.col("cut_round").isNull() | (h["round"] < F.col("cut_round"))
+                         | F.coalesce(F.struct("mix_key", "doc_id") <= F.col("last"), F.lit(False)))
+        return (rows.join(self.homes, ["rank", "block"], "left").join(self.cuts, ["rank", "block"], "left")
+                .select("row.*", "source_size", "target", F.coalesce(taken["shard"], F.expr("cast(array() as array<bigint>)")).alias("shards")))
+
+
+def _in_blocks(rows: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """``rows`` with their source's part of the plan and their own block of it."""
+    of_source = sources.withColumnRenamed("source", "of_source")
+    return (rows.join(of_source, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
+            .withColumn("mix_key", F.xxhash64(F.lit(seed), F.col("doc_id"))).withColumn("block", F.pmod("mix_key", "blocks")))
+
+
+def place(sized: DataFrame, **options) -> DataFrame:
     """``sized`` (doc_id, source, size and any other columns; pass a stored table)
     plus source_size, target and ``shards``: the shards that take the document, up
-    to two, in an array that is empty for a document left out.
+    to two, in an array that is empty for a document left out. ``options`` as for
+    ``draw_plan``."""
+    return draw_plan(sized.select("doc_id", "source", "size"), **options).apply(sized)
+
+
+def draw_plan(sized: DataFrame, block_words: int = 100_000, shard_words: int = 2_000_000, seed: int = 0) -> Plan:
+    """Plan the mix of ``sized`` (doc_id, source, size; pass a stored table).
 
     Each source's chosen words differ from its target by less than one document.
     The result depends only on the rows and the seed. Rows that share a doc_id and
@@ -116,12 +150,10 @@ def place(sized: DataFrame, block_words: int = 100_000, shard_words: int = 2_000
     shards = max(1, round((facts[0] or 0) / shard_words))
 
     plans = targets.select(
-        F.col("source").alias("of_source"), "source_size", "target", "rank",
+        "source", "source_size", "target", "rank",
         F.greatest(F.lit(1), F.round(F.col("source_size") / block_words)).cast("long").alias("blocks"),
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long").alias("full"))
-    key = F.xxhash64(F.lit(seed), F.col("doc_id"))
-    rows = (sized.join(plans, F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
-            .withColumn("mix_key", key).withColumn("block", F.pmod("mix_key", "blocks")))
+    rows = _in_blocks(sized, plans, seed)
 
     # Words by block, and how far each source's last, partial round reaches.
     blocks = stored(rows.groupBy("rank", "block").agg(
@@ -154,18 +186,17 @@ def place(sized: DataFrame, block_words: int = 100_000, shard_words: int = 2_000
     homes = stored(draws.join(drawn_by, ["rank", "draw"]).groupBy("rank", "block").agg(
         F.sort_array(F.collect_list(F.struct("round", "shard"))).alias("homes")), "mix-homes")
 
-    taken = F.filter("homes", lambda h: F.col("cut_round").isNull() | (h["round"] < F.col("cut_round"))
-                     | F.coalesce(F.struct("mix_key", "doc_id") <= F.col("last"), F.lit(False)))
-    kept = [*sized.columns, "source_size", "target"]
-    return (rows.join(homes, ["rank", "block"], "left").join(cuts, ["rank", "block"], "left")
-            .select(*kept, F.coalesce(taken["shard"], F.expr("cast(array() as array<bigint>)")).alias("shards")))
+    return Plan(seed, plans, homes, cuts)
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: the rows of ``docs`` (doc_id, source, text and any others),
     repeated where a source is drawn more than once, shard by shard and shuffled
-    within each shard. ``options`` as for ``place``."""
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row")), "mix-sized")
-    placed = place(sized, **options).select("row", "doc_id", F.posexplode("shards").alias("copy", "shard"))
+    within each shard. ``options`` as for
+    ``draw_plan``."""
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sized")
+    # The texts are read again here, not stored with their sizes.
+    rows = draw_plan(sized, **options).apply(docs.select("doc_id", "source", F.struct("*").alias("row")))
+    placed = rows.select("row", "doc_id", F.posexplode("shards").alias("copy", "shard"))
     return (placed.withColumn("order", F.xxhash64("shard", "copy", "doc_id"))
             .repartition("shard").sortWithinPartitions("shard", "order").select("row.*"))

@@ -1,7 +1,7 @@
 """Lines and passages as numbers, so that equal ones are found by joining keys.
 
 A text's words are hashed once, and the keys of its lines and passages are sums and
-chains of those hashes. Words with digits count as variable and share one hash.
+chains of those hashes.
 
 A passage is a run of PASSAGE words, wherever its lines break. Two texts with a common
 passage also share its anchor, the least of the hashes of all GRAM-word runs in it.
@@ -13,9 +13,8 @@ from __future__ import annotations
 import numpy as np
 
 LEADING = 2
-FIELD_SHARE = 5
 PASSAGE = 51
-GRAM = 32
+GRAM = 16
 # Next to a passage so few words of another line agree by chance.
 CHANCE = 8
 
@@ -34,8 +33,8 @@ _PLACES = _mix(np.arange(1000, 1256, dtype=np.uint64))
 
 
 class Words:
-    """The words of a text in UTF-8: where they start and end, their hashes, and for
-    each line with words its first word and its number of words."""
+    """The words of a text in UTF-8: where they start and end, their hashes and whether
+    they hold a digit, and for each line with words its first word and its number of words."""
 
     def __init__(self, text: bytes):
         data = np.frombuffer(text, np.uint8)
@@ -44,6 +43,7 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         self.hash = np.zeros(0, np.uint64)
+        self.numeric = np.zeros(0, bool)
         self.first = self.size = np.zeros(0, np.int64)
         if len(self.start) == 0:
             return
@@ -53,32 +53,33 @@ class Words:
         place = np.arange(len(letters)) - np.repeat(offsets, lengths)
         places = _PLACES if lengths.max() <= len(_PLACES) else _mix(np.arange(1000, 1000 + lengths.max(), dtype=np.uint64))
         self.hash = _mix(np.add.reduceat(_BYTES[letters] * places[place], offsets))
-        self.hash[np.logical_or.reduceat((letters >= 48) & (letters <= 57), offsets)] = 0
+        self.numeric = np.logical_or.reduceat((letters >= 48) & (letters <= 57), offsets)
         line = np.searchsorted(np.flatnonzero(data == 10), self.start)
         self.first = np.flatnonzero(np.diff(line, prepend=-1))
         self.size = np.diff(self.first, append=len(line))
 
-    def templates(self) -> tuple[np.ndarray, np.ndarray]:
-        """(line, key) for the templates of each line: the whole line, and the line with
-        one field left open at each place.
-
-        A variable part may be up to a fifth of the line long. Fields start that far
-        apart and are nearly twice as long, so every such part lies within one of them.
-        """
-        first, size = self.first, self.size
-        place = np.arange(len(self.hash)) - np.repeat(first, size)
-        sums = np.zeros(len(self.hash) + 1, np.uint64)
-        np.cumsum(_mix(self.hash + place.astype(np.uint64) * _B), out=sums[1:])
-        whole = sums[first + size] - sums[first]
-        longest = size // FIELD_SHARE
-        fields = np.where(longest > 0, (size - 1 - LEADING) // np.maximum(longest, 1) + 1, 0)
-        line = np.repeat(np.arange(len(size)), fields)
-        start = LEADING + (np.arange(len(line)) - np.repeat(np.cumsum(fields) - fields, fields)) * longest[line]
-        end = np.minimum(start + 2 * longest[line] - 1, size[line])
-        rest = whole[line] - (sums[first[line] + end] - sums[first[line] + start])
-        kinds = _mix(size.astype(np.uint64) * _A)
-        return (np.concatenate([np.arange(len(size)), line]),
-                np.concatenate([_mix(whole + kinds), _mix(rest + kinds[line] + start.astype(np.uint64) * _B)]).view(np.int64))
+    def _placed(self) -> np.ndarray:
+        """Each word's hash, mixed with its place in the line."""
+        place = np.arange(len(self.hash)) - np.repeat(self.first, self.size)
+        return _mix(self.hash + place.astype(np.uint64) * _B)
+
+    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """(leaf, whole) of each line. The leaf follows from the number of words and the
+        leading ones, where words with digits count alike; the other from all words."""
+        leaf = _mix(self.size.astype(np.uint64) * _A)
+        for i in range(LEADING):
+            here = np.flatnonzero(self.size > i)
+            word = self.first[here] + i
+            leaf[here] = _mix(leaf[here] * _B + np.where(self.numeric[word], np.uint64(1), self.hash[word]))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(self._placed())])
+        return leaf.view(np.int64), _mix(sums[self.first + self.size] - sums[self.first] + leaf).view(np.int64)
+
+    def words_at(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(line, key) for each word of some lines; equal for equal words at one place of
+        lines with the same leaf."""
+        of = np.repeat(line, self.size[line])
+        word = np.arange(len(of)) - np.repeat(np.cumsum(self.size[line]) - self.size[line], self.size[line]) + self.first[of]
+        return of, _mix(self._placed()[word] + self.lines()[0].view(np.uint64)[of]).view(np.int64)
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """(key, anchor) of the passage that starts at each word, as far as there is one."""

@@ -137,15 +137,14 @@ def judge(measured: DataFrame) -> DataFrame:
     row for each language and source; Spark broadcasts it when its stored size
     allows that, and otherwise splits the rows of a hot source between tasks.
     """
-    limits = stored(thresholds(measured), "quality-limits").select(
-        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits")
-    joined = measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang"))
-                           & F.col("source").eqNullSafe(F.col("of_source")), "left")
-    outlier = reduce(or_, [F.coalesce(F.expr(share) > F.col(f"limits.{name}"), F.lit(False))
-                           for name, (share, _) in MEASURES.items()])
-    return (joined.withColumn("base_failed", fails_fixed_rules())
-            .withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~outlier))
-            .drop("of_lang", "of_source", "limits"))
+    limits = stored(thresholds(measured), "quality-limits")
+    shares = F.struct(*[F.expr(share).alias(name) for name, (share, _) in MEASURES.items()])
+    # The row stays apart, so its other columns may have any name.
+    rows = measured.select(F.struct(*[c for c in measured.columns if c not in ("base_failed", "kept")]).alias("row"),
+                           F.when(~fails_fixed_rules(), shares).alias("shares"), fails_fixed_rules().alias("base_failed"))
+    joined = rows.join(limits, F.col("row.lang").eqNullSafe(F.col("lang")) & F.col("row.source").eqNullSafe(F.col("source")), "left")
+    outlier = reduce(or_, [F.coalesce(F.col(f"shares.{name}") > F.col(f"limits.{name}"), F.lit(False)) for name in MEASURES])
+    return joined.select("row.*", "base_failed", F.when(F.col("base_failed"), False).otherwise(~outlier).alias("kept"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:

@@ -118,6 +118,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``max_bits`` bits, which must not exceed three."""
     if max_bits > 3:
         raise ValueError("the keys find pairs that differ in up to three bits")
+    # A table of fingerprints is small for its rows, so few tasks would read it.
+    prints = prints.repartition("fingerprint")
 
     def keyed(name: str, keys_of) -> DataFrame:
         keys = F.pandas_udf(lambda values: pd.Series(keys_of(values.to_numpy())), "array<long>")
@@ -155,8 +157,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents (doc_id, text and any other columns) without near-duplicates: of
     each component one row stays, unchanged. It is the one with the smallest doc_id;
     rows without doc_id come last, and a hash of the text decides between equal ids."""
-    text_hash = F.xxhash64("text")
-    prints = stored(docs.select("doc_id", text_hash.alias("text_hash"), fingerprint(F.col("text")).alias("fingerprint"))
+    prints = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text")).alias("fingerprint"))
                     .groupBy("fingerprint", "doc_id", "text_hash").agg(F.count("*").alias("copies")), "simhash")
     distinct = stored(prints.select("fingerprint").distinct(), "simhash-distinct")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "copies")
@@ -164,8 +165,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
                    .select("first"), "simhash-first")
 
     def rows(firsts: DataFrame) -> DataFrame:
-        same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (text_hash == F.col("first.text_hash"))
-        return docs.join(firsts, same, "left_semi")
+        same = F.col("row.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("row.text") == F.col("first.text_hash"))
+        return docs.select(F.struct("*").alias("row")).join(firsts, same, "left_semi").select("row.*")
 
     repeated = first.where("first.copies > 1")
     if repeated.isEmpty():

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from martkit.llm import line_templates, mixing, quality, secret_scan, simhash
 from martkit.llm.native import WORD, sums_before
-from martkit.llm.passages import Words
 
 DOCS = "doc_id long, lang string, source string, text string"
 PROSE = ("morning light fell over quiet hills while two farmers walked slowly towards the old stone bridge and talked "
@@ -162,12 +161,49 @@ def test_passages_in_two_documents_go_whatever_their_line_breaks(spark):
                    4: (texts[4], 0), 5: (own[6], 5), 6: (texts[6], 0), 7: (texts[7], 0)}
 
 
-@pytest.mark.parametrize("size", [5, 11, 15, 19, 40])
-def test_a_variable_part_may_stand_anywhere_after_the_leading_words(size):
-    line, part = words_apart(0, size), size // 5
-    for at in range(2, size - part + 1):
-        keys = [set(Words(" ".join([*line[:at], *words_apart(i, part), *line[at + part:]]).encode()).templates()[1].tolist()) for i in (1, 2)]
-        assert keys[0] & keys[1], at
+def kept(spark, texts: list[str]) -> list[str]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r["text"] for r in sorted(line_templates.drop_recurring_lines(docs).collect(), key=lambda r: r["doc_id"])]
+
+
+def test_tables_of_unlike_numbers_stay(spark):
+    rng = random.Random(4)  # made-up figures
+    one_line = [" ".join(str(rng.randint(100, 99999)) for _ in range(60)) for _ in range(2)]
+    sales = ["\n".join(" ".join(str(rng.randint(0, 20)) for _ in range(8)) for _ in range(12)) for _ in range(12)]
+    assert kept(spark, one_line + sales) == one_line + sales
+
+
+def test_a_notice_with_three_variable_fields_goes(spark):
+    rng = random.Random(6)  # made-up names
+    names = words_apart(70, 8)
+    notices = [f"this page was last edited by {rng.choice(names)} on day {i * 37} of {rng.choice(names)} please see all the terms"
+               for i in range(40)]
+    own = [" ".join(words_apart(100 + i, 20)) for i in range(40)]
+    texts = [f"{a}\n{b}" for a, b in zip(own, notices)]
+    assert kept(spark, texts) == [texts[0], *own[1:]]
+
+
+def plain_passages(texts: list[str]) -> list[str]:
+    """The words that stay when every run of 51 words of an earlier text goes."""
+    seen, out = set(), []
+    for text in texts:
+        words = text.split()
+        runs = [tuple(words[i:i + 51]) for i in range(len(words) - 50)]
+        gone = {i + j for i, run in enumerate(runs) if run in seen for j in range(51)}
+        seen.update(runs)
+        out.append(" ".join(w for i, w in enumerate(words) if i not in gone))
+    return out
+
+
+def test_passages_equal_a_plain_search(spark):
+    rng = random.Random(9)
+    shared = [words_apart(200 + i, rng.randint(45, 90)) for i in range(12)]
+    texts = []
+    for i in range(40):
+        pieces = [words_apart(300 + 10 * i + j, rng.randint(10, 40)) for j in range(3)]
+        pieces[1:1] = rng.sample(shared, 2)
+        texts.append(" ".join(sum(pieces, [])))
+    assert kept(spark, texts) == plain_passages(texts)
 
 
 def test_mix_meets_targets_and_repeats_exactly(spark):
@@ -192,3 +228,16 @@ def test_quota_tree_loses_no_block(spark):
     assert [sum(x) for x in zip(*leaves)] == [1000, 0, 7, 20000] and len(leaves) == 6
     sizes = [sum(leaf) for leaf in leaves]
     assert max(sizes) - min(sizes) <= 3 and all(100 < leaf[0] < 240 for leaf in leaves)
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["rank", "target", "first", "limits", "of_lang", "row", "at", "lines", "shard", "kept"]
+    rows = [(i, "en", "news", prose(i, 80), *names) for i in range(30)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {name} string" for name in names))
+    whole = sorted(map(tuple, docs.collect()))
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == whole
+    assert sorted(map(tuple, quality.keep_good(docs).collect())) == whole
+    assert {tuple(r) for r in mixing.mix(docs).collect()} == set(whole)
+    assert sorted(map(tuple, line_templates.drop_recurring_lines(docs).select(docs.columns).collect())) == whole
+    sized = docs.withColumn("size", F.lit(80))
+    assert {r["rank"] for r in mixing.place(sized).collect()} == {"rank"}
