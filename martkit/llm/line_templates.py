@@ -98,8 +98,9 @@ def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
 
 
 def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]], asked: list[list[int]]) -> tuple[np.ndarray, ...]:
-    """(text, line, word, key): each word of the ``asked`` lines, and with line -1 the
-    passages that have one of the anchors, but for those within lines that are ``gone``."""
+    """(text, word, size, key, whole): where the passages start that have one of the
+    anchors, but for those within lines that are ``gone``, with size 0; and a row for each
+    word of the ``asked`` lines, with the line's size and whole."""
     parts = _Texts(texts)
     word, key, anchor = parts.passages()
     stays = np.ones(len(parts.words.size), bool)
@@ -110,9 +111,10 @@ def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]]
     word, key = word[wanted], key[wanted]
     of = parts.of_word[word]
     line, at_place = parts.words.words_at(np.concatenate([first + np.asarray(lines, int) for first, lines in zip(parts.first_line, asked)]))
-    in_text = parts.of_line[line]
-    return (np.concatenate([of, in_text]), np.concatenate([np.full(len(of), -1), line - parts.first_line[in_text]]),
-            np.concatenate([word - parts.first_word[of], parts.words.size[line]]), np.concatenate([key, at_place]))
+    none = np.zeros(len(of), np.int64)
+    return (np.concatenate([of, parts.of_line[line]]), np.concatenate([word - parts.first_word[of], np.zeros(len(line), np.int64)]),
+            np.concatenate([none, parts.words.size[line]]), np.concatenate([key, at_place]),
+            np.concatenate([none, parts.words.lines()[1][line]]))
 
 
 def _recurring_lines(members: DataFrame) -> DataFrame:
@@ -135,19 +137,19 @@ def _recurring_lines(members: DataFrame) -> DataFrame:
 
 
 def _templates(words: DataFrame) -> DataFrame:
-    """(at, line, template) of the lines whose words are given, ``size`` of them a line
-    (at, line, size, key), if at least half of them are fixed.
+    """(whole, template) of the lines whose words are given, ``size`` of them a line
+    (whole, size, key), if at least half of them are fixed.
 
     A line's usual count is one that half of its words reach. Words that are half as common
     are fixed too, because a notice may have a few wordings.
     """
     common = words.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    lines = words.join(common, "key").groupBy("at", "line").agg(
+    lines = words.join(common, "key").groupBy("whole").agg(
         F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("words"), F.first("size").alias("size"))
     half = F.ceil(F.col("size") / 2).cast("int")
     usual = F.element_at("words", half)["n"]
     fixed = F.filter("words", lambda word: word["n"] * 2 >= usual)
-    return lines.where(F.size("words") >= half).select("at", "line", F.xxhash64(F.sort_array(fixed["key"])).alias("template"))
+    return lines.where(F.size("words") >= half).select("whole", F.xxhash64(F.sort_array(fixed["key"])).alias("template"))
 
 
 def _recurring_passages(places: DataFrame) -> DataFrame:
@@ -175,21 +177,22 @@ def recurring_parts(docs: DataFrame) -> DataFrame:
     of_lines = members.where("line >= 0")
     equal = stored(_recurring_lines(of_lines.select("at", "line", "n_words", F.col("whole").alias("key"))).distinct(), "recurring-lines")
 
-    # One line of each wording is looked at word by word.
-    wordings = stored(of_lines.where("mixed").groupBy("key", "whole").agg(F.min(F.struct("at", "line")).alias("place")), "wordings")
+    # One line of each wording is looked at word by word. Two long lines that differ are
+    # not worth it: what they share is found as passages.
+    wordings = stored(of_lines.where("mixed").groupBy("key", "whole").agg(
+        F.min(F.struct("at", "line")).alias("place"), F.first("n_words").alias("n_words")), "wordings")
+    several = wordings.groupBy("key").agg(F.count("*").alias("n"))
+    chosen = wordings.join(several, "key").where((F.col("n") >= MIN_DOCUMENTS) | (F.col("n") > 1) & (F.col("n_words") < PASSAGE))
     asked = [members.where("line < 0").select("at", F.col("key").alias("anchor")), equal.select("at", F.col("line").alias("gone")),
-             wordings.select("place.at", F.col("place.line").alias("asked"))]
+             chosen.select("place.at", F.col("place.line").alias("asked"))]
     wanted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), asked).groupBy("at").agg(
         *[F.collect_set(c).alias(c) for c in ("anchor", "gone", "asked")]).where("size(anchor) + size(asked) > 0")
     same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
     found = stored(_rows_of(texts.join(wanted, same).select(*_DOCUMENT, "text", "anchor", "gone", "asked"), {
-        "line": IntegerType(), "word": IntegerType(), "key": LongType()}, _looked_up).select(
-        F.struct(*_DOCUMENT).alias("at"), "line", "word", "key"), "template-words")
-    templates = _templates(found.where("line >= 0").withColumnRenamed("word", "size")).select(
-        F.struct("at", "line").alias("of"), "template")
-    alike = of_lines.join(wordings.join(templates, F.col("place") == F.col("of")).select("key", "whole", "template"), ["key", "whole"])
+        "word": IntegerType(), "size": IntegerType(), "key": LongType(), "whole": LongType()}, _looked_up), "template-words")
+    alike = of_lines.join(_templates(found.where("size > 0").select("whole", "size", "key")), "whole")
     lines = equal.union(_recurring_lines(alike.select("at", "line", "n_words", F.col("template").alias("key"))))
-    passages = _recurring_passages(found.where("line < 0"))
+    passages = _recurring_passages(found.where("size = 0").select(F.struct(*_DOCUMENT).alias("at"), "word", "key"))
     return lines.unionByName(passages, allowMissingColumns=True).groupBy("at").agg(
         F.collect_set("line").alias("lines"), F.collect_set("word").alias("words"))
 

@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _CHUNK = 256
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def word_count(text: Column) -> Column:
     """Words of a text; NULL counts as empty."""
@@ -61,11 +63,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once below the shared work folder and read back.
 
     What follows reads the finished table, so it is neither computed twice nor
-    lost with an executor, and Spark knows its true size when it plans joins.
+    lost with an executor, and Spark knows its true size when it plans joins. The
+    shuffle files that led to it are removed at once instead of some time later.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def share_code(spark: SparkSession) -> None:
