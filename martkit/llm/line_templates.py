@@ -37,7 +37,6 @@ from martkit.llm.passages import PASSAGE, Words, without
 MIN_DOCUMENTS = 3
 MIN_WORDS = 150
 
-_DOCUMENT = ("doc_id", "text_hash")
 # So many texts are hashed in one go: enough to keep the fixed cost low.
 _PART = 100
 
@@ -61,10 +60,11 @@ class _Texts:
         return word, key[word], anchor[word]
 
 
-def _rows_of(docs: DataFrame, numbers: dict, of_texts: Callable[..., tuple]) -> DataFrame:
-    """Rows for documents (doc_id, text_hash, text and what else ``of_texts`` takes):
-    ``of_texts`` gives the place of each row's document, and an array for each of ``numbers``."""
-    schema = StructType([docs.schema[name] for name in _DOCUMENT])
+def _rows_of(docs: DataFrame, kept: list[str], numbers: dict, of_texts: Callable[..., tuple]) -> DataFrame:
+    """Rows for documents (the columns ``kept``, then text and what else ``of_texts``
+    takes): ``of_texts`` gives the place of each row's document, and an array for each of
+    ``numbers``."""
+    schema = StructType([docs.schema[name] for name in kept])
     for name, kind in numbers.items():
         schema = schema.add(name, kind)
     types = [pa.int32() if isinstance(kind, IntegerType) else pa.int64() for kind in numbers.values()]
@@ -73,11 +73,11 @@ def _rows_of(docs: DataFrame, numbers: dict, of_texts: Callable[..., tuple]) ->
         for whole in batches:
             for at in range(0, whole.num_rows, _PART):
                 batch = whole.slice(at, _PART)
-                of, *arrays = of_texts(*(column.to_pylist() for column in batch.columns[2:]))
+                of, *arrays = of_texts(*(column.to_pylist() for column in batch.columns[len(kept):]))
                 of = pa.array(of)
                 yield pa.RecordBatch.from_arrays(
-                    [*(column.take(of) for column in batch.columns[:2]), *(pa.array(v, t) for v, t in zip(arrays, types))],
-                    names=[*_DOCUMENT, *numbers])
+                    [*(column.take(of) for column in batch.columns[:len(kept)]), *(pa.array(v, t) for v, t in zip(arrays, types))],
+                    names=[*kept, *numbers])
 
     return docs.mapInArrow(rows, schema)
 
@@ -118,22 +118,22 @@ def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]]
 
 
 def _recurring_lines(members: DataFrame) -> DataFrame:
-    """(at, line): lines whose template recurs and stands in an earlier document or line."""
-    by_document = members.groupBy("key", "at").agg(F.min("line").alias("line"), F.max("n_words").alias("n_words"))
+    """(doc, line): lines whose template recurs and stands in an earlier document or line."""
+    by_document = members.groupBy("key", "doc").agg(F.min("line").alias("line"), F.max("n_words").alias("n_words"))
     templates = by_document.groupBy("key").agg(
-        F.count("*").alias("documents"), F.min(F.struct("at", "line")).alias("first"), F.max("n_words").alias("n_words"))
+        F.count("*").alias("documents"), F.min(F.struct("doc", "line")).alias("first"), F.max("n_words").alias("n_words"))
     n = F.col("n_words")
     alone = (n >= PASSAGE) | (F.col("documents") >= MIN_DOCUMENTS) & (F.col("documents") * n >= MIN_WORDS)
     recurring = stored(templates.where("documents > 1").select("key", "first", alone.alias("alone")), "templates")
-    later = members.join(recurring, "key").where(F.struct("at", "line") > F.col("first")).groupBy("at", "line", "first").agg(
+    later = members.join(recurring, "key").where(F.struct("doc", "line") > F.col("first")).groupBy("doc", "line", "first").agg(
         F.max("n_words").alias("n_words"), F.max("alone").alias("alone"))
     # The others count with those that follow each other both here and in the document
     # where they stand first. Lines that go anyway join them but add no words.
-    together = ["at", "first.at", F.col("line") - F.col("first.line")]
+    together = ["doc", "first.doc", F.col("line") - F.col("first.line")]
     place = F.col("line") - F.row_number().over(Window.partitionBy(*together).orderBy("line"))
     words = F.sum(F.when(F.col("alone"), 0).otherwise(n)).over(Window.partitionBy(*together, "run"))
     runs = later.withColumn("run", place).withColumn("words", words)
-    return runs.where(F.col("alone") | (F.col("words") >= PASSAGE)).select("at", "line")
+    return runs.where(F.col("alone") | (F.col("words") >= PASSAGE)).select("doc", "line")
 
 
 def _templates(words: DataFrame) -> DataFrame:
@@ -153,48 +153,53 @@ def _templates(words: DataFrame) -> DataFrame:
 
 
 def _recurring_passages(places: DataFrame) -> DataFrame:
-    """(at, word): those of the passages (at, word, key) that stand in an earlier document."""
-    firsts = places.groupBy("key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where(
+    """(doc, word): those of the passages (doc, word, key) that stand in an earlier document."""
+    firsts = places.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
         F.col("first") < F.col("last")).select("key", "first")
-    return places.join(firsts, "key").where(F.col("at") > F.col("first")).select("at", "word")
+    return places.join(firsts, "key").where(F.col("doc") > F.col("first")).select("doc", "word")
 
 
 def recurring_parts(docs: DataFrame) -> DataFrame:
     """(at, lines, words): for each document (doc_id, text_hash), the lines to drop,
     counted among those with words, and the words where passages to drop start.
 
-    The first line of a template and the first copy of a passage, by doc_id, always
-    stay, so no content disappears.
+    The first line of a template and the first copy of a passage, in the table's order,
+    always stay, so no content disappears.
     """
     texts = docs.where("text is not null").select("doc_id", F.hash("text").alias("text_hash"), "text")
-    keyed = stored(_rows_of(texts, {"line": IntegerType(), "n_words": IntegerType(), "key": LongType(), "whole": LongType()},
-                            text_keys), "template-keys")
+    # One number stands for a document wherever keys are compared.
+    numbered = texts.select(F.monotonically_increasing_id().alias("doc"), "doc_id", "text_hash", "text")
+    keyed = stored(_rows_of(numbered, ["doc", "doc_id", "text_hash"], {
+        "line": IntegerType(), "n_words": IntegerType(), "key": LongType(), "whole": LongType()}, text_keys), "template-keys")
+    # Rows that share doc_id and text are cut alike, as the first of them is.
+    names = keyed.where("line = 0").groupBy("doc_id", "text_hash").agg(F.min("doc").alias("doc")).select(
+        "doc", F.struct("doc_id", "text_hash").alias("at"))
     # Nearly all keys occur once, and only the others are looked at with their places. A
     # leaf is mixed if it holds different lines.
-    often = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where("n > 1").select("key", "mixed")
-    members = stored(keyed.join(often, "key").select(F.struct(*_DOCUMENT).alias("at"), "line", "n_words", "key", "whole", "mixed"),
-                     "template-members")
+    often = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where(
+        "n > 1").select("key", "mixed")
+    members = stored(keyed.join(often, "key").select("doc", "line", "n_words", "key", "whole", "mixed"), "template-members")
     of_lines = members.where("line >= 0")
-    equal = stored(_recurring_lines(of_lines.select("at", "line", "n_words", F.col("whole").alias("key"))).distinct(), "recurring-lines")
+    equal = stored(_recurring_lines(of_lines.select("doc", "line", "n_words", F.col("whole").alias("key"))).distinct(), "recurring-lines")
 
     # One line of each wording is looked at word by word. Two long lines that differ are
     # not worth it: what they share is found as passages.
     wordings = stored(of_lines.where("mixed").groupBy("key", "whole").agg(
-        F.min(F.struct("at", "line")).alias("place"), F.first("n_words").alias("n_words")), "wordings")
+        F.min(F.struct("doc", "line")).alias("place"), F.first("n_words").alias("n_words")), "wordings")
     several = wordings.groupBy("key").agg(F.count("*").alias("n"))
     chosen = wordings.join(several, "key").where((F.col("n") >= MIN_DOCUMENTS) | (F.col("n") > 1) & (F.col("n_words") < PASSAGE))
-    asked = [members.where("line < 0").select("at", F.col("key").alias("anchor")), equal.select("at", F.col("line").alias("gone")),
-             chosen.select("place.at", F.col("place.line").alias("asked"))]
-    wanted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), asked).groupBy("at").agg(
+    asked = [members.where("line < 0").select("doc", F.col("key").alias("anchor")), equal.select("doc", F.col("line").alias("gone")),
+             chosen.select("place.doc", F.col("place.line").alias("asked"))]
+    wanted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), asked).groupBy("doc").agg(
         *[F.collect_set(c).alias(c) for c in ("anchor", "gone", "asked")]).where("size(anchor) + size(asked) > 0")
     same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
-    found = stored(_rows_of(texts.join(wanted, same).select(*_DOCUMENT, "text", "anchor", "gone", "asked"), {
+    found = stored(_rows_of(texts.join(wanted.join(names, "doc"), same).select("doc", "text", "anchor", "gone", "asked"), ["doc"], {
         "word": IntegerType(), "size": IntegerType(), "key": LongType(), "whole": LongType()}, _looked_up), "template-words")
     alike = of_lines.join(_templates(found.where("size > 0").select("whole", "size", "key")), "whole")
-    lines = equal.union(_recurring_lines(alike.select("at", "line", "n_words", F.col("template").alias("key"))))
-    passages = _recurring_passages(found.where("size = 0").select(F.struct(*_DOCUMENT).alias("at"), "word", "key"))
-    return lines.unionByName(passages, allowMissingColumns=True).groupBy("at").agg(
-        F.collect_set("line").alias("lines"), F.collect_set("word").alias("words"))
+    lines = equal.union(_recurring_lines(alike.select("doc", "line", "n_words", F.col("template").alias("key"))))
+    passages = _recurring_passages(found.where("size = 0").select("doc", "word", "key"))
+    return lines.unionByName(passages, allowMissingColumns=True).groupBy("doc").agg(
+        F.collect_set("line").alias("lines"), F.collect_set("word").alias("words")).join(names, "doc").select("at", "lines", "words")
 
 
 def _cut(text: Column, lines: Column, words: Column) -> Column:
@@ -211,7 +216,7 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
     passages, plus ``n_dropped``, the number of lines dropped. A line that holds more
     than a recurring passage stays without it. An existing column of that name is
     replaced. NULL and empty texts stay as they are; a text may become empty. Rows
-    that share doc_id and text count as one document.
+    that share doc_id and text are cut alike, and none loses its text to the others.
     """
     parts = stored(recurring_parts(docs.select("doc_id", "text")), "recurring-parts")
     rows = docs.select(F.struct("*").alias("row"))

@@ -241,3 +241,10 @@ def test_other_columns_may_have_any_name(spark):
     assert sorted(map(tuple, line_templates.drop_recurring_lines(docs).select(docs.columns).collect())) == whole
     sized = docs.withColumn("size", F.lit(80))
     assert {r["rank"] for r in mixing.place(sized).collect()} == {"rank"}
+
+
+def test_repeated_rows_keep_their_text(spark):
+    text, other = prose(1, 90), " ".join(words_apart(8, 90))
+    docs = spark.createDataFrame([(1, text), (1, text), (1, other), (None, None), (2, f"{other} end")], "doc_id long, text string")
+    got = line_templates.drop_recurring_lines(docs.coalesce(1)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got if r["text"]) == sorted([("1", text), ("1", text), ("1", other), ("2", "end")])
