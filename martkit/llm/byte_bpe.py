@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 
 import ahocorasick
 import numpy as np
@@ -37,8 +38,11 @@ class ByteBpe:
             self.finder.add_word(token.decode("latin-1"), rank)
         self.finder.make_automaton()
         self._reach = max(map(len, ranks))
+        self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self.split = regex.compile(PATTERN).findall
+        # Pieces in use, and those from before the last time there were too many.
         self._pieces: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._holds: dict[tuple[int, int], bool] = {}
         self._edges: dict[tuple[int, int], list] = {}
         self._shorter: dict[int, int | None] = {}
@@ -91,15 +95,11 @@ class ByteBpe:
             self._holds[first, second] = known
         return known
 
-    def _longest_at(self, piece: str, start: int) -> int:
-        """The longest token that starts at a place in a piece."""
-        ahead = piece[start:start + self._reach]
-        # As far as any token agrees with the piece; the match ends there or before.
-        shared = ahead[:self.finder.longest_prefix(ahead)]
-        if shared not in self._longest:
-            self._longest[shared] = next(
-                self.finder.get(shared[:n]) for n in range(len(shared), 0, -1) if self.finder.exists(shared[:n]))
-        return self._longest[shared]
+    def _longest_within(self, shared: str) -> int:
+        """The longest token that ``shared``, the start of some token, begins with."""
+        self._longest[shared] = token = next(
+            self.finder.get(shared[:n]) for n in range(len(shared), 0, -1) if self.finder.exists(shared[:n]))
+        return token
 
     def _next_shorter(self, token: int) -> int | None:
         """The longest token that is a proper prefix of this one."""
@@ -113,42 +113,58 @@ class ByteBpe:
         """Token ids of bytes that are merged as a whole."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        text = piece.decode("latin-1")
+        # Most of the time goes by here, so what is known is looked up without a call.
+        text, size, reach = piece.decode("latin-1"), len(piece), self._reach
+        agree, longest, known, lengths = self.finder.longest_prefix, self._longest, self._holds, self._lengths
         found: list[int] = []
         ends = [0]
-        dead = bytearray(len(piece) + 1)
-        token = self._longest_at(text, 0)
-        while ends[-1] < len(piece):
-            start = ends[-1]
+        dead = bytearray(size + 1)
+        start, last, token = 0, None, None
+        while start < size:
+            if token is None:
+                # As far as any token agrees with the piece; the match ends there or before.
+                ahead = text[start:start + reach]
+                shared = ahead[:agree(ahead)]
+                token = longest.get(shared)
+                if token is None:
+                    token = self._longest_within(shared)
             while token is not None:
-                end = start + len(self.tokens[token])
-                if not dead[end] and (not found or self.holds(found[-1], token)):
-                    break
+                end = start + lengths[token]
+                if not dead[end]:
+                    holds = last is None or known.get((last, token))
+                    if holds is None:
+                        holds = self.holds(last, token)
+                    if holds:
+                        break
                 token = self._next_shorter(token)
             if token is None:
                 # Nothing that starts here follows the last token: try that one shorter.
                 dead[start] = 1
                 ends.pop()
-                token = found.pop()
+                start, token = ends[-1], found.pop()
+                last = found[-1] if found else None
             else:
                 found.append(token)
                 ends.append(end)
-                token = self._longest_at(text, end) if end < len(piece) else None
+                start, last, token = end, token, None
         return found
 
+    def _encode_new(self, piece: str) -> bytes:
+        """Ids of a piece that isn't among those in use, which it joins."""
+        if len(self._pieces) >= _REMEMBERED:
+            self._older = self._pieces.copy()
+            self._pieces.clear()
+        ids = self._older.get(piece)
+        if ids is None:
+            found = self.encode_piece(piece.encode())
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self._pieces[piece] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        pieces = self._pieces
-        out = []
-        for piece in self.split(text):
-            ids = pieces.get(piece)
-            if ids is None:
-                ids = np.array(self.encode_piece(piece.encode()), "<u4").tobytes()
-                if len(pieces) >= _REMEMBERED:
-                    pieces.clear()
-                pieces[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        known, new = self._pieces.get, self._encode_new
+        return b"".join([known(piece) or new(piece) for piece in self.split(text)])
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that ``encode`` was given."""

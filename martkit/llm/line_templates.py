@@ -86,7 +86,7 @@ def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
     """(text, line, n_words, key, whole): the leaf and the whole of each line, counted among
     those with words, and the anchors of each text's passages, with line -1."""
     parts = _Texts(texts)
-    leaf, whole = parts.words.lines()
+    leaf, whole = parts.words.lines
     word, _, anchor = parts.passages()
     in_text = parts.of_word[word]
     new = np.ones(len(word), bool)
@@ -114,7 +114,7 @@ def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]]
     none = np.zeros(len(of), np.int64)
     return (np.concatenate([of, parts.of_line[line]]), np.concatenate([word - parts.first_word[of], np.zeros(len(line), np.int64)]),
             np.concatenate([none, parts.words.size[line]]), np.concatenate([key, at_place]),
-            np.concatenate([none, parts.words.lines()[1][line]]))
+            np.concatenate([none, parts.words.lines[1][line]]))
 
 
 def _recurring_lines(members: DataFrame) -> DataFrame:
@@ -172,8 +172,8 @@ def recurring_parts(docs: DataFrame) -> DataFrame:
     keyed = stored(_rows_of(numbered, ["doc", "doc_id", "text_hash"], {
         "line": IntegerType(), "n_words": IntegerType(), "key": LongType(), "whole": LongType()}, text_keys), "template-keys")
     # Rows that share doc_id and text are cut alike, as the first of them is.
-    names = keyed.where("line = 0").groupBy("doc_id", "text_hash").agg(F.min("doc").alias("doc")).select(
-        "doc", F.struct("doc_id", "text_hash").alias("at"))
+    names = stored(keyed.where("line = 0").groupBy("doc_id", "text_hash").agg(F.min("doc").alias("doc")).select(
+        "doc", F.struct("doc_id", "text_hash").alias("at")), "template-documents")
     # Nearly all keys occur once, and only the others are looked at with their places. A
     # leaf is mixed if it holds different lines.
     often = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where(

@@ -15,6 +15,7 @@ before anything is counted, unless they only wrap the article.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
 
 import pandas as pd
@@ -36,37 +37,68 @@ OTHER_WORDS = frozenset(
     "related recommended comment comments disqus replies respond pagination pager toolbar widget login search".split())
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*'|["'])*+)(?:>|\Z)""", re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class _Block:
     """A block element with its texts and child blocks in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "tags", "links", "chars", "link_chars", "other", "marked", "text_chars", "text_tags")
+    __slots__ = ("tag", "parent", "parts", "tags", "links", "chars", "link_chars", "other", "marked", "text_chars", "text_tags",
+                 "in_article")
 
-    def __init__(self, tag: str, parent: _Block | None, other: bool = False, marked: bool = False):
-        self.tag, self.parent, self.parts, self.other, self.marked = tag, parent, [], other, marked
+    def __init__(self, tag: str, parent: _Block | None, attributes: str = ""):
+        self.tag, self.parent, self.parts = tag, parent, []
+        inside = parent is not None and parent.in_article
+        self.in_article = inside or tag in ("article", "main")
+        self.other = tag in OTHER_TAGS or tag == "header" and not inside
+        self.marked = _is_marked(tag, attributes, inside)
         self.tags, self.links, self.chars, self.link_chars = 1, 0, 0, 0
         self.text_chars, self.text_tags = 0, 0  # of the blocks with text of their own
 
-    def within(self, *tags: str) -> bool:
-        block = self
-        while block is not None and block.tag not in tags:
-            block = block.parent
-        return block is not None
 
+def _is_marked(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's names suggest something else than article text.
 
-def _is_other(tag: str, inside: _Block) -> bool:
-    """Whether an element is something else than article text by its tag."""
-    return tag in OTHER_TAGS or tag == "header" and not inside.within("article", "main")
-
-
-def _is_marked(tag: str, attributes: str) -> bool:
-    """Whether an element's names suggest something else than article text."""
+    Inside an article ids don't count, because many are made from headings, and a class
+    counts only if its whole name is one of the listed words.
+    """
     if tag in ("body", "main", "article") or "=" not in attributes:
         return False
-    return any(word.lower() in OTHER_WORDS for names in _NAMES.findall(attributes) for word in _WORDS.findall(names))
+    names = [(kind.lower(), name.strip("\"'")) for kind, name in _NAMES.findall(attributes)]
+    if not in_article:
+        return any(word.lower() in OTHER_WORDS for _, name in names for word in _WORDS.findall(name))
+    return any(name.lower() in OTHER_WORDS for kind, text in names if kind != "id" for name in text.split())
+
+
+class _Open:
+    """The elements that are open at a place in the page, with counts by tag, so that a tag
+    that ends nothing is passed over at once, however deep the page is nested."""
+
+    def __init__(self, top: _Block):
+        self.current = top
+        self.counts = defaultdict(int)
+        # An item ends only those of its own list: one count for each open list.
+        self.in_list = [defaultdict(int)]
+
+    def start(self, block: _Block) -> None:
+        self.current = block
+        self.counts[block.tag] += 1
+        self.in_list[-1][block.tag] += 1
+        if block.tag in LISTS:
+            self.in_list.append(defaultdict(int))
+
+    def end(self, tags: tuple[str, ...], counts: dict[str, int]) -> None:
+        """End the innermost element with one of the tags, and all within it."""
+        found = not any(counts[tag] for tag in tags)
+        while not found:
+            block = self.current
+            found = block.tag in tags
+            if block.tag in LISTS:
+                self.in_list.pop()
+            self.counts[block.tag] -= 1
+            self.in_list[-1][block.tag] -= 1
+            self.current = block.parent
 
 
 def _skip(html: str, tag: str, start: int) -> int:
@@ -77,11 +109,12 @@ def _skip(html: str, tag: str, start: int) -> int:
 
 def _parse(html: str) -> list[_Block]:
     """All blocks in page order; the first is the page."""
-    top = current = _Block("body", None)
-    blocks, at, in_link = [top], 0, False
+    top = _Block("body", None)
+    opened, blocks, at, in_link = _Open(top), [top], 0, False
 
     def add(text: str) -> None:
         if text:
+            current = opened.current
             current.parts.append(text)
             size = len(text) - text.count(" ")
             current.chars += size
@@ -102,20 +135,18 @@ def _parse(html: str) -> list[_Block]:
         elif tag == "body":
             continue
         elif tag in BLOCKS:
+            if closing:
+                opened.end((tag,), opened.counts)
+                continue
             # A new block ends an open paragraph, and an item the item before it.
-            ends = (tag,) if closing else ("p", *ITEMS.get(tag, ()))
-            block = current
-            while block is not top and block.tag not in ends and not (not closing and block.tag in LISTS):
-                block = block.parent
-            if block is not top and block.tag in ends:
-                current = block.parent
-            if not closing:
-                block = _Block(tag, current, _is_other(tag, current), _is_marked(tag, mark[3]))
-                current.parts.append(block)
-                blocks.append(block)
-                if tag != "hr":
-                    current = block
+            opened.end(("p", *ITEMS.get(tag, ())), opened.in_list[-1])
+            block = _Block(tag, opened.current, mark[3])
+            opened.current.parts.append(block)
+            blocks.append(block)
+            if tag != "hr":
+                opened.start(block)
         else:
+            current = opened.current
             if tag == "a":
                 in_link = not closing
                 current.links += in_link
@@ -128,16 +159,16 @@ def _without_others(blocks: list[_Block]) -> list[_Block]:
     """The blocks that may be article text, taken out of their parents' parts.
 
     A block that only its names mark stays if it holds a main element, the page's first
-    article or an h1, or most of the text of a page that has none of these.
+    article or h1, or most of the text of a page that has none of these.
     """
-    gone, text, signs, articles = set(), {}, {}, 0
+    gone, text, signs, seen = set(), {}, {}, defaultdict(int)
     for block in blocks:
         if block.parent in gone or block.other:
             gone.add(block)
             continue
-        articles += block.tag == "article"
+        seen[block.tag] += 1
         text[block] = block.chars - block.link_chars
-        signs[block] = block.tag in ("main", "h1") or block.tag == "article" and articles == 1
+        signs[block] = block.tag == "main" or block.tag in ("article", "h1") and seen[block.tag] == 1
     for block in reversed(blocks[1:]):
         if block not in gone:
             text[block.parent] += text[block]
@@ -157,7 +188,7 @@ def _is_menu(block: _Block) -> bool:
     """Whether a block that stands before all text is a menu. Elsewhere, and anywhere in
     an article, lists of links are sources or references."""
     return (block.tag != "p" and block.links >= 3 and 3 * block.link_chars >= 2 * block.chars
-            and not block.within("article", "main"))
+            and not block.in_article)
 
 
 def main_text(html: str | None) -> str:

@@ -10,6 +10,8 @@ Neighbouring passages mostly have the same anchor, so anchors are few.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 
 LEADING = 2
@@ -33,8 +35,8 @@ _PLACES = _mix(np.arange(1000, 1256, dtype=np.uint64))
 
 
 class Words:
-    """The words of a text in UTF-8: where they start and end, their hashes and whether
-    they hold a digit, and for each line with words its first word and its number of words."""
+    """The words of a text in UTF-8: where they start and end, their hashes, and for
+    each line with words its first word and its number of words."""
 
     def __init__(self, text: bytes):
         data = np.frombuffer(text, np.uint8)
@@ -42,27 +44,34 @@ class Words:
         inside[1:-1] = ~_SPACE[data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
-        self.hash = np.zeros(0, np.uint64)
-        self.numeric = np.zeros(0, bool)
-        self.first = self.size = np.zeros(0, np.int64)
+        self._letters = data[inside[1:-1]]
+        line = np.searchsorted(np.flatnonzero(data == 10), self.start)
+        self.first = np.flatnonzero(np.diff(line, prepend=-1))
+        self.size = np.diff(self.first, append=len(line))
+
+    @cached_property
+    def hash(self) -> np.ndarray:
         if len(self.start) == 0:
-            return
+            return np.zeros(0, np.uint64)
         lengths = self.end - self.start
         offsets = np.cumsum(lengths) - lengths
-        letters = data[inside[1:-1]]
-        place = np.arange(len(letters)) - np.repeat(offsets, lengths)
+        place = np.arange(len(self._letters)) - np.repeat(offsets, lengths)
         places = _PLACES if lengths.max() <= len(_PLACES) else _mix(np.arange(1000, 1000 + lengths.max(), dtype=np.uint64))
-        self.hash = _mix(np.add.reduceat(_BYTES[letters] * places[place], offsets))
-        self.numeric = np.logical_or.reduceat((letters >= 48) & (letters <= 57), offsets)
-        line = np.searchsorted(np.flatnonzero(data == 10), self.start)
-        self.first = np.flatnonzero(np.diff(line, prepend=-1))
-        self.size = np.diff(self.first, append=len(line))
+        return _mix(np.add.reduceat(_BYTES[self._letters] * places[place], offsets))
+
+    def _is_numeric(self, words: np.ndarray) -> np.ndarray:
+        """Whether each of these words holds a digit."""
+        ends = np.cumsum(self.end - self.start)
+        digits = np.concatenate([[0], np.cumsum((self._letters >= 48) & (self._letters <= 57))])
+        return digits[ends[words]] > digits[ends[words] - (self.end - self.start)[words]]
 
+    @cached_property
     def _placed(self) -> np.ndarray:
         """Each word's hash, mixed with its place in the line."""
         place = np.arange(len(self.hash)) - np.repeat(self.first, self.size)
         return _mix(self.hash + place.astype(np.uint64) * _B)
 
+    @cached_property
     def lines(self) -> tuple[np.ndarray, np.ndarray]:
         """(leaf, whole) of each line. The leaf follows from the number of words and the
         leading ones, where words with digits count alike; the other from all words."""
@@ -70,8 +79,8 @@ class Words:
         for i in range(LEADING):
             here = np.flatnonzero(self.size > i)
             word = self.first[here] + i
-            leaf[here] = _mix(leaf[here] * _B + np.where(self.numeric[word], np.uint64(1), self.hash[word]))
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(self._placed())])
+            leaf[here] = _mix(leaf[here] * _B + np.where(self._is_numeric(word), np.uint64(1), self.hash[word]))
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(self._placed)])
         return leaf.view(np.int64), _mix(sums[self.first + self.size] - sums[self.first] + leaf).view(np.int64)
 
     def words_at(self, line: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,7 +88,7 @@ class Words:
         lines with the same leaf."""
         of = np.repeat(line, self.size[line])
         word = np.arange(len(of)) - np.repeat(np.cumsum(self.size[line]) - self.size[line], self.size[line]) + self.first[of]
-        return of, _mix(self._placed()[word] + self.lines()[0].view(np.uint64)[of]).view(np.int64)
+        return of, _mix(self._placed[word] + self.lines[0].view(np.uint64)[of]).view(np.int64)
 
     def passages(self) -> tuple[np.ndarray, np.ndarray]:
         """(key, anchor) of the passage that starts at each word, as far as there is one."""
@@ -109,7 +118,7 @@ def without(text: str, lines: np.ndarray, starts: np.ndarray) -> tuple[str, int]
     """
     data = text.encode()
     words = Words(data)
-    change = np.zeros(len(words.hash) + 1, np.int64)
+    change = np.zeros(len(words.start) + 1, np.int64)
     np.add.at(change, starts, 1)
     np.add.at(change, starts + PASSAGE, -1)
     gone = np.cumsum(change)[:-1] > 0

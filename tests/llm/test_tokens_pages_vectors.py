@@ -161,3 +161,38 @@ def test_digests_of_odd_turn_rows(spark):
     got = {r["conv_id"]: r for r in chat.conversation_digests(rows).collect()}
     assert (got[1]["n_turns"], got[1]["loss_chars"], got[2]["n_turns"], got[2]["loss_chars"]) == (3, 1, 1, 0)
     assert chat.conversation_digests(rows.limit(0)).count() == 0
+
+
+def test_articles_keep_sections_whatever_their_ids():
+    text = "Plain words of the article that go on for a while, sentence after sentence. " * 4
+    page = (f"<body><nav><a href=x>Home</a></nav><article><h1>Title</h1><p>{text}</p><h2 id='related-work'>Related work</h2>"
+            f"<section id='search'><p>{text}</p></section><div class='related'><h1>More to read</h1><p>Other page</p></div></article></body>")
+    assert main_text(page).split("\n\n") == ["Title", text.strip(), "Related work", text.strip()]
+
+
+@pytest.mark.parametrize("page", ["<div>" * 50000, "<div><header>" * 25000, "<ul>" + "<div>" * 25000 + "<li>x</li>" * 25000])
+def test_deeply_nested_pages_take_time_in_proportion(page):
+    import time
+
+    def seconds(html: str) -> float:
+        start = time.process_time()
+        main_text(html)
+        return time.process_time() - start
+
+    assert seconds(page) < 5
+
+
+def test_frequent_pieces_outlast_a_full_memory(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED", 3)
+    ranks = byte_bpe.read_ranks(byte_bpe.vocabulary())
+    bpe, plain = byte_bpe.ByteBpe(ranks), tiktoken.Encoding("x", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in made_up_texts(50):
+        assert np.frombuffer(bpe.encode(text), "<u4").tolist() == plain.encode_ordinary(text)
+
+
+def test_empty_tables_give_no_rows(spark):
+    from martkit.llm import main_text as pages
+
+    rows = spark.createDataFrame([], "text string")
+    assert rows.select(byte_bpe.encode(F.col("text"), byte_bpe.vocabulary())).count() == 0
+    assert rows.select(pages.extract(F.col("text"))).count() == 0
