@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from martkit.functions.dates import date_from_parts
 from martkit.operators import quality as q
+from martkit.operators.layout import file_ranges, write_skippable
 from martkit.operators.transform import preview
 from martkit.plans.checks import expected_rows, run_result_suite, run_source_suite
 from martkit.plans.history import current_reports
@@ -242,3 +243,13 @@ def republish_with_corrections(spark: SparkSession, source_dir: str, run_date: d
     old, new = (t.select("output", "format", F.col("rows").alias(f"{when}_rows"), F.col("minutes").alias(f"{when}_minutes"))
                 for t, when in zip(found, ("old", "new")))
     return old.join(new, ["output", "format"]).select("output", "format", "old_rows", "new_rows", "old_minutes", "new_minutes")
+
+
+def skippable_fact_layout(spark: SparkSession, source_dir: str, files: int = 64, output_root: str | None = None) -> DataFrame:
+    """Store the fact so that a filter by date, carrier or origin airport can skip most of
+    its files, and list the range of each file."""
+    src = sources(spark, source_dir)
+    columns = ["date", "airline", "origin_airport"]
+    path = f"{output_root or new_run_dir(spark, 'skippable-fact')}/{FACT_NAME}"
+    write_skippable(build_fact(src.flights(), src.airlines()), path, columns, files)
+    return file_ranges(spark.read.parquet(path), columns)
