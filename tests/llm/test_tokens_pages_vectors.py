@@ -1,5 +1,6 @@
 """Token codes, page texts, vectors and chats on small made-up inputs."""
 
+import math
 import random
 
 import numpy as np
@@ -141,6 +142,45 @@ def test_chunks_split_a_label_without_losing_links(spark, monkeypatch):
     assert {(r["n_links"], r["component_id"]) for r in got} == {(149, 0)}
 
 
+def clustered(count: int, width: int, seed: int) -> np.ndarray:
+    """Vectors around many centres, so that the cosines of a group lie on both sides of the limit."""
+    rng = np.random.default_rng(seed)
+    centres = np.repeat(rng.standard_normal((count // 10, width)), 10, axis=0)
+    return centres + rng.standard_normal(centres.shape) * rng.uniform(0.05, 0.4, (len(centres), 1))
+
+
+def links_of(points: np.ndarray) -> np.ndarray:
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    return (unit @ unit.T >= 0.93).sum(1) - 1
+
+
+@pytest.mark.parametrize("exact", [False, True])
+def test_large_labels_are_parted_without_losing_links(spark, monkeypatch, exact):
+    monkeypatch.setattr(vectors, "CHUNK", 40)
+    monkeypatch.setattr(vectors, "WHOLE_CHUNKS", 5)
+    points = clustered(1500, 32, 3)
+    given = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    got = np.array([r["n_links"] for r in vectors.near_duplicates(given, exact=exact).orderBy("vec_id").collect()])
+    expected = links_of(points)
+    assert expected.sum() > 3000 and (got <= expected).all()
+    assert got.sum() >= (1 if exact else 0.99) * expected.sum()
+
+
+def test_vectors_meet_as_many_others_however_large_their_label():
+    met = []
+    for level in (0, 3, 6):
+        start, lines = vectors.end_lines(level, 0.93, 0.999)
+        share = math.erfc(start / math.sqrt(2)) / 2
+        met.append(2 * lines * share * share * vectors.CHUNK * vectors.WHOLE_CHUNKS * 2 ** level)
+    assert max(met) < 2 * min(met)
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_vectors(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 1.0], 0), (3, [0.01, 1.0], 0), (4, [-1.0, 0.0], 0)]
+    got = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), (4, 0, 4, True)]
+
+
 def test_chats_of_any_layout_read_back(spark):
     # Made-up chat records that quote the format's own marks.
     quoted = "a </turn>\n<turn assistant>\n\\</turn> \\\\"
