@@ -195,7 +195,9 @@ def recurring_parts(docs: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
     found = stored(_rows_of(texts.join(wanted.join(names, "doc"), same).select("doc", "text", "anchor", "gone", "asked"), ["doc"], {
         "word": IntegerType(), "size": IntegerType(), "key": LongType(), "whole": LongType()}, _looked_up), "template-words")
-    alike = of_lines.join(_templates(found.where("size > 0").select("whole", "size", "key")), "whole")
+    # Stored, so that Spark can split the rows of a very common line when it joins them.
+    templates = stored(_templates(found.where("size > 0").select("whole", "size", "key")), "line-templates")
+    alike = of_lines.join(templates, "whole")
     lines = equal.union(_recurring_lines(alike.select("doc", "line", "n_words", F.col("template").alias("key"))))
     passages = _recurring_passages(found.where("size = 0").select("doc", "word", "key"))
     return lines.unionByName(passages, allowMissingColumns=True).groupBy("doc").agg(
