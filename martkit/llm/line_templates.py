@@ -154,8 +154,9 @@ def _templates(words: DataFrame) -> DataFrame:
 
 def _recurring_passages(places: DataFrame) -> DataFrame:
     """(doc, word): those of the passages (doc, word, key) that stand in an earlier document."""
-    firsts = places.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
-        F.col("first") < F.col("last")).select("key", "first")
+    # Stored, so that Spark can split the places of a very common passage when it joins them.
+    firsts = stored(places.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
+        F.col("first") < F.col("last")).select("key", "first"), "first-passages")
     return places.join(firsts, "key").where(F.col("doc") > F.col("first")).select("doc", "word")
 
 
