@@ -125,7 +125,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         keys = F.pandas_udf(lambda values: pd.Series(keys_of(values.to_numpy())), "array<long>")
         return prints.select(F.col("fingerprint").alias(name), F.explode(keys("fingerprint")).alias("key"))
 
-    store, look_up = keyed("a", stored_keys), keyed("b", lookup_keys)
+    # Spark takes the keys for as small as the fingerprints they are made from and would
+    # send all of them through the driver; a merge join leaves them on the executors.
+    store, look_up = keyed("a", stored_keys).hint("merge"), keyed("b", lookup_keys)
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     return store.join(look_up, (store["key"] == look_up["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b")
 

@@ -98,6 +98,12 @@ def test_keys_join_all_fingerprints_within_three_bits():
     assert all(set(x) & set(y) for x, y in zip(stored, looked_up))
 
 
+def test_fingerprint_keys_stay_on_the_executors(spark):
+    links = simhash.link_fingerprints(spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, links.distinct().collect())) == [(1, 3), (1, 1 << 40), (3, 1), (3, 1 << 40), (1 << 40, 1), (1 << 40, 3)]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(1, 400)
     texts = [base, base, base.replace("hills", "hill", 1), base + " end", prose(9, 300), "", None, " ", "two words", "TWO  words"]
