@@ -170,8 +170,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
         same = F.col("row.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.xxhash64("row.text") == F.col("first.text_hash"))
         return docs.select(F.struct("*").alias("row")).join(firsts, same, "left_semi").select("row.*")
 
+    # Nearly every document is the first of its group, so their list grows with the
+    # documents and must not pass through the driver either.
     repeated = first.where("first.copies > 1")
     if repeated.isEmpty():
-        return rows(first)
+        return rows(first.hint("merge"))
     # Whole rows that occur more than once are few; only they are dealt out again.
-    return rows(first.where("first.copies = 1")).unionByName(rows(repeated).dropDuplicates(["doc_id", "text"]))
+    return rows(first.where("first.copies = 1").hint("merge")).unionByName(rows(repeated).dropDuplicates(["doc_id", "text"]))

@@ -104,6 +104,13 @@ def test_fingerprint_keys_stay_on_the_executors(spark):
     assert sorted(map(tuple, links.distinct().collect())) == [(1, 3), (1, 1 << 40), (3, 1), (3, 1 << 40), (1 << 40, 1), (1 << 40, 3)]
 
 
+def test_list_of_kept_documents_stays_on_the_executors(spark):
+    docs = spark.createDataFrame([(i, f"text number {i} of five {i * i}") for i in range(5)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert kept.count() == 5
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(1, 400)
     texts = [base, base, base.replace("hills", "hill", 1), base + " end", prose(9, 300), "", None, " ", "two words", "TWO  words"]
