@@ -1,10 +1,12 @@
 """Incremental and streaming upkeep: replays and restarts change nothing."""
 
+import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.functions.dates import calendar_date
 from martkit.operators.incremental import MergedTotals
 from martkit.plans.incremental_jobs import daily_origin_totals, merge_daily_batches
 from martkit.plans.tables import DELAY_CAUSES, FLIGHT_COLUMNS, FLIGHT_SCHEMA, MART_SCHEMA
@@ -76,3 +78,28 @@ def test_streams_read_the_flights_table_in_either_layout(spark, data_root, out_d
     mart = jobs.streaming_origin_mart(spark, out_dir).collect()
     assert oracle.mismatch(mart, flights_only_mart(given, airlines, airports).collect()) is None
     assert jobs.streaming_reference_violations(spark, out_dir).count() > 0
+
+
+def table_in_parts(spark, data_root, folder: str, parts: int = 6) -> str:
+    """The source tables with flights dealt over several files, each with dates of all months."""
+    for name in ("airlines", "airports"):
+        shutil.copy(f"{data_root}/odd/{name}.parquet", f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{data_root}/odd/flights.parquet").repartition(parts).write.parquet(f"{folder}/flights.parquet")
+    return folder
+
+
+def batches_with_rows(root: str) -> int:
+    """Batches that took in files, by the progress that a stream saved."""
+    return len([f for f in os.listdir(f"{root}/checkpoint/sources/0") if not f.startswith(".")])
+
+
+def test_no_day_closes_before_all_parts_of_the_table_are_read(spark, data_root, out_dir):
+    source = table_in_parts(spark, data_root, out_dir)
+    got = jobs.streaming_daily_counts_watermark(spark, source, output_root=f"{out_dir}/run").collect()
+    dated = spark.read.parquet(f"{source}/flights.parquet").select(
+        "origin_airport", calendar_date("year", "month", "day").alias("flight_date")).where("flight_date is not null")
+    last = dated.agg(F.max("flight_date")).first()[0]
+    closed = dated.where(F.datediff(F.lit(last), "flight_date") >= 3).groupBy("origin_airport", "flight_date").count()
+    assert len(got) > 100
+    assert oracle.mismatch(got, closed.withColumnRenamed("count", "departures").collect()) is None
+    assert batches_with_rows(f"{out_dir}/run") == 1
