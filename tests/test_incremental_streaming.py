@@ -1,5 +1,6 @@
 """Incremental and streaming upkeep: replays and restarts change nothing."""
 
+import glob
 import os
 import shutil
 
@@ -103,3 +104,14 @@ def test_no_day_closes_before_all_parts_of_the_table_are_read(spark, data_root,
     assert len(got) > 100
     assert oracle.mismatch(got, closed.withColumnRenamed("count", "departures").collect()) is None
     assert batches_with_rows(f"{out_dir}/run") == 1
+
+
+def test_state_of_rows_seen_lies_on_disk(spark, data_root, out_dir):
+    source = table_in_parts(spark, data_root, out_dir)
+    got = jobs.streaming_flight_dedup(spark, source, output_root=f"{out_dir}/run").collect()
+    given = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{source}/flights.parquet")
+    assert oracle.mismatch(got, given.distinct().collect()) is None
+    assert batches_with_rows(f"{out_dir}/run") == 1
+    # RocksDB keeps its tables in archives; the store in memory has none.
+    assert glob.glob(f"{out_dir}/run/checkpoint/state/**/*.zip", recursive=True)
+    assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
