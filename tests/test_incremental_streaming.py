@@ -117,7 +117,7 @@ def test_state_of_rows_seen_lies_on_disk(spark, data_root, out_dir):
     assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
 
 
-@pytest.mark.parametrize("name", ["streaming_origin_mart"])
+@pytest.mark.parametrize("name", ["streaming_origin_mart", "streaming_reference_violations"])
 def test_parts_of_the_table_make_one_batch(spark, data_root, out_dir, name):
     source = table_in_parts(spark, data_root, out_dir)
     assert getattr(jobs, name)(spark, source, output_root=f"{out_dir}/run").count() > 0
