@@ -25,6 +25,10 @@ from martkit.runtime import ensure_checkpoint_dir, new_run_dir
 
 # Scheduled hours are grouped into six blocks of four hours for delay profiles.
 HOUR_BLOCKS = 6
+# What the classifier reads of a flight's record.
+SCORED_COLUMNS = [
+    "flight_id", "year", "month", "day", "airline", "flight_number", "origin_airport", "destination_airport",
+    "scheduled_departure", "distance", "diverted", "cancelled", "arrival_delay"]
 
 
 def airport_delay_profiles(flights: DataFrame) -> DataFrame:
@@ -113,7 +117,12 @@ def late_probabilities(flights: DataFrame, held_out_months: int = 2) -> DataFram
     a flight is scheduled: carrier, route, weekday, hour and distance. Without earlier
     flights every probability is one half.
     """
-    rows = _schedule_features(flights.where(is_completed())).withColumn("late", F.col("arrival_delay") >= 15)
+    features = _schedule_features(flights.where(is_completed())).withColumn("late", F.col("arrival_delay") >= 15)
+    features = features.select("flight_id", "flight_date", "late", *[c for c in features.columns if c.startswith("f_")])
+    # Training reads the rows many times, so they are made once.
+    path = new_run_dir(flights.sparkSession, "classifier-rows")
+    features.write.parquet(path)
+    rows = flights.sparkSession.read.schema(features.schema).parquet(path)
     month = F.trunc("flight_date", "month")
     months = [r[0] for r in rows.select(month.alias("m")).distinct().orderBy(F.desc("m")).limit(held_out_months).collect()]
     first = F.lit(min(months, default=None)).cast("date")
@@ -126,7 +135,8 @@ def late_probabilities(flights: DataFrame, held_out_months: int = 2) -> DataFram
 
 def arrival_delay_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each flight of the last two months was to arrive late, by its schedule."""
-    return late_probabilities(current_reports(sources(spark, source_dir).daily().flights()))
+    reports = sources(spark, source_dir).daily().flights().select("load_date", "report_id", *SCORED_COLUMNS)
+    return late_probabilities(current_reports(reports))
 
 
 def held_out_auc(scored: DataFrame) -> float:

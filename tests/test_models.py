@@ -26,6 +26,12 @@ def test_classifier_without_earlier_flights_is_undecided(spark, data_root):
     assert models.late_probabilities(flights.limit(0)).count() == 0
 
 
+def test_classifier_scores_rows_made_once(spark, data_root):
+    flights = current_reports(spark.read.parquet(f"{data_root}/sf0.001/daily_flights.parquet"))
+    plan = models.late_probabilities(flights)._jdf.queryExecution().executedPlan().toString()
+    assert "max_by" not in plan
+
+
 def test_cancellation_probabilities_cover_every_dated_flight(spark, data_root):
     source = f"{data_root}/sf0.001"
     risk = models.cancellation_risk_model(spark, source)
