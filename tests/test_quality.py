@@ -1,7 +1,9 @@
 import pytest
 
 from martkit.operators import quality as q
+from martkit.plans import quality_jobs
 from martkit.schema import ColumnSpec, TableSpec, check_constraints
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import DecimalType, StringType
 
 
@@ -71,3 +73,14 @@ def test_declared_constraints(spark):
     assert rows[("CODE", "not_null")]["unexpected_count"] == 1
     assert rows[("LAT", "numeric")]["unexpected_count"] == 2
     assert rows[("LAT", "numeric")]["sample"] == ["1000", "n/a"]
+
+
+def test_quarantine_writes_both_parts_without_sorting_them_by_folder(spark, data_root, out_dir, monkeypatch):
+    def partitioned(*_):
+        raise AssertionError("a write into several folders sorts all rows")
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partitioned)
+    bad = quality_jobs.invalid_date_quarantine(spark, f"{data_root}/odd", f"{out_dir}/split").count()
+    stored = {r["status"]: r["count"] for r in spark.read.parquet(f"{out_dir}/split").groupBy("status").count().collect()}
+    assert stored["quarantine"] == bad > 0
+    assert sum(stored.values()) == spark.read.parquet(f"{data_root}/odd/flights.parquet").count()
