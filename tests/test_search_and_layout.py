@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.layout import file_ranges, write_skippable
-from martkit.operators.rules import Rule, find_rules, rule_breaks
+from martkit.operators.rules import Rule, find_rules, measure, rule_breaks
 from martkit.operators.similarity import nearest
 from martkit.plans import quality_jobs
 
@@ -137,3 +137,16 @@ def test_files_are_even_and_narrow(spark, out_dir, files):
 def test_an_empty_table_can_be_stored(spark, out_dir):
     empty = spark.createDataFrame([], "a string, b int")
     assert spark.read.schema(empty.schema).parquet(write_skippable(empty, f"{out_dir}/t", ["a"], 4)).count() == 0
+
+
+def test_only_likely_rules_are_counted_in_full(spark, monkeypatch):
+    full = []
+
+    def watched(rows, columns, tried, trial=1):
+        full.extend(tried if trial == 1 else [])
+        return measure(rows, columns, tried, trial)
+
+    monkeypatch.setattr("martkit.operators.rules.measure", watched)
+    table = spark.range(4000).selectExpr("id % 1000 a", "id % 1000 * 3 b", "hash(id) c")
+    assert [(r.first, r.second, r.fixed) for r in find_rules(table, ["a", "b", "c"])] == [("a", None, "b"), ("b", None, "a")]
+    assert not [r for r in full if r.second is None and r.fixed == "c"]
