@@ -16,6 +16,7 @@ from martkit.operators.star import lookup
 from martkit.streaming import jobs
 from martkit.streaming.flights import flight_stream, run_dedup, run_origin_mart
 from tests import oracle
+from tests.flights import made_up_flights, write_tables
 
 MEASURES = ["total_" + c for c in DELAY_CAUSES]
 
@@ -81,12 +82,10 @@ def test_streams_read_the_flights_table_in_either_layout(spark, data_root, out_d
     assert jobs.streaming_reference_violations(spark, out_dir).count() > 0
 
 
-def table_in_parts(spark, data_root, folder: str, parts: int = 6) -> str:
-    """The source tables with flights dealt over several files, each with dates of all months."""
-    for name in ("airlines", "airports"):
-        shutil.copy(f"{data_root}/odd/{name}.parquet", f"{folder}/{name}.parquet")
-    spark.read.parquet(f"{data_root}/odd/flights.parquet").repartition(parts).write.parquet(f"{folder}/flights.parquet")
-    return folder
+def table_in_parts(spark, folder: str) -> str:
+    """Source tables with flights dealt over six files, each with dates of all months."""
+    flights = made_up_flights(spark, 4000)
+    return write_tables(spark, folder, flights.union(flights.limit(200)).repartition(6))
 
 
 def batches_with_rows(root: str) -> int:
@@ -94,8 +93,8 @@ def batches_with_rows(root: str) -> int:
     return len([f for f in os.listdir(f"{root}/checkpoint/sources/0") if not f.startswith(".")])
 
 
-def test_no_day_closes_before_all_parts_of_the_table_are_read(spark, data_root, out_dir):
-    source = table_in_parts(spark, data_root, out_dir)
+def test_no_day_closes_before_all_parts_of_the_table_are_read(spark, out_dir):
+    source = table_in_parts(spark, out_dir)
     got = jobs.streaming_daily_counts_watermark(spark, source, output_root=f"{out_dir}/run").collect()
     dated = spark.read.parquet(f"{source}/flights.parquet").select(
         "origin_airport", calendar_date("year", "month", "day").alias("flight_date")).where("flight_date is not null")
@@ -106,8 +105,8 @@ def test_no_day_closes_before_all_parts_of_the_table_are_read(spark, data_root,
     assert batches_with_rows(f"{out_dir}/run") == 1
 
 
-def test_state_of_rows_seen_lies_on_disk(spark, data_root, out_dir):
-    source = table_in_parts(spark, data_root, out_dir)
+def test_state_of_rows_seen_lies_on_disk(spark, out_dir):
+    source = table_in_parts(spark, out_dir)
     got = jobs.streaming_flight_dedup(spark, source, output_root=f"{out_dir}/run").collect()
     given = spark.read.schema(FLIGHT_SCHEMA).parquet(f"{source}/flights.parquet")
     assert oracle.mismatch(got, given.distinct().collect()) is None
@@ -118,7 +117,7 @@ def test_state_of_rows_seen_lies_on_disk(spark, data_root, out_dir):
 
 
 @pytest.mark.parametrize("name", ["streaming_origin_mart", "streaming_reference_violations"])
-def test_parts_of_the_table_make_one_batch(spark, data_root, out_dir, name):
-    source = table_in_parts(spark, data_root, out_dir)
+def test_parts_of_the_table_make_one_batch(spark, out_dir, name):
+    source = table_in_parts(spark, out_dir)
     assert getattr(jobs, name)(spark, source, output_root=f"{out_dir}/run").count() > 0
     assert batches_with_rows(f"{out_dir}/run") == 1

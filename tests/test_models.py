@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martkit.plans import models
 from martkit.plans.history import current_reports
+from tests.flights import made_up_flights
 
 
 def test_classifier_ranks_late_flights_of_held_out_months_first(spark, data_root):
@@ -26,8 +27,10 @@ def test_classifier_without_earlier_flights_is_undecided(spark, data_root):
     assert models.late_probabilities(flights.limit(0)).count() == 0
 
 
-def test_classifier_scores_rows_made_once(spark, data_root):
-    flights = current_reports(spark.read.parquet(f"{data_root}/sf0.001/daily_flights.parquet"))
+def test_classifier_scores_rows_made_once(spark):
+    reports = made_up_flights(spark, 600).withColumns({
+        "flight_id": F.monotonically_increasing_id(), "report_id": F.lit(1), "load_date": F.lit(dt.date(2024, 1, 1))})
+    flights = current_reports(reports)
     plan = models.late_probabilities(flights)._jdf.queryExecution().executedPlan().toString()
     assert "max_by" not in plan
 

@@ -6,6 +6,8 @@ from martkit.schema import ColumnSpec, TableSpec, check_constraints
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import DecimalType, StringType
 
+from tests.flights import made_up_flights, write_tables
+
 
 def report(spark, df, checks, table="t"):
     return {r["position"]: r.asDict() for r in q.run_checks({table: df}, checks).collect()}
@@ -75,12 +77,13 @@ def test_declared_constraints(spark):
     assert rows[("LAT", "numeric")]["sample"] == ["1000", "n/a"]
 
 
-def test_quarantine_writes_both_parts_without_sorting_them_by_folder(spark, data_root, out_dir, monkeypatch):
+def test_quarantine_writes_both_parts_without_sorting_them_by_folder(spark, out_dir, monkeypatch):
     def partitioned(*_):
         raise AssertionError("a write into several folders sorts all rows")
 
     monkeypatch.setattr(DataFrameWriter, "partitionBy", partitioned)
-    bad = quality_jobs.invalid_date_quarantine(spark, f"{data_root}/odd", f"{out_dir}/split").count()
+    source = write_tables(spark, out_dir, made_up_flights(spark, 500))
+    bad = quality_jobs.invalid_date_quarantine(spark, source, f"{out_dir}/split").count()
     stored = {r["status"]: r["count"] for r in spark.read.parquet(f"{out_dir}/split").groupBy("status").count().collect()}
     assert stored["quarantine"] == bad > 0
-    assert sum(stored.values()) == spark.read.parquet(f"{data_root}/odd/flights.parquet").count()
+    assert sum(stored.values()) == 500
