@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 from martkit.llm.native import stored
-from martkit.llm.passages import PASSAGE, Words, without
+from martkit.llm.passages import PASSAGE, Words, changes, without
 
 # Lines of a template recur in two documents if they make up a passage, alone or with
 # their neighbours. Shorter ones agree by chance, so they need three documents, and
@@ -89,8 +89,7 @@ def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
     leaf, whole = parts.words.lines
     word, _, anchor = parts.passages()
     in_text = parts.of_word[word]
-    new = np.ones(len(word), bool)
-    new[1:] = (anchor[1:] != anchor[:-1]) | (in_text[1:] != in_text[:-1])
+    new = changes(anchor) | changes(in_text)
     none = np.zeros(new.sum(), np.int64)
     line = np.arange(len(leaf)) - parts.first_line[parts.of_line]
     return (np.concatenate([parts.of_line, in_text[new]]), np.concatenate([line, none - 1]),
@@ -107,7 +106,10 @@ def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]]
     for first, lines in zip(parts.first_line, gone):
         stays[first + np.asarray(lines, int)] = False
     before = np.concatenate([[0], np.cumsum(np.repeat(stays, parts.words.size))])
-    wanted = np.isin(anchor, np.concatenate([np.asarray(a, np.int64) for a in anchors])) & (before[word + PASSAGE] > before[word])
+    # Neighbours mostly share their anchor, so each run of them is looked up once.
+    new = changes(anchor)
+    common = np.isin(anchor[new], np.concatenate([np.asarray(a, np.int64) for a in anchors]))
+    wanted = common[np.cumsum(new) - 1] & (before[word + PASSAGE] > before[word])
     word, key = word[wanted], key[wanted]
     of = parts.of_word[word]
     line, at_place = parts.words.words_at(np.concatenate([first + np.asarray(lines, int) for first, lines in zip(parts.first_line, asked)]))

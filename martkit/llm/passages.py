@@ -34,6 +34,13 @@ _BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
 _PLACES = _mix(np.arange(1000, 1256, dtype=np.uint64))
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it. The first one does."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return new
+
+
 class Words:
     """The words of a text in UTF-8: where they start and end, their hashes, and for
     each line with words its first word and its number of words."""
@@ -44,10 +51,14 @@ class Words:
         inside[1:-1] = ~_SPACE[data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
-        self._letters = data[inside[1:-1]]
+        self._data, self._inside = data, inside[1:-1]
         line = np.searchsorted(np.flatnonzero(data == 10), self.start)
-        self.first = np.flatnonzero(np.diff(line, prepend=-1))
-        self.size = np.diff(self.first, append=len(line))
+        self.first = changes(line).nonzero()[0]
+        self.size = np.concatenate([self.first[1:], [len(line)]])[:len(self.first)] - self.first
+
+    @cached_property
+    def _letters(self) -> np.ndarray:
+        return self._data[self._inside]
 
     @cached_property
     def hash(self) -> np.ndarray:
@@ -59,11 +70,12 @@ class Words:
         places = _PLACES if lengths.max() <= len(_PLACES) else _mix(np.arange(1000, 1000 + lengths.max(), dtype=np.uint64))
         return _mix(np.add.reduceat(_BYTES[self._letters] * places[place], offsets))
 
-    def _is_numeric(self, words: np.ndarray) -> np.ndarray:
-        """Whether each of these words holds a digit."""
-        ends = np.cumsum(self.end - self.start)
-        digits = np.concatenate([[0], np.cumsum((self._letters >= 48) & (self._letters <= 57))])
-        return digits[ends[words]] > digits[ends[words] - (self.end - self.start)[words]]
+    @cached_property
+    def _numeric(self) -> np.ndarray:
+        """Whether each word holds a digit."""
+        lengths = self.end - self.start
+        # As bytes, all characters below "0" wrap around to large numbers.
+        return np.logical_or.reduceat(self._letters - np.uint8(48) < 10, np.cumsum(lengths) - lengths)
 
     @cached_property
     def _placed(self) -> np.ndarray:
@@ -79,7 +91,7 @@ class Words:
         for i in range(LEADING):
             here = np.flatnonzero(self.size > i)
             word = self.first[here] + i
-            leaf[here] = _mix(leaf[here] * _B + np.where(self._is_numeric(word), np.uint64(1), self.hash[word]))
+            leaf[here] = _mix(leaf[here] * _B + np.where(self._numeric[word], np.uint64(1), self.hash[word]))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(self._placed)])
         return leaf.view(np.int64), _mix(sums[self.first + self.size] - sums[self.first] + leaf).view(np.int64)
 
@@ -118,27 +130,29 @@ def without(text: str, lines: np.ndarray, starts: np.ndarray) -> tuple[str, int]
     """
     data = text.encode()
     words = Words(data)
-    change = np.zeros(len(words.start) + 1, np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + PASSAGE, -1)
-    gone = np.cumsum(change)[:-1] > 0
-    for line in lines:
-        gone[words.first[line]:words.first[line] + words.size[line]] = True
+    n = len(words.start) + 1
+    begins = np.bincount(np.concatenate([starts, words.first[lines]]), minlength=n)
+    ends = np.bincount(np.concatenate([starts + PASSAGE, words.first[lines] + words.size[lines]]), minlength=n)
+    gone = np.cumsum(begins - ends)[:-1] > 0
+    before = np.concatenate([[0], np.cumsum(gone)])
+    n_gone = before[words.first + words.size] - before[words.first]
     kept, at, dropped = [], 0, 0
-    for first, size in zip(words.first.tolist(), words.size.tolist()):
+    # Most lines lose nothing and are not looked at.
+    touched = np.flatnonzero(n_gone)
+    for first, size, lost in zip(words.first[touched].tolist(), words.size[touched].tolist(), n_gone[touched].tolist()):
         of_line = gone[first:first + size]
-        if not of_line.all():
+        if lost < size:
             edges = np.flatnonzero(np.diff(of_line, prepend=False, append=False))
             for a, b in zip(edges[::2], edges[1::2]):
                 of_line[a:b] = b - a >= CHANCE
-        if not of_line.any():
-            continue
+            if not of_line.any():
+                continue
         begin = data.rfind(b"\n", 0, words.start[first]) + 1
         end = data.find(b"\n", words.end[first + size - 1])
         end = len(data) if end < 0 else end
         kept.append(data[at:begin])
         at = end
-        if of_line.all():
+        if lost == size:
             dropped += 1
             at += 1
             continue

@@ -5,11 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martkit.llm import line_templates, mixing, quality, secret_scan, simhash
 from martkit.llm.native import WORD, sums_before
+from martkit.llm.passages import Words, without
 
 DOCS = "doc_id long, lang string, source string, text string"
 PROSE = ("morning light fell over quiet hills while two farmers walked slowly towards the old stone bridge and talked "
@@ -174,6 +176,20 @@ def test_passages_in_two_documents_go_whatever_their_line_breaks(spark):
                    4: (texts[4], 0), 5: (own[6], 5), 6: (texts[6], 0), 7: (texts[7], 0)}
 
 
+def test_only_lines_that_lose_words_change():
+    none = np.zeros(0, int)
+    assert without("a  b\n\n c\nd e \n\nf", np.array([1]), none) == ("a  b\n\nd e \n\nf", 1)
+    words = words_apart(5, 60)
+    text = f"x  y\n{' '.join(words)}\n\n z"
+    assert without(text, none, np.array([2])) == (f"x  y\n{' '.join(words[51:])}\n\n z", 0)
+    assert without("", none, none) == ("", 0)
+
+
+def test_leading_words_with_digits_count_alike():
+    leaf = Words("x1 y\n2é y\nx: y\nx/ y".encode()).lines[0]
+    assert leaf[0] == leaf[1] and len(set(leaf)) == 3
+
+
 def kept(spark, texts: list[str]) -> list[str]:
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r["text"] for r in sorted(line_templates.drop_recurring_lines(docs).collect(), key=lambda r: r["doc_id"])]
