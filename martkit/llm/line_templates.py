@@ -48,16 +48,16 @@ class _Texts:
         encoded = [text.encode() for text in texts]
         self.words = Words(b"\n".join(encoded))
         begins = np.cumsum([0, *(len(text) + 1 for text in encoded[:-1])])
-        self.of_word = np.searchsorted(begins, self.words.start, side="right") - 1
+        self.first_word = np.searchsorted(self.words.start, begins)
+        self.of_word = np.repeat(np.arange(len(texts)), np.diff(self.first_word, append=len(self.words.start)))
         self.of_line = self.of_word[self.words.first]
-        self.first_word = np.searchsorted(self.of_word, np.arange(len(texts)))
         self.first_line = np.searchsorted(self.of_line, np.arange(len(texts)))
 
-    def passages(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(word, key, anchor) of the passages that lie within one text."""
-        key, anchor = self.words.passages()
-        word = np.flatnonzero(self.of_word[:len(key)] == self.of_word[len(self.of_word) - len(key):])
-        return word, key[word], anchor[word]
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """(word, anchor) of the passages that lie within one text."""
+        anchor = self.words.anchors()
+        word = np.flatnonzero(self.of_word[:len(anchor)] == self.of_word[len(self.of_word) - len(anchor):])
+        return word, anchor[word]
 
 
 def _rows_of(docs: DataFrame, kept: list[str], numbers: dict, of_texts: Callable[..., tuple]) -> DataFrame:
@@ -87,7 +87,7 @@ def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
     those with words, and the anchors of each text's passages, with line -1."""
     parts = _Texts(texts)
     leaf, whole = parts.words.lines
-    word, _, anchor = parts.passages()
+    word, anchor = parts.passages()
     in_text = parts.of_word[word]
     new = changes(anchor) | changes(in_text)
     none = np.zeros(new.sum(), np.int64)
@@ -96,12 +96,14 @@ def text_keys(texts: list[str]) -> tuple[np.ndarray, ...]:
             np.concatenate([parts.words.size, none]), np.concatenate([leaf, anchor[new]]), np.concatenate([whole, none]))
 
 
-def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]], asked: list[list[int]]) -> tuple[np.ndarray, ...]:
-    """(text, word, size, key, whole): where the passages start that have one of the
-    anchors, but for those within lines that are ``gone``, with size 0; and a row for each
-    word of the ``asked`` lines, with the line's size and whole."""
+def _looked_up(docs: list[int], texts: list[str], anchors: list[list[int]], gone: list[list[int]],
+               asked: list[list[int]]) -> tuple[np.ndarray, ...]:
+    """(text, of, word, key): where the passages start that have one of the anchors, but for
+    those within lines that are ``gone``, of a document; and a row for each word of the
+    ``asked`` lines, of a whole line, with the line's size below zero as its word. One pair
+    of columns for both keeps the many rows small."""
     parts = _Texts(texts)
-    word, key, anchor = parts.passages()
+    word, anchor = parts.passages()
     stays = np.ones(len(parts.words.size), bool)
     for first, lines in zip(parts.first_line, gone):
         stays[first + np.asarray(lines, int)] = False
@@ -110,13 +112,11 @@ def _looked_up(texts: list[str], anchors: list[list[int]], gone: list[list[int]]
     new = changes(anchor)
     common = np.isin(anchor[new], np.concatenate([np.asarray(a, np.int64) for a in anchors]))
     wanted = common[np.cumsum(new) - 1] & (before[word + PASSAGE] > before[word])
-    word, key = word[wanted], key[wanted]
-    of = parts.of_word[word]
+    word = word[wanted]
+    text = parts.of_word[word]
     line, at_place = parts.words.words_at(np.concatenate([first + np.asarray(lines, int) for first, lines in zip(parts.first_line, asked)]))
-    none = np.zeros(len(of), np.int64)
-    return (np.concatenate([of, parts.of_line[line]]), np.concatenate([word - parts.first_word[of], np.zeros(len(line), np.int64)]),
-            np.concatenate([none, parts.words.size[line]]), np.concatenate([key, at_place]),
-            np.concatenate([none, parts.words.lines[1][line]]))
+    return (np.concatenate([text, parts.of_line[line]]), np.concatenate([np.asarray(docs, np.int64)[text], parts.words.lines[1][line]]),
+            np.concatenate([word - parts.first_word[text], -parts.words.size[line]]), np.concatenate([parts.words.passage_keys(word), at_place]))
 
 
 def _recurring_lines(members: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _templates(words: DataFrame) -> DataFrame:
     A line's usual count is one that half of its words reach. Words that are half as common
     are fixed too, because a notice may have a few wordings.
     """
-    common = words.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    common = words.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").hint("shuffle_hash")
     lines = words.join(common, "key").groupBy("whole").agg(
         F.sort_array(F.collect_list(F.struct("n", "key")), False).alias("words"), F.first("size").alias("size"))
     half = F.ceil(F.col("size") / 2).cast("int")
@@ -159,7 +159,7 @@ def _recurring_passages(places: DataFrame) -> DataFrame:
     # Stored, so that Spark can split the places of a very common passage when it joins them.
     firsts = stored(places.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where(
         F.col("first") < F.col("last")).select("key", "first"), "first-passages")
-    return places.join(firsts, "key").where(F.col("doc") > F.col("first")).select("doc", "word")
+    return places.join(firsts.hint("shuffle_hash"), "key").where(F.col("doc") > F.col("first")).select("doc", "word")
 
 
 def recurring_parts(docs: DataFrame) -> DataFrame:
@@ -177,10 +177,10 @@ def recurring_parts(docs: DataFrame) -> DataFrame:
     # Rows that share doc_id and text are cut alike, as the first of them is.
     names = stored(keyed.where("line = 0").groupBy("doc_id", "text_hash").agg(F.min("doc").alias("doc")).select(
         "doc", F.struct("doc_id", "text_hash").alias("at")), "template-documents")
-    # Nearly all keys occur once, and only the others are looked at with their places. A
-    # leaf is mixed if it holds different lines.
+    # Nearly all keys occur once, and only the others are looked at with their places. Joins
+    # hash those few instead of sorting all rows. A leaf is mixed if it holds different lines.
     often = keyed.groupBy("key").agg(F.count("*").alias("n"), (F.min("whole") < F.max("whole")).alias("mixed")).where(
-        "n > 1").select("key", "mixed")
+        "n > 1").select("key", "mixed").hint("shuffle_hash")
     members = stored(keyed.join(often, "key").select("doc", "line", "n_words", "key", "whole", "mixed"), "template-members")
     of_lines = members.where("line >= 0")
     equal = stored(_recurring_lines(of_lines.select("doc", "line", "n_words", F.col("whole").alias("key"))).distinct(), "recurring-lines")
@@ -196,13 +196,13 @@ def recurring_parts(docs: DataFrame) -> DataFrame:
     wanted = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), asked).groupBy("doc").agg(
         *[F.collect_set(c).alias(c) for c in ("anchor", "gone", "asked")]).where("size(anchor) + size(asked) > 0")
     same = F.col("doc_id").eqNullSafe(F.col("at.doc_id")) & (F.col("text_hash") == F.col("at.text_hash"))
-    found = stored(_rows_of(texts.join(wanted.join(names, "doc"), same).select("doc", "text", "anchor", "gone", "asked"), ["doc"], {
-        "word": IntegerType(), "size": IntegerType(), "key": LongType(), "whole": LongType()}, _looked_up), "template-words")
+    found = stored(_rows_of(texts.join(wanted.join(names, "doc"), same).select("doc", "text", "anchor", "gone", "asked"), [], {
+        "of": LongType(), "word": IntegerType(), "key": LongType()}, _looked_up), "template-words")
     # Stored, so that Spark can split the rows of a very common line when it joins them.
-    templates = stored(_templates(found.where("size > 0").select("whole", "size", "key")), "line-templates")
+    templates = stored(_templates(found.where("word < 0").select(F.col("of").alias("whole"), (-F.col("word")).alias("size"), "key")), "line-templates")
     alike = of_lines.join(templates, "whole")
     lines = equal.union(_recurring_lines(alike.select("doc", "line", "n_words", F.col("template").alias("key"))))
-    passages = _recurring_passages(found.where("size = 0").select("doc", "word", "key"))
+    passages = _recurring_passages(found.where("word >= 0").select(F.col("of").alias("doc"), "word", "key"))
     return lines.unionByName(passages, allowMissingColumns=True).groupBy("doc").agg(
         F.collect_set("line").alias("lines"), F.collect_set("word").alias("words")).join(names, "doc").select("at", "lines", "words")
 

@@ -25,13 +25,18 @@ _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * _A
-    x = (x ^ (x >> np.uint64(27))) * _B
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= _A
+    x ^= x >> np.uint64(27)
+    x *= _B
+    x ^= x >> np.uint64(31)
+    return x
 
 
 _BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
 _PLACES = _mix(np.arange(1000, 1256, dtype=np.uint64))
+# What a byte adds to its word's hash at each of the first places.
+_PLACED_BYTES = (_PLACES[:, None] * _BYTES).ravel()
 
 
 def changes(values: np.ndarray) -> np.ndarray:
@@ -52,30 +57,32 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[::2], edges[1::2]
         self._data, self._inside = data, inside[1:-1]
-        line = np.searchsorted(np.flatnonzero(data == 10), self.start)
-        self.first = changes(line).nonzero()[0]
-        self.size = np.concatenate([self.first[1:], [len(line)]])[:len(self.first)] - self.first
-
-    @cached_property
-    def _letters(self) -> np.ndarray:
-        return self._data[self._inside]
+        # There are fewer lines than words, so the line breaks are looked up among the words.
+        bounds = np.concatenate([[0], np.searchsorted(self.start, np.flatnonzero(data == 10)), [len(self.start)]])
+        size = np.diff(bounds)
+        self.first, self.size = bounds[:-1][size > 0], size[size > 0]
 
     @cached_property
     def hash(self) -> np.ndarray:
         if len(self.start) == 0:
             return np.zeros(0, np.uint64)
+        letters = self._data[self._inside]
         lengths = self.end - self.start
         offsets = np.cumsum(lengths) - lengths
-        place = np.arange(len(self._letters)) - np.repeat(offsets, lengths)
-        places = _PLACES if lengths.max() <= len(_PLACES) else _mix(np.arange(1000, 1000 + lengths.max(), dtype=np.uint64))
-        return _mix(np.add.reduceat(_BYTES[self._letters] * places[place], offsets))
-
-    @cached_property
-    def _numeric(self) -> np.ndarray:
-        """Whether each word holds a digit."""
-        lengths = self.end - self.start
+        place = np.arange(len(letters)) - np.repeat(offsets, lengths)
+        if lengths.max() <= len(_PLACES):
+            place <<= 8
+            place += letters
+            values = _PLACED_BYTES[place]
+        else:
+            values = _BYTES[letters] * _mix(np.arange(1000, 1000 + lengths.max(), dtype=np.uint64))[place]
+        return _mix(np.add.reduceat(values, offsets))
+
+    def _numeric(self, word: np.ndarray) -> np.ndarray:
+        """Whether each of some words holds a digit."""
         # As bytes, all characters below "0" wrap around to large numbers.
-        return np.logical_or.reduceat(self._letters - np.uint8(48) < 10, np.cumsum(lengths) - lengths)
+        digits = np.flatnonzero(self._data - np.uint8(48) < 10)
+        return np.searchsorted(digits, self.start[word]) < np.searchsorted(digits, self.end[word])
 
     @cached_property
     def _placed(self) -> np.ndarray:
@@ -91,7 +98,7 @@ class Words:
         for i in range(LEADING):
             here = np.flatnonzero(self.size > i)
             word = self.first[here] + i
-            leaf[here] = _mix(leaf[here] * _B + np.where(self._numeric[word], np.uint64(1), self.hash[word]))
+            leaf[here] = _mix(leaf[here] * _B + np.where(self._numeric(word), np.uint64(1), self.hash[word]))
         sums = np.concatenate([[np.uint64(0)], np.cumsum(self._placed)])
         return leaf.view(np.int64), _mix(sums[self.first + self.size] - sums[self.first] + leaf).view(np.int64)
 
@@ -102,23 +109,34 @@ class Words:
         word = np.arange(len(of)) - np.repeat(np.cumsum(self.size[line]) - self.size[line], self.size[line]) + self.first[of]
         return of, _mix(self._placed[word] + self.lines[0].view(np.uint64)[of]).view(np.int64)
 
-    def passages(self) -> tuple[np.ndarray, np.ndarray]:
-        """(key, anchor) of the passage that starts at each word, as far as there is one."""
-        if len(self.hash) < PASSAGE:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    @cached_property
+    def _grams(self) -> np.ndarray:
+        """The hash of the GRAM words from each word on."""
         grams, step = self.hash, 1
         while step < GRAM:
             grams = _mix(grams[:-step] * _A + grams[step:] + _B)
             step *= 2
+        return grams
+
+    def anchors(self) -> np.ndarray:
+        """The anchor of the passage that starts at each word, as far as there is one."""
+        if len(self.hash) < PASSAGE:
+            return np.zeros(0, np.int64)
         apart = PASSAGE - GRAM
-        least, step = grams, 1
+        least, step = self._grams, 1
         while 2 * step <= apart + 1:
             least = np.minimum(least[:-step], least[step:])
             step *= 2
         rest = apart + 1 - step
         if rest:
             least = np.minimum(least[:-rest], least[rest:])
-        return _mix(grams[:-apart] * _A + grams[apart:]).view(np.int64), least.view(np.int64)
+        return least.view(np.int64)
+
+    def passage_keys(self, word: np.ndarray) -> np.ndarray:
+        """The keys of the passages that start at some words."""
+        if len(word) == 0:
+            return np.zeros(0, np.int64)
+        return _mix(self._grams[word] * _A + self._grams[word + PASSAGE - GRAM]).view(np.int64)
 
 
 def without(text: str, lines: np.ndarray, starts: np.ndarray) -> tuple[str, int]:

@@ -190,6 +190,15 @@ def test_leading_words_with_digits_count_alike():
     assert leaf[0] == leaf[1] and len(set(leaf)) == 3
 
 
+def test_words_know_their_lines_whatever_their_length():
+    long = "a" * 300
+    words = Words(f"\n\nx y \n \t\n{long}\nx {long}\n".encode())
+    assert words.first.tolist() == [0, 2, 3] and words.size.tolist() == [2, 1, 2]
+    assert words.hash[0] == words.hash[3] and words.hash[2] == words.hash[4] != words.hash[0]
+    assert Words(b"x y").hash.tolist() == words.hash[:2].tolist()
+    assert len(Words(b"\n \n").first) == 0
+
+
 def kept(spark, texts: list[str]) -> list[str]:
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [r["text"] for r in sorted(line_templates.drop_recurring_lines(docs).collect(), key=lambda r: r["doc_id"])]
