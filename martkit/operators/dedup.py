duplicate_flight_keys: compare rows by hash

Symptom: On large flight tables, tasks ran out of memory while counting repeated rows and spilled to disk.
Evidence: Every task held all 31 columns of its rows to count the distinct ones: up to 185 MB in a task and 386 MB shuffled for 3.4 million flights.
Fix: Rows are counted by their natural key and 128 bits of hash over the other columns, which also tell NULLs apart.
Effect: at 1 GB of input CPU 629 -> 443 s, shuffle 4.03 -> 1.95 GB, spill 2.98 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 2628 -> 1802 s, shuffle 23.94 -> 11.81 GB, spill 17.56 -> 0.00 GB, read 5.04 -> 5.04 GB, longest task 39 -> 30 s, peak JVM execution memory of a task 1007 -> 537 MB; with hot keys, at 1 GB of input CPU 608 -> 472 s, shuffle 3.99 -> 1.92 GB, spill 2.95 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 772 -> 537 MB.

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -19,11 +20,24 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of the columns. A hash skips NULLs, so it also takes in which
+    columns are NULL: (NULL, 1) and (1, NULL) differ."""
+    nulls = [F.isnull(c) for c in columns]
+    return [F.xxhash64(F.lit(seed), *columns, *nulls).alias(f"__hash{seed}") for seed in (0, 1)]
+
+
 def repeated_keys(df: DataFrame, key: Sequence[str], rows_name: str = "rows",
                   distinct_name: str = "distinct_rows") -> DataFrame:
     """Key values held by more than one row, with their row count and the
-    number of distinct whole rows among them."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    number of distinct whole rows among them.
+
+    The rows of a key are told apart by 128 bits of hash, so that a task holds the
+    key and two numbers for each row instead of all its columns.
+    """
+    hashed = [f.name for f in df.schema if f.name not in key and isinstance(f.dataType, AtomicType)]
+    kept = [c for c in df.columns if c not in hashed]
+    per_row = df.groupBy(*kept, *row_hashes(hashed)).agg(F.count(F.lit(1)).alias("__copies"))
     per_key = per_row.groupBy(*key).agg(F.sum("__copies").alias(rows_name),
                                         F.count(F.lit(1)).alias(distinct_name))
     return per_key.where(F.col(rows_name) > 1)

@@ -1,6 +1,8 @@
 """Physical plans: broadcast lookups, pruned scans, no Python evaluation."""
 
+from martkit.operators.dedup import repeated_keys
 from martkit.plans import analytics, warehouse
+from martkit.plans.quality_jobs import duplicate_flight_keys
 from martkit.plans.tables import sources
 
 
@@ -21,3 +23,16 @@ def test_analytics_have_no_python_evaluation(spark, data_root):
     source = f"{data_root}/sf0.001"
     for job in (analytics.delay_cube, analytics.rolling_7day_airline_delay, analytics.carrier_share_by_airport):
         assert "EvalPython" not in plan(job(spark, source))
+
+
+def test_repeated_keys_hold_no_whole_rows(spark, data_root):
+    lines = plan(duplicate_flight_keys(spark, f"{data_root}/sf0.001")).splitlines()
+    grouped = [line for line in lines if "Aggregate(" in line or "Exchange " in line]
+    assert grouped and not any("taxi_out" in line for line in grouped)
+
+
+def test_repeated_keys_tell_nulls_apart(spark):
+    rows = [("a", None, 1, [None, 1]), ("a", 1, None, [None, 1]), ("a", 1, None, [1, None]), ("a", 1, None, [1, None]),
+            (None, None, None, None), (None, None, None, None), ("b", 2, 2, [])]
+    found = repeated_keys(spark.createDataFrame(rows, "k string, x int, y int, z array<int>"), ["k"])
+    assert {tuple(r) for r in found.collect()} == {("a", 4, 3), (None, 2, 1)}
