@@ -16,6 +16,8 @@ from martkit.plans.measures import flight_date
 from martkit.plans.tables import sources
 
 ROTATION_KEY = ["tail_number", "flight_date"]
+# The same in all legs of a rotation, so they can't order its legs.
+ROTATION_CONSTANTS = [*ROTATION_KEY, "year", "month", "day", "cancelled"]
 ROTATION_LEAD = ["scheduled_departure", "origin_airport", "destination_airport", "flight_number"]
 
 
@@ -23,7 +25,7 @@ def rotation_legs(flights: DataFrame) -> tuple[DataFrame, list]:
     """Legs eligible for rotations, with ``flight_date``, and their order."""
     legs = (flights.where(F.col("tail_number").isNotNull() & (F.col("cancelled") == 0))
             .withColumn("flight_date", flight_date()).where(F.col("flight_date").isNotNull()))
-    order = total_order(legs, ROTATION_LEAD, exclude=["flight_date"])
+    order = total_order(legs, ROTATION_LEAD, exclude=ROTATION_CONSTANTS)
     return legs, order
 
 
